@@ -1,0 +1,43 @@
+"""Stable surrogate ids without a global sort.
+
+A ``row_number()`` over an unpartitioned window would pull every new row into
+one task.  Instead each new row gets
+
+    (seq << 53) | (step << 48) | monotonically_increasing_id() + 1
+
+where ``seq`` is the cut's ordinal and ``step`` numbers the id-assigning
+statements within that cut.  ``monotonically_increasing_id`` is unique within
+one evaluation (partition index in the upper bits, row index in the lower 33),
+so ids are distinct across cuts, steps and partitions.  Ids are assigned once,
+written with the table's next version and only ever read back afterwards, so
+they never change; their values carry no meaning beyond identity.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_PARTITIONS = 1 << 15
+MAX_SEQ = 1 << 10
+
+
+def id_base(seq: int, step: int) -> int:
+    if not 0 < seq < MAX_SEQ:
+        raise ValueError(f"cut ordinal {seq} outside 1..{MAX_SEQ - 1}")
+    if not 0 <= step < 32:
+        raise ValueError(f"id step {step} outside 0..31")
+    return (seq << 53) | (step << 48)
+
+
+def new_id_column(seq: int, step: int) -> Column:
+    return F.lit(id_base(seq, step)) + F.monotonically_increasing_id() + F.lit(1)
+
+
+def with_new_ids(df: DataFrame, id_col: str, seq: int, step: int) -> DataFrame:
+    """Add ``id_col`` holding fresh distinct ids for every row of ``df``.
+
+    The rows of one step must span fewer than ``MAX_PARTITIONS`` partitions
+    (adaptive execution coalesces small shuffles far below that).
+    """
+    return df.withColumn(id_col, new_id_column(seq, step))

@@ -1,0 +1,61 @@
+"""Slowly changing dimension merges."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwheel.operators.ids import with_new_ids
+
+
+def scd2_merge(
+    dim: DataFrame,
+    source: DataFrame,
+    key: str,
+    tracked: list[str],
+    surrogate: str,
+    as_of,
+    seq: int,
+    step: int,
+) -> DataFrame:
+    """Type 2 merge of the current ``source`` into ``dim``.
+
+    For each source key: without an active version, one opens; with an
+    active version whose tracked columns differ NULL-safely (a change to or
+    from NULL counts), that version closes and a new one opens.  Closing and
+    opening use the same ``as_of``, so histories stay contiguous.  Keys that
+    left the source keep their active version.  One join of the active
+    versions to the source decides everything; history rows pass through.
+    """
+    as_of_col = F.lit(as_of).cast(T.TimestampNTZType())
+    active = dim.filter(F.col("is_active")).select(
+        key, surrogate, *[F.col(c).alias(f"_old_{c}") for c in tracked]
+    )
+    cmp = source.join(active, key, "left")
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in tracked])
+    changed = F.col(surrogate).isNull() | differs
+    decided = cmp.filter(changed)
+    closing = decided.filter(F.col(surrogate).isNotNull()).select(surrogate).withColumn("_close", F.lit(True))
+    cols = dim.columns
+    closed = dim.join(closing, surrogate, "left").select(
+        *[
+            F.when(F.col("_close") & F.col("is_active"), as_of_col).otherwise(F.col(c)).alias(c)
+            if c == "record_end_date"
+            else F.when(F.col("_close") & F.col("is_active"), F.lit(False)).otherwise(F.col(c)).alias(c)
+            if c == "is_active"
+            else F.col(c)
+            for c in cols
+        ]
+    )
+    opening = decided.select(*[c for c in source.columns]).withColumns(
+        {
+            "record_start_date": as_of_col,
+            "record_end_date": F.lit(None).cast(T.TimestampNTZType()),
+            "is_active": F.lit(True),
+        }
+    )
+    opening = with_new_ids(opening, surrogate, seq, step)
+    return closed.unionByName(opening.select(*cols))

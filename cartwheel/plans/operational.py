@@ -1,0 +1,650 @@
+"""Operational layer: apply each feed cut to the thirteen normalised tables.
+
+Cuts are applied in ascending ``extracted_at``.  Within a cut the loads run
+in dependency order (lookups, addresses, users, categories, brands,
+products, properties, promotions, orders, lines, totals, reviews) and each
+writes its table's next version to the :class:`SnapshotStore`; the cut is
+committed atomically at the end, so a stopped run restarts from the first
+uncommitted cut and committed cuts are never touched again.
+
+Orders, order lines and reviews that do not resolve yet (unknown customer,
+order or product) are kept in ``pending_*`` tables and retried at every later
+cut.  Every row a load refuses is written to the ``issues`` table with a
+reason, so inner-join losses stay visible.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwheel.functions.columns import flag_is_valid, key_text, parse_feed_date, parse_flag
+from cartwheel.operators.ids import with_new_ids
+from cartwheel.operators.merge import (
+    best_row_per_key,
+    insert_new_keys,
+    null_safe_join_cond,
+    single_row_per_key,
+    upsert,
+)
+from cartwheel.sources.feeds import FEED_KEYS, FEEDS, list_cuts, read_feed
+from cartwheel.sources.store import SnapshotStore, TableSpec, TableState
+from cartwheel.plans.concurrency import parallel
+
+S, L, TS, D, B, I = (
+    T.StringType(),
+    T.LongType(),
+    T.TimestampNTZType(),
+    T.DateType(),
+    T.BooleanType(),
+    T.IntegerType(),
+)
+PRICE = T.DecimalType(10, 2)
+PERCENT = T.DecimalType(5, 2)
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+ADDRESS_COLS = ["address_line", "city", "state", "country", "postal_code"]
+ADDRESS_REQUIRED = ["address_line", "city", "country", "postal_code"]
+USER_VALUES = ["first_name", "last_name", "phone_number", *ADDRESS_COLS]
+
+ISSUE_SCHEMA = _schema(
+    ("feed", S), ("reason", S), ("row_key", S), ("email", S), ("created_at", TS),
+    ("sku", S), ("extracted_at", TS), ("applied_at", TS), ("detail", S),
+)
+
+ORDER_FEED_SCHEMA = _schema(
+    ("email", S), ("created_at", TS), ("payment_method_name", S), ("order_status_name", S),
+    ("promotion_code", S), ("extracted_at", TS),
+)
+LINE_FEED_SCHEMA = _schema(("email", S), ("created_at", TS), ("sku", S), ("quantity", I), ("extracted_at", TS))
+REVIEW_FEED_SCHEMA = _schema(("email", S), ("sku", S), ("rating", I), ("comment", S), ("extracted_at", TS))
+
+OP_SPECS: dict[str, TableSpec] = {
+    "availability_statuses": TableSpec(
+        "availability_statuses", _schema(("availability_status_id", L), ("availability_status_name", S))
+    ),
+    "payment_methods": TableSpec("payment_methods", _schema(("payment_method_id", L), ("payment_method_name", S))),
+    "order_statuses": TableSpec("order_statuses", _schema(("order_status_id", L), ("order_status_name", S))),
+    "addresses": TableSpec(
+        "addresses",
+        _schema(("address_id", L), ("address_line", S), ("city", S), ("state", S), ("country", S), ("postal_code", S)),
+        layout="append",
+    ),
+    "users": TableSpec(
+        "users",
+        _schema(("user_id", L), ("email", S), ("first_name", S), ("last_name", S), ("phone_number", S), ("address_id", L)),
+    ),
+    "categories": TableSpec("categories", _schema(("category_id", L), ("name", S), ("parent_category_id", L))),
+    "brands": TableSpec("brands", _schema(("brand_id", L), ("name", S), ("description", S))),
+    "products": TableSpec(
+        "products",
+        _schema(
+            ("product_id", L), ("sku", S), ("name", S), ("category_id", L), ("brand_id", L),
+            ("description", S), ("price", PRICE), ("availability_status_id", L),
+        ),
+    ),
+    "product_properties": TableSpec(
+        "product_properties",
+        _schema(("property_id", L), ("product_id", L), ("sku", S), ("property_name", S), ("property_value", S)),
+    ),
+    "promotions": TableSpec(
+        "promotions",
+        _schema(
+            ("promotion_id", L), ("code", S), ("discount_percent", PERCENT), ("start_date", D),
+            ("end_date", D), ("is_active", B),
+        ),
+    ),
+    "orders": TableSpec(
+        "orders",
+        _schema(
+            ("order_id", L), ("user_id", L), ("email", S), ("created_at", TS), ("payment_method_id", L),
+            ("payment_method_name", S), ("order_status_id", L), ("order_status_name", S),
+            ("promotion_id", L), ("promotion_code", S), ("loaded_at", TS),
+        ),
+        layout="append",
+    ),
+    "order_details": TableSpec(
+        "order_details",
+        _schema(
+            ("order_detail_id", L), ("order_id", L), ("product_id", L), ("email", S), ("created_at", TS),
+            ("sku", S), ("quantity", I), ("loaded_at", TS),
+        ),
+        layout="append",
+    ),
+    "reviews": TableSpec(
+        "reviews",
+        _schema(
+            ("review_id", L), ("user_id", L), ("product_id", L), ("email", S), ("sku", S),
+            ("rating", I), ("comment", S), ("loaded_at", TS),
+        ),
+        layout="append",
+    ),
+    "order_totals": TableSpec("order_totals", _schema(("order_id", L), ("total_amount", PRICE))),
+    "pending_orders": TableSpec("pending_orders", ORDER_FEED_SCHEMA),
+    "pending_lines": TableSpec("pending_lines", LINE_FEED_SCHEMA),
+    "pending_reviews": TableSpec("pending_reviews", REVIEW_FEED_SCHEMA),
+    "issues": TableSpec("issues", ISSUE_SCHEMA, layout="append"),
+}
+
+# The thirteen operational tables, in load order.
+OP_TABLES = [
+    "availability_statuses", "payment_methods", "order_statuses", "addresses", "users", "categories",
+    "brands", "products", "product_properties", "promotions", "orders", "order_details", "reviews",
+]
+
+# Fallback lookup members for orders naming an unknown method or status.
+DEFAULT_PAYMENT_METHOD = "Credit Card"
+DEFAULT_ORDER_STATUS = "Pending"
+IN_STOCK = "In Stock"
+
+
+class CutContext:
+    """State of one cut being applied: reads committed versions, writes new ones."""
+
+    def __init__(self, spark: SparkSession, store: SnapshotStore, feeds: dict[str, DataFrame],
+                 feed_cut_counts: dict[str, dict], states: dict[str, TableState], cut, seq: int):
+        self.spark = spark
+        self.store = store
+        self.feeds = feeds
+        self.feed_cut_counts = feed_cut_counts
+        self.states = dict(states)
+        self.cut = cut
+        self.seq = seq
+        self._issues: list[DataFrame] = []
+        self._cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cache a frame that several writes of this cut read (released at the end)."""
+        df = df.persist()
+        self._cached.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
+
+    # -- reading
+    def table(self, name: str) -> DataFrame:
+        return self.store.read(name, self.states.get(name))
+
+    def small(self, name: str) -> DataFrame:
+        """A lookup table.  It is not hinted: Spark broadcasts it when the
+        Parquet size it reads is under ``spark.sql.autoBroadcastJoinThreshold``
+        and shuffles it otherwise, so the broadcast stays size-checked."""
+        return self.table(name)
+
+    def feed_cut(self, feed: str) -> DataFrame:
+        return self.feeds[feed].filter(F.col("extracted_at") == F.lit(self.cut))
+
+    def has_rows(self, feed: str) -> bool:
+        return self.feed_cut_counts.get(feed, {}).get(self.cut, 0) > 0
+
+    # -- writing
+    def put(self, name: str, df: DataFrame) -> None:
+        self.states[name] = self.store.write_snapshot(name, df, self.seq)
+
+    def add(self, name: str, df: DataFrame) -> None:
+        self.states[name] = self.store.append(name, df, self.seq, self.states.get(name))
+
+    def issue(self, df: DataFrame, feed: str, reason: str, detail: Column | None = None) -> None:
+        """Record rows of ``feed`` refused for ``reason``."""
+        cols = df.columns
+        key = FEED_KEYS[feed]
+
+        def pick(c: str, t: T.DataType) -> Column:
+            return F.col(c) if c in cols else F.lit(None).cast(t)
+
+        parts = [F.date_format(F.col(k), "yyyy-MM-dd HH:mm:ss") if k == "created_at" else F.col(k)
+                 for k in key if k in cols]
+        out = df.select(
+            F.lit(feed).alias("feed"),
+            F.lit(reason).alias("reason"),
+            key_text(*parts).alias("row_key"),
+            pick("email", S).alias("email"),
+            pick("created_at", TS).alias("created_at"),
+            pick("sku", S).alias("sku"),
+            pick("extracted_at", TS).alias("extracted_at"),
+            F.lit(self.cut).cast(TS).alias("applied_at"),
+            (detail if detail is not None else F.lit(None)).cast(S).alias("detail"),
+        )
+        self._issues.append(out)
+
+    def flush_issues(self) -> None:
+        if self._issues:
+            self.add("issues", reduce(lambda a, b: a.unionByName(b), self._issues))
+            self._issues = []
+
+
+# ---------------------------------------------------------------- the loads
+
+def load_lookup(ctx: CutContext, feed: str, table: str, name_col: str, id_col: str, step: int) -> None:
+    """Insert unseen names of a lookup feed; repeats and NULL names add nothing."""
+    if not ctx.has_rows(feed):
+        return
+    names = ctx.feed_cut(feed).filter(F.col(name_col).isNotNull()).select(name_col)
+    ctx.put(table, insert_new_keys(ctx.table(table), names, [name_col], id_col, ctx.seq, step))
+
+
+def load_addresses(ctx: CutContext) -> None:
+    """Distinct five-part addresses of the user feed, NULL matching NULL."""
+    if not ctx.has_rows("user_feed"):
+        return
+    rows = ctx.feed_cut("user_feed")
+    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ADDRESS_REQUIRED])
+    ctx.issue(rows.filter(incomplete), "user_feed", "address_not_null")
+    good = rows.filter(~incomplete).select(*ADDRESS_COLS).dropDuplicates()
+    existing = ctx.table("addresses")
+    fresh = good.alias("g").join(existing.alias("e"), null_safe_join_cond(good, existing, ADDRESS_COLS), "left_anti")
+    ctx.add("addresses", with_new_ids(fresh.select(*ADDRESS_COLS), "address_id", ctx.seq, 4))
+
+
+def load_users(ctx: CutContext) -> None:
+    """Upsert customers by email; conflicting or incomplete rows are refused."""
+    if not ctx.has_rows("user_feed"):
+        return
+    rows = ctx.feed_cut("user_feed").filter(F.col("email").isNotNull())
+    agreed, conflicts = single_row_per_key(rows, ["email"], USER_VALUES)
+    ctx.issue(rows.join(conflicts, "email", "left_semi"), "user_feed", "conflict")
+    required = ["first_name", "last_name", *ADDRESS_REQUIRED]
+    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    ctx.issue(agreed.filter(incomplete).withColumn("extracted_at", F.lit(ctx.cut).cast(TS)), "user_feed", "not_null")
+    valid = agreed.filter(~incomplete)
+    addresses = ctx.table("addresses")
+    resolved = valid.alias("u").join(
+        addresses.alias("a"), null_safe_join_cond(valid, addresses, ADDRESS_COLS), "left"
+    ).select("u.email", "u.first_name", "u.last_name", "u.phone_number", "a.address_id")
+    ctx.put("users", upsert(ctx.table("users"), resolved, ["email"], "user_id", ctx.seq, 5))
+
+
+def load_categories(ctx: CutContext) -> None:
+    """Maintain the category tree; a child's parent is found by name anywhere
+    in the tree as it stands after the cut, at any depth and row order."""
+    if not ctx.has_rows("category_feed"):
+        return
+    rows = ctx.feed_cut("category_feed").filter(F.col("name").isNotNull())
+    self_parent = F.col("name") == F.col("parent_category_name")
+    ctx.issue(rows.filter(self_parent), "category_feed", "self_parent")
+    rows = rows.filter(~F.coalesce(self_parent, F.lit(False))).select("name", "parent_category_name").dropDuplicates()
+    roots = rows.filter(F.col("parent_category_name").isNull()).select("name")
+    children = rows.filter(F.col("parent_category_name").isNotNull())
+    existing = ctx.table("categories")
+
+    # Least fixpoint of "a child joins the tree once its parent is in it".
+    known = existing.select("name").unionByName(roots).distinct()
+    known_n = known.count()
+    max_rounds = children.count() + 1
+    for _ in range(max_rounds):
+        found_names = children.join(
+            known.withColumnRenamed("name", "parent_category_name"), "parent_category_name", "left_semi"
+        ).select("name")
+        grown = known.unionByName(found_names).distinct()
+        grown_n = grown.count()
+        known = grown
+        if grown_n == known_n:
+            break
+        known_n = grown_n
+    found = children.join(known.withColumnRenamed("name", "parent_category_name"), "parent_category_name", "left_semi")
+    lost = children.join(found, ["name", "parent_category_name"], "left_anti")
+    ctx.issue(lost.withColumn("extracted_at", F.lit(ctx.cut).cast(TS)), "category_feed", "parent_not_found")
+    # One parent per name: several differing parents in one cut keep the greatest name.
+    found = found.groupBy("name").agg(F.max("parent_category_name").alias("parent_category_name"))
+
+    grown_table = insert_new_keys(existing, roots.unionByName(found.select("name")), ["name"], "category_id", ctx.seq, 6)
+    grown_table = grown_table.select("category_id", "name", "parent_category_id")
+    parents = grown_table.select(F.col("name").alias("parent_category_name"), F.col("category_id").alias("_pid"))
+    moves = found.join(parents, "parent_category_name").select("name", "_pid")
+    out = grown_table.join(moves, "name", "left").select(
+        "category_id",
+        "name",
+        F.when(F.col("_pid").isNotNull(), F.col("_pid")).otherwise(F.col("parent_category_id")).alias("parent_category_id"),
+    )
+    ctx.put("categories", out)
+
+
+def load_brands(ctx: CutContext) -> None:
+    """Upsert brand descriptions by exact name; a NULL description erases."""
+    if not ctx.has_rows("brand_feed"):
+        return
+    rows = ctx.feed_cut("brand_feed").filter(F.col("name").isNotNull())
+    agreed, conflicts = single_row_per_key(rows, ["name"], ["description"])
+    ctx.issue(rows.join(conflicts, "name", "left_semi"), "brand_feed", "conflict")
+    ctx.put("brands", upsert(ctx.table("brands"), agreed, ["name"], "brand_id", ctx.seq, 7))
+
+
+def snapshot_winner_order() -> list[Column]:
+    """Best row per stock code: 'In Stock' first, then the highest price with a
+    NULL price first, then the remaining columns ascending, NULL first."""
+    return [
+        F.coalesce(F.col("availability_status_name") == F.lit(IN_STOCK), F.lit(False)).desc(),
+        F.col("price").desc_nulls_first(),
+        F.col("name").asc_nulls_first(),
+        F.col("category_name").asc_nulls_first(),
+        F.col("brand_name").asc_nulls_first(),
+        F.col("description").asc_nulls_first(),
+        F.col("availability_status_name").asc_nulls_first(),
+    ]
+
+
+def sync_products(ctx: CutContext) -> None:
+    """Apply a full catalogue snapshot: best row per SKU, stub lookups,
+    inserts, updates and deletions.  A cut that would delete a product still
+    referenced by a line, review or property is refused whole."""
+    if not ctx.has_rows("product_feed"):
+        return
+    rows = ctx.feed_cut("product_feed").filter(F.col("sku").isNotNull())
+    winners = ctx.keep(best_row_per_key(rows, ["sku"], snapshot_winner_order()))
+    current = ctx.table("products")
+    skus = rows.select("sku").distinct()
+    withdrawn = current.join(skus, "sku", "left_anti")
+    refs = (
+        ctx.table("order_details").select("product_id")
+        .unionByName(ctx.table("reviews").select("product_id"))
+        .unionByName(ctx.table("product_properties").select("product_id"))
+    )
+    blocked = withdrawn.join(refs, "product_id", "left_semi")
+    if not blocked.isEmpty():
+        ctx.issue(
+            blocked.select("sku", F.lit(ctx.cut).cast(TS).alias("extracted_at")),
+            "product_feed",
+            "refused_delete",
+            detail=F.lit("withdrawn product is still referenced; cut refused"),
+        )
+        return
+
+    def stubs(table: str, src_col: str, name_col: str, id_col: str, step: int) -> DataFrame:
+        names = winners.filter(F.col(src_col).isNotNull()).select(F.col(src_col).alias(name_col))
+        return insert_new_keys(ctx.table(table), names, [name_col], id_col, ctx.seq, step)
+
+    parallel(
+        lambda: ctx.put("categories", stubs("categories", "category_name", "name", "category_id", 8)),
+        lambda: ctx.put("brands", stubs("brands", "brand_name", "name", "brand_id", 9)),
+        lambda: ctx.put("availability_statuses",
+                        stubs("availability_statuses", "availability_status_name", "availability_status_name",
+                              "availability_status_id", 10)),
+    )
+
+    price_ok = F.col("price") > 0
+    ctx.issue(winners.filter(~F.coalesce(price_ok, F.lit(False))), "product_feed", "price_positive",
+              detail=F.col("price").cast(S))
+    good = winners.filter(F.coalesce(price_ok, F.lit(False)))
+    cats = ctx.small("categories").select(F.col("name").alias("category_name"), "category_id")
+    brands = ctx.small("brands").select(F.col("name").alias("brand_name"), "brand_id")
+    stats = ctx.small("availability_statuses")
+    batch = (
+        good.join(cats, "category_name", "left")
+        .join(brands, "brand_name", "left")
+        .join(stats, "availability_status_name", "left")
+        .select("sku", "name", "category_id", "brand_id", "description", "price", "availability_status_id")
+    )
+    kept = current.join(skus, "sku", "left_semi")
+    ctx.put("products", upsert(kept, batch, ["sku"], "product_id", ctx.seq, 11))
+
+
+def load_product_properties(ctx: CutContext) -> None:
+    """Upsert name-value attributes of known products."""
+    if not ctx.has_rows("property_feed"):
+        return
+    rows = ctx.feed_cut("property_feed").filter(F.col("property_name").isNotNull())
+    products = ctx.table("products").select("sku", "product_id")
+    ctx.issue(rows.join(products, "sku", "left_anti"), "property_feed", "unknown_product")
+    known = rows.join(products, "sku", "left_semi")
+    agreed, conflicts = single_row_per_key(known, ["sku", "property_name"], ["property_value"])
+    ctx.issue(known.join(conflicts, ["sku", "property_name"], "left_semi"), "property_feed", "conflict")
+    batch = agreed.join(products, "sku")
+    ctx.put("product_properties",
+            upsert(ctx.table("product_properties"), batch, ["sku", "property_name"], "property_id", ctx.seq, 12))
+
+
+def load_promotions(ctx: CutContext) -> None:
+    """Upsert promotions by exact code, typing their text dates and flag."""
+    if not ctx.has_rows("promotion_feed"):
+        return
+    values = ["discount_percent", "start_date", "end_date", "is_active"]
+    rows = ctx.feed_cut("promotion_feed").filter(F.col("code").isNotNull())
+    agreed, conflicts = single_row_per_key(rows, ["code"], values)
+    ctx.issue(rows.join(conflicts, "code", "left_semi"), "promotion_feed", "conflict")
+    typed = agreed.select(
+        "code",
+        "discount_percent",
+        "start_date",
+        "end_date",
+        "is_active",
+        parse_feed_date("start_date").alias("start"),
+        parse_feed_date("end_date").alias("end"),
+        parse_flag("is_active").alias("active"),
+    )
+    missing = F.col("discount_percent").isNull() | F.col("start_date").isNull() | F.col("end_date").isNull()
+    unparsable = (
+        (F.col("start_date").isNotNull() & F.col("start").isNull())
+        | (F.col("end_date").isNotNull() & F.col("end").isNull())
+        | ~flag_is_valid("is_active")
+    )
+    out_of_range = (F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)
+    cut_ts = F.lit(ctx.cut).cast(TS).alias("extracted_at")
+    ctx.issue(typed.filter(missing).select("code", cut_ts), "promotion_feed", "not_null")
+    ctx.issue(typed.filter(~missing & unparsable).select("code", cut_ts), "promotion_feed", "domain")
+    ctx.issue(typed.filter(~missing & ~unparsable & out_of_range).select("code", cut_ts), "promotion_feed",
+              "percent_range")
+    valid = typed.filter(~missing & ~unparsable & ~F.coalesce(out_of_range, F.lit(False))).select(
+        "code",
+        "discount_percent",
+        F.col("start").alias("start_date"),
+        F.col("end").alias("end_date"),
+        F.col("active").alias("is_active"),
+    )
+    ctx.put("promotions", upsert(ctx.table("promotions"), valid, ["code"], "promotion_id", ctx.seq, 13))
+
+
+def _resolve_with_default(df: DataFrame, lookup: DataFrame, sent: str, name_col: str, id_col: str,
+                          default: str) -> DataFrame:
+    """Resolve ``sent`` to a lookup id by exact name, falling back to ``default``."""
+    found = lookup.select(F.col(name_col).alias("_n"), F.col(id_col).alias("_found"))
+    step1 = df.join(found, df[sent] == found["_n"], "left").drop("_n")
+    step1 = step1.withColumn(
+        name_col, F.when(F.col("_found").isNotNull(), F.col(sent)).otherwise(F.lit(default))
+    ).drop("_found")
+    fallback = lookup.select(F.col(name_col).alias("_n"), F.col(id_col).alias(id_col))
+    return step1.join(fallback, step1[name_col] == fallback["_n"], "left").drop("_n")
+
+
+def load_orders(ctx: CutContext) -> None:
+    """Insert orders that are new at this cut; loaded orders never change.
+
+    Rows of unknown customers wait in ``pending_orders`` and are retried at
+    each later cut.  Among the rows of one order that resolve, those of its
+    earliest cut decide it: identical ones load once, differing ones are a
+    conflict.
+    """
+    key = ["email", "created_at"]
+    cut_rows = ctx.feed_cut("order_feed")
+    null_key = F.col("email").isNull() | F.col("created_at").isNull()
+    ctx.issue(cut_rows.filter(null_key), "order_feed", "null_key")
+    pending = ctx.table("pending_orders")
+    cand = pending.unionByName(cut_rows.filter(~null_key).select(*ORDER_FEED_SCHEMA.fieldNames()))
+    cand = cand.join(ctx.table("orders").select(*key), key, "left_anti")
+    users = ctx.table("users").select("email", "user_id")
+    res = ctx.keep(cand.join(users, "email", "left"))
+    unresolved = res.filter(F.col("user_id").isNull()).drop("user_id")
+    resolved = res.filter(F.col("user_id").isNotNull())
+    first = resolved.groupBy(*key).agg(F.min("extracted_at").alias("_first"))
+    resolved = resolved.join(first, key)
+    at_first = resolved.filter(F.col("extracted_at") == F.col("_first")).drop("_first")
+    values = ["user_id", "payment_method_name", "order_status_name", "promotion_code"]
+    agreed, conflicts = single_row_per_key(at_first, key, values)
+    ctx.issue(at_first.join(conflicts, key, "left_semi"), "order_feed", "conflict")
+    retry = resolved.join(conflicts, key, "left_semi").filter(F.col("extracted_at") > F.col("_first")).drop(
+        "_first", "user_id")
+    pending_rows = unresolved.unionByName(retry)
+
+    new = _resolve_with_default(agreed, ctx.small("payment_methods"), "payment_method_name",
+                                "payment_method_name", "payment_method_id", DEFAULT_PAYMENT_METHOD)
+    new = _resolve_with_default(new, ctx.small("order_statuses"), "order_status_name", "order_status_name",
+                                "order_status_id", DEFAULT_ORDER_STATUS)
+    promos = ctx.small("promotions").select(F.col("code").alias("promotion_code"), "promotion_id")
+    new = new.join(promos, "promotion_code", "left").withColumn(
+        "promotion_code", F.when(F.col("promotion_id").isNotNull(), F.col("promotion_code"))
+    )
+    new = new.withColumn("loaded_at", F.lit(ctx.cut).cast(TS))
+    parallel(lambda: ctx.put("pending_orders", pending_rows),
+             lambda: ctx.add("orders", with_new_ids(new, "order_id", ctx.seq, 14)))
+
+
+def load_order_details(ctx: CutContext) -> None:
+    """Insert lines whose order and product resolve, once per (order, product).
+
+    Unresolved lines wait in ``pending_lines``.  All resolved lines of a pair
+    that is new at this cut load, so a pair sent twice repeats (and is
+    reported); a pair already present ignores later lines.
+    """
+    cut_rows = ctx.feed_cut("order_line_feed")
+    null_key = F.col("email").isNull() | F.col("created_at").isNull() | F.col("sku").isNull()
+    ctx.issue(cut_rows.filter(null_key), "order_line_feed", "null_key")
+    cand = ctx.table("pending_lines").unionByName(cut_rows.filter(~null_key).select(*LINE_FEED_SCHEMA.fieldNames()))
+    orders = ctx.table("orders").select("email", "created_at", "order_id")
+    products = ctx.table("products").select("sku", "product_id")
+    res = ctx.keep(cand.join(orders, ["email", "created_at"], "left").join(products, "sku", "left"))
+    resolved_flag = F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    resolved = res.filter(resolved_flag)
+    qty_ok = F.coalesce(F.col("quantity") > 0, F.lit(False))
+    ctx.issue(resolved.filter(~qty_ok), "order_line_feed", "rule", detail=F.col("quantity").cast(S))
+    ok = resolved.filter(qty_ok)
+    pairs = ctx.table("order_details").select("order_id", "product_id").distinct()
+    new = ok.join(pairs, ["order_id", "product_id"], "left_anti")
+    repeated = new.groupBy("order_id", "product_id").count().filter(F.col("count") > 1)
+    ctx.issue(new.join(repeated, ["order_id", "product_id"], "left_semi"), "order_line_feed", "repeated_pair")
+    new = new.select("order_id", "product_id", "email", "created_at", "sku", "quantity").withColumn(
+        "loaded_at", F.lit(ctx.cut).cast(TS))
+    parallel(lambda: ctx.put("pending_lines", res.filter(~resolved_flag).select(*LINE_FEED_SCHEMA.fieldNames())),
+             lambda: ctx.add("order_details", with_new_ids(new, "order_detail_id", ctx.seq, 15)))
+
+
+def order_totals(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's total: the exact sum of quantity x current price over its
+    loaded lines (repeated pairs included); 0.00 without lines.  The cast to
+    decimal(10,2) raises on overflow under ANSI mode instead of rounding."""
+    line_values = details.join(products.select("product_id", "price"), "product_id").groupBy("order_id").agg(
+        F.sum(F.col("quantity") * F.col("price")).alias("_sum"))
+    return orders.select("order_id").join(line_values, "order_id", "left").select(
+        "order_id", F.coalesce(F.col("_sum"), F.lit(0)).cast(PRICE).alias("total_amount"))
+
+
+def recompute_order_totals(ctx: CutContext, changed: bool) -> None:
+    if not changed and "order_totals" in ctx.states:
+        return
+    ctx.put("order_totals", order_totals(ctx.table("orders"), ctx.table("order_details"), ctx.table("products")))
+
+
+def load_reviews(ctx: CutContext) -> None:
+    """Insert resolved reviews unless the same (user, product, rating, comment)
+    is present, a NULL comment matching a NULL comment."""
+    cut_rows = ctx.feed_cut("review_feed")
+    null_key = F.col("email").isNull() | F.col("sku").isNull()
+    ctx.issue(cut_rows.filter(null_key), "review_feed", "null_key")
+    cand = ctx.table("pending_reviews").unionByName(
+        cut_rows.filter(~null_key).select(*REVIEW_FEED_SCHEMA.fieldNames()))
+    users = ctx.table("users").select("email", "user_id")
+    products = ctx.table("products").select("sku", "product_id")
+    res = ctx.keep(cand.join(users, "email", "left").join(products, "sku", "left"))
+    resolved_flag = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    resolved = res.filter(resolved_flag)
+    rating_ok = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
+    ctx.issue(resolved.filter(~rating_ok), "review_feed", "rule", detail=F.col("rating").cast(S))
+    ok = resolved.filter(rating_ok)
+    existing = ctx.table("reviews").select("user_id", "product_id", "rating", "comment")
+    cols = ["user_id", "product_id", "rating", "comment"]
+    new = ok.alias("n").join(existing.alias("e"), null_safe_join_cond(ok, existing, cols), "left_anti")
+    new = new.select("user_id", "product_id", "email", "sku", "rating", "comment").withColumn(
+        "loaded_at", F.lit(ctx.cut).cast(TS))
+    parallel(lambda: ctx.put("pending_reviews", res.filter(~resolved_flag).select(*REVIEW_FEED_SCHEMA.fieldNames())),
+             lambda: ctx.add("reviews", with_new_ids(new, "review_id", ctx.seq, 16)))
+
+
+def apply_cut(ctx: CutContext) -> dict[str, TableState]:
+    """All loads of one cut, in dependency order.
+
+    Loads that do not depend on each other are submitted as concurrent Spark
+    jobs from driver threads; each still reads only committed or
+    already-written versions, so the result equals the sequential order.
+    """
+    parallel(
+        lambda: load_lookup(ctx, "availability_feed", "availability_statuses", "availability_status_name",
+                            "availability_status_id", 1),
+        lambda: load_lookup(ctx, "payment_method_feed", "payment_methods", "payment_method_name",
+                            "payment_method_id", 2),
+        lambda: load_lookup(ctx, "order_status_feed", "order_statuses", "order_status_name", "order_status_id", 3),
+        lambda: (load_addresses(ctx), load_users(ctx)),
+        lambda: load_categories(ctx),
+        lambda: load_brands(ctx),
+        lambda: load_promotions(ctx),
+    )
+    before = {n: ctx.states.get(n) for n in ("products", "orders", "order_details")}
+    sync_products(ctx)
+    parallel(
+        lambda: load_product_properties(ctx),
+        lambda: load_orders(ctx),
+        lambda: load_reviews(ctx),
+    )
+    load_order_details(ctx)
+    changed = any(ctx.states.get(n) is not before[n] for n in before)
+    parallel(lambda: recompute_order_totals(ctx, changed), ctx.flush_issues)
+    ctx.release()
+    for name in OP_SPECS:
+        if name not in ctx.states:
+            ctx.put(name, ctx.store.empty(name)) if OP_SPECS[name].layout == "snapshot" else ctx.add(
+                name, ctx.store.empty(name))
+    return ctx.states
+
+
+# ---------------------------------------------------------------- the run
+
+def feed_cut_counts(spark: SparkSession, feeds: dict[str, DataFrame]) -> dict[str, dict]:
+    """Rows per (feed, cut): twelve feeds x a few dozen cuts."""
+    out: dict[str, dict] = {}
+    for name, df in feeds.items():
+        out[name] = {r["extracted_at"]: r["count"] for r in df.groupBy("extracted_at").count().collect()}
+    return out
+
+
+class OperationalRun:
+    """Resumable, cut-by-cut load of all feeds under ``root``."""
+
+    def __init__(self, spark: SparkSession, feed_dir: str, root: str):
+        self.spark = spark
+        self.feed_dir = feed_dir
+        self.store = SnapshotStore(spark, f"{root.rstrip('/')}/operational", OP_SPECS)
+        self.feeds = {n: read_feed(spark, feed_dir, n) for n in FEEDS}
+
+    def cuts(self) -> list:
+        return list_cuts(self.spark, self.feed_dir)
+
+    def run(self, stop_after: int | None = None) -> None:
+        """Apply every uncommitted cut (or only up to ordinal ``stop_after``)."""
+        cuts = self.cuts()
+        last, states = self.store.state_at()
+        if last >= len(cuts):
+            return
+        counts = feed_cut_counts(self.spark, self.feeds)
+        for seq, cut in enumerate(cuts, start=1):
+            if seq <= last:
+                continue
+            if stop_after is not None and seq > stop_after:
+                break
+            ctx = CutContext(self.spark, self.store, self.feeds, counts, states, cut, seq)
+            states = apply_cut(ctx)
+            self.store.commit(seq, cut, states)
+
+    def table(self, name: str, seq: int | None = None) -> DataFrame:
+        _, states = self.store.state_at(seq)
+        return self.store.read(name, states.get(name))
+
+    def row_counts(self) -> DataFrame:
+        return self.store.row_counts(OP_TABLES).select(
+            F.col("cut").alias("extracted_at"), "table_name", "row_count")

@@ -1,0 +1,449 @@
+"""Warehouse layer: calendar, nine dimensions and three facts.
+
+After each operational cut the warehouse is refreshed with ``as_of`` equal
+to the cut time, reading exactly the operational versions committed for that
+cut.  Dimensions are merged (type 1 or type 2) and rewritten; the order and
+line facts only ever gain rows, appended per refresh and partitioned by
+order month; the promotion summary is rewritten.  Each refresh commits
+atomically like an operational cut, so a stopped refresh resumes.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwheel.functions.columns import full_name_strict, percent_of, round_money
+from cartwheel.operators.ids import with_new_ids
+from cartwheel.operators.merge import upsert
+from cartwheel.operators.versioning import scd2_merge
+from cartwheel.plans.concurrency import parallel
+from cartwheel.plans.operational import OP_SPECS, OperationalRun, _schema
+from cartwheel.sources.store import SnapshotStore, TableSpec, TableState
+
+S, L, TS, D, B, I = (
+    T.StringType(), T.LongType(), T.TimestampNTZType(), T.DateType(), T.BooleanType(), T.IntegerType(),
+)
+PRICE = T.DecimalType(10, 2)
+PERCENT = T.DecimalType(5, 2)
+MEASURE = T.DecimalType(18, 2)
+
+# The calendar the facts may point to; orders outside it are reported.
+CALENDAR_START = dt.date(2024, 1, 1)
+CALENDAR_END = dt.date(2025, 12, 31)
+
+DW_SPECS: dict[str, TableSpec] = {
+    "dim_time": TableSpec("dim_time", _schema(
+        ("time_key", D), ("year", I), ("quarter", I), ("month", I), ("day", I), ("week", I))),
+    "dim_address": TableSpec("dim_address", _schema(
+        ("address_key", L), ("address_id", L), ("address_line", S), ("city", S), ("state", S),
+        ("country", S), ("postal_code", S))),
+    "dim_customer": TableSpec("dim_customer", _schema(
+        ("customer_key", L), ("email", S), ("customer_full_name", S), ("phone_number", S), ("address_key", L),
+        ("record_start_date", TS), ("record_end_date", TS), ("is_active", B))),
+    "dim_category": TableSpec("dim_category", _schema(
+        ("category_key", L), ("category_id", L), ("category_name", S), ("parent_category_key", L))),
+    "dim_brand": TableSpec("dim_brand", _schema(
+        ("brand_key", L), ("brand_id", L), ("brand_name", S), ("brand_description", S))),
+    "dim_availability_status": TableSpec("dim_availability_status", _schema(
+        ("availability_status_key", L), ("availability_status_name", S))),
+    "dim_product": TableSpec("dim_product", _schema(
+        ("product_key", L), ("product_id", L), ("sku", S), ("product_name", S), ("category_key", L),
+        ("brand_key", L), ("current_price", PRICE), ("availability_status_key", L), ("record_start_date", TS),
+        ("record_end_date", TS), ("is_active", B))),
+    "dim_promotion": TableSpec("dim_promotion", _schema(
+        ("promotion_key", L), ("promotion_id", L), ("promotion_name", S), ("discount_percent", PERCENT),
+        ("start_date", D), ("end_date", D), ("is_active", B))),
+    "dim_payment_method": TableSpec("dim_payment_method", _schema(
+        ("payment_method_key", L), ("payment_method_name", S))),
+    "dim_order_status": TableSpec("dim_order_status", _schema(
+        ("order_status_key", L), ("order_status_name", S))),
+    # total_discount_compat and line_count keep the line-multiplied discount
+    # the original warehouse stored, for comparison reports.
+    "fact_sales": TableSpec("fact_sales", _schema(
+        ("sales_key", L), ("order_id", L), ("email", S), ("created_at", TS), ("order_date_key", D),
+        ("customer_key", L), ("payment_method_key", L), ("order_status_key", L), ("promotion_key", L),
+        ("total_quantity", L), ("total_revenue", MEASURE), ("total_discount", MEASURE),
+        ("total_discount_compat", MEASURE), ("line_count", L), ("order_month", S)),
+        layout="append", partition_by=["order_month"]),
+    # product_id is kept beside the versioned product_key: a line is new when
+    # no row of its sale has the same product, whatever version.
+    "fact_order_details": TableSpec("fact_order_details", _schema(
+        ("order_detail_key", L), ("sales_key", L), ("product_key", L), ("product_id", L), ("email", S),
+        ("created_at", TS), ("sku", S), ("quantity", I), ("unit_price", PRICE), ("line_total", MEASURE),
+        ("order_month", S)),
+        layout="append", partition_by=["order_month"]),
+    "fact_promotion_effectiveness": TableSpec("fact_promotion_effectiveness", _schema(
+        ("promotion_key", L), ("promotion_name", S), ("start_date_key", D), ("end_date_key", D),
+        ("total_customers", L), ("total_orders", L), ("total_revenue", MEASURE), ("total_discount", MEASURE),
+        ("total_quantity", L))),
+    "dw_issues": TableSpec("dw_issues", _schema(
+        ("table_name", S), ("reason", S), ("email", S), ("created_at", TS), ("sku", S), ("applied_at", TS)),
+        layout="append"),
+}
+
+DW_TABLES = [
+    "dim_time", "dim_address", "dim_customer", "dim_category", "dim_brand", "dim_availability_status",
+    "dim_product", "dim_promotion", "dim_payment_method", "dim_order_status", "fact_sales",
+    "fact_order_details", "fact_promotion_effectiveness",
+]
+
+
+def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """One row per day from ``start`` to ``end``: calendar year, quarter,
+    month and day, and the ISO week (so 2024-12-30 is year 2024, week 1)."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("time_key"))
+    return days.select(
+        "time_key",
+        F.year("time_key").alias("year"),
+        F.quarter("time_key").alias("quarter"),
+        F.month("time_key").alias("month"),
+        F.dayofmonth("time_key").alias("day"),
+        F.weekofyear("time_key").alias("week"),
+    )
+
+
+class RefreshContext:
+    """One warehouse refresh: operational versions of one cut in, new versions out."""
+
+    def __init__(self, spark: SparkSession, store: SnapshotStore, op: OperationalRun,
+                 op_states: dict[str, TableState], prev_op_states: dict[str, TableState],
+                 states: dict[str, TableState], cut, seq: int):
+        self.spark = spark
+        self.store = store
+        self.op = op
+        self.op_states = op_states
+        self.prev_op_states = prev_op_states
+        self.states = dict(states)
+        self.cut = cut
+        self.seq = seq
+        self._issues: list[DataFrame] = []
+
+    def src(self, name: str) -> DataFrame:
+        return self.op.store.read(name, self.op_states.get(name))
+
+    def src_changed(self, *names: str) -> bool:
+        for n in names:
+            a, b = self.op_states.get(n), self.prev_op_states.get(n)
+            if a is None:
+                continue
+            if b is None or a.write_ids != b.write_ids:
+                return True
+        return False
+
+    def table(self, name: str) -> DataFrame:
+        return self.store.read(name, self.states.get(name))
+
+    def put(self, name: str, df: DataFrame) -> None:
+        self.states[name] = self.store.write_snapshot(name, df, self.seq)
+
+    def add(self, name: str, df: DataFrame) -> None:
+        self.states[name] = self.store.append(name, df, self.seq, self.states.get(name))
+
+    @property
+    def as_of(self):
+        return F.lit(self.cut).cast(TS)
+
+
+def refresh_dim_time(ctx: RefreshContext) -> None:
+    if "dim_time" not in ctx.states:
+        ctx.put("dim_time", calendar(ctx.spark))
+
+
+def refresh_dim_address(ctx: RefreshContext) -> None:
+    """Type 1 by address_id; rows are never deleted."""
+    if not ctx.src_changed("addresses") and "dim_address" in ctx.states:
+        return
+    src = ctx.src("addresses")
+    ctx.put("dim_address", upsert(ctx.table("dim_address"), src, ["address_id"], "address_key", ctx.seq, 1))
+
+
+def refresh_dim_customer(ctx: RefreshContext) -> None:
+    """Type 2 by email over full name, phone and address key."""
+    if not ctx.src_changed("users", "addresses") and "dim_customer" in ctx.states:
+        return
+    addr = ctx.table("dim_address").select("address_id", "address_key")
+    src = ctx.src("users").join(addr, "address_id", "left").select(
+        "email",
+        full_name_strict("first_name", "last_name").alias("customer_full_name"),
+        "phone_number",
+        "address_key",
+    )
+    ctx.put("dim_customer", scd2_merge(
+        ctx.table("dim_customer"), src, "email", ["customer_full_name", "phone_number", "address_key"],
+        "customer_key", ctx.cut, ctx.seq, 2))
+
+
+def refresh_dim_category(ctx: RefreshContext) -> None:
+    """Type 1 by category_id; parent keys resolved after keys are assigned,
+    so they are right within the same refresh at any depth."""
+    if not ctx.src_changed("categories") and "dim_category" in ctx.states:
+        return
+    src = ctx.src("categories")
+    batch = src.select("category_id", F.col("name").alias("category_name"))
+    merged = upsert(ctx.table("dim_category").drop("parent_category_key"), batch, ["category_id"],
+                    "category_key", ctx.seq, 3)
+    parents = src.select("category_id", "parent_category_id").join(
+        merged.select(F.col("category_id").alias("parent_category_id"), F.col("category_key").alias("parent_category_key")),
+        "parent_category_id",
+    ).select("category_id", "parent_category_key")
+    # Categories missing from the source keep their last parent key.
+    old_parent = ctx.table("dim_category").select("category_id", F.col("parent_category_key").alias("_old_parent"))
+    in_src = src.select("category_id", F.lit(True).alias("_in_src"))
+    out = (
+        merged.join(parents, "category_id", "left")
+        .join(old_parent, "category_id", "left")
+        .join(in_src, "category_id", "left")
+        .select(
+            "category_key", "category_id", "category_name",
+            F.when(F.col("_in_src"), F.col("parent_category_key")).otherwise(F.col("_old_parent"))
+            .alias("parent_category_key"),
+        )
+    )
+    ctx.put("dim_category", out)
+
+
+def refresh_dim_brand(ctx: RefreshContext) -> None:
+    if not ctx.src_changed("brands") and "dim_brand" in ctx.states:
+        return
+    batch = ctx.src("brands").select("brand_id", F.col("name").alias("brand_name"),
+                                     F.col("description").alias("brand_description"))
+    ctx.put("dim_brand", upsert(ctx.table("dim_brand"), batch, ["brand_id"], "brand_key", ctx.seq, 4))
+
+
+def refresh_insert_only(ctx: RefreshContext, dim: str, source: str, name_col: str, key_col: str,
+                        source_id: str | None, step: int) -> None:
+    """Insert-only lookup dimension: unseen names are added, nothing else
+    changes.  With ``source_id`` the key is the source id, else a new id."""
+    if not ctx.src_changed(source) and dim in ctx.states:
+        return
+    current = ctx.table(dim)
+    src = ctx.src(source)
+    fresh = src.join(current.select(name_col), name_col, "left_anti")
+    if source_id:
+        fresh = fresh.select(F.col(source_id).alias(key_col), name_col)
+    else:
+        fresh = with_new_ids(fresh.select(name_col).distinct(), key_col, ctx.seq, step)
+    ctx.put(dim, current.unionByName(fresh.select(*current.columns)))
+
+
+def refresh_dim_product(ctx: RefreshContext) -> None:
+    """Type 2 by product_id over name, category, brand, price and availability."""
+    if not ctx.src_changed("products", "categories", "brands", "availability_statuses") \
+            and "dim_product" in ctx.states:
+        return
+    cats = ctx.table("dim_category").select("category_id", "category_key")
+    brands = ctx.table("dim_brand").select("brand_id", "brand_key")
+    avail = ctx.src("availability_statuses").join(
+        ctx.table("dim_availability_status"), "availability_status_name").select(
+        "availability_status_id", "availability_status_key")
+    src = (
+        ctx.src("products")
+        .join(cats, "category_id", "left")
+        .join(brands, "brand_id", "left")
+        .join(avail, "availability_status_id", "left")
+        .select("product_id", "sku", F.col("name").alias("product_name"), "category_key", "brand_key",
+                F.col("price").alias("current_price"), "availability_status_key")
+    )
+    ctx.put("dim_product", scd2_merge(
+        ctx.table("dim_product"), src, "product_id",
+        ["product_name", "category_key", "brand_key", "current_price", "availability_status_key"],
+        "product_key", ctx.cut, ctx.seq, 6))
+
+
+def refresh_dim_promotion(ctx: RefreshContext) -> None:
+    """Type 1 by promotion id (the key is the id), so later edits arrive."""
+    if not ctx.src_changed("promotions") and "dim_promotion" in ctx.states:
+        return
+    src = ctx.src("promotions").select(
+        F.col("promotion_id").alias("promotion_key"), "promotion_id", F.col("code").alias("promotion_name"),
+        "discount_percent", "start_date", "end_date", "is_active")
+    current = ctx.table("dim_promotion")
+    kept = current.join(src.select("promotion_id"), "promotion_id", "left_anti")
+    ctx.put("dim_promotion", kept.unionByName(src))
+
+
+def refresh_fact_sales(ctx: RefreshContext) -> DataFrame:
+    """Freeze one row per order at the first refresh where it has a loaded line."""
+    lines = ctx.src("order_details")
+    new_lines = lines.filter(F.col("loaded_at") == ctx.as_of)
+    existing = ctx.table("fact_sales").select("order_id")
+    cand = new_lines.select("order_id").distinct().join(existing, "order_id", "left_anti")
+    line_agg = lines.join(cand, "order_id", "left_semi").groupBy("order_id").agg(
+        F.sum("quantity").cast(L).alias("total_quantity"), F.count(F.lit(1)).alias("line_count"))
+    orders = ctx.src("orders").join(line_agg, "order_id")
+    orders = orders.withColumn("order_date_key", F.to_date("created_at"))
+    cal = ctx.table("dim_time").select(F.col("time_key").alias("order_date_key"))
+    outside = orders.join(cal, "order_date_key", "left_anti")
+    ctx._issues.append(outside.select(
+        F.lit("fact_sales").alias("table_name"), F.lit("outside_calendar").alias("reason"), "email",
+        "created_at", F.lit(None).cast(S).alias("sku"), ctx.as_of.alias("applied_at")))
+    orders = orders.join(cal, "order_date_key", "left_semi")
+    customers = ctx.table("dim_customer").groupBy("email").agg(
+        F.max_by("customer_key", "record_start_date").alias("customer_key"))
+    totals = ctx.src("order_totals")
+    promos = ctx.src("promotions").select("promotion_id", "discount_percent")
+    pm = ctx.table("dim_payment_method")
+    st = ctx.table("dim_order_status")
+    rows = (
+        orders.join(customers, "email", "left")
+        .join(totals, "order_id", "left")
+        .join(promos, "promotion_id", "left")
+        .join(pm, "payment_method_name", "left")
+        .join(st, "order_status_name", "left")
+    )
+    revenue = F.col("total_amount").cast(MEASURE)
+    discount = F.coalesce(round_money(percent_of(F.col("total_amount"), F.col("discount_percent"))), F.lit(0))
+    discount_compat = F.coalesce(
+        round_money(percent_of(F.col("total_amount") * F.col("line_count"), F.col("discount_percent"))), F.lit(0))
+    out = rows.select(
+        "order_id", "email", "created_at", "order_date_key", "customer_key", "payment_method_key",
+        "order_status_key", F.col("promotion_id").alias("promotion_key"), "total_quantity",
+        revenue.alias("total_revenue"), discount.cast(MEASURE).alias("total_discount"),
+        discount_compat.cast(MEASURE).alias("total_discount_compat"), "line_count",
+        F.date_format("order_date_key", "yyyy-MM").alias("order_month"),
+    )
+    ctx.add("fact_sales", with_new_ids(out, "sales_key", ctx.seq, 10))
+
+
+def refresh_fact_order_details(ctx: RefreshContext) -> None:
+    """Insert the lines loaded at this cut whose order has a sale, once per
+    (sale, product); pairs repeated among the operational lines never load."""
+    lines = ctx.src("order_details").filter(F.col("loaded_at") == ctx.as_of)
+    sales = ctx.table("fact_sales").select("order_id", "sales_key", "order_month")
+    lines = lines.join(sales, "order_id")
+    repeated = lines.groupBy("order_id", "product_id").count().filter(F.col("count") > 1).drop("count")
+    ctx._issues.append(lines.join(repeated, ["order_id", "product_id"], "left_semi").select(
+        F.lit("fact_order_details").alias("table_name"), F.lit("repeated_pair").alias("reason"), "email",
+        "created_at", "sku", ctx.as_of.alias("applied_at")))
+    lines = lines.join(repeated, ["order_id", "product_id"], "left_anti")
+    existing = ctx.table("fact_order_details").select("sales_key", "product_id")
+    lines = lines.join(existing, ["sales_key", "product_id"], "left_anti")
+    active = ctx.table("dim_product").filter(F.col("is_active")).select("product_id", "product_key")
+    prices = ctx.src("products").select("product_id", F.col("price").alias("unit_price"))
+    out = lines.join(active, "product_id", "left").join(prices, "product_id", "left").select(
+        "sales_key", "product_key", "product_id", "email", "created_at", "sku", "quantity", "unit_price",
+        (F.col("quantity") * F.col("unit_price")).cast(MEASURE).alias("line_total"), "order_month")
+    ctx.add("fact_order_details", with_new_ids(out, "order_detail_key", ctx.seq, 11))
+
+
+def promotion_summary(orders: DataFrame, lines: DataFrame, totals: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per used promotion, over its orders that have loaded lines (each order
+    once): first and last order date, distinct customers, orders, revenue,
+    discount at the promotion's current percent (rounded once, at the end)
+    and items.  Lines are summed per order first, so a promotion's hot key
+    meets one row per order, not one per line."""
+    per_order = lines.groupBy("order_id").agg(F.sum("quantity").cast(L).alias("qty"))
+    promoted = orders.filter(F.col("promotion_id").isNotNull()).select(
+        "order_id", "user_id", "promotion_id", F.to_date("created_at").alias("order_date"))
+    rows = (
+        promoted.join(per_order, "order_id")
+        .join(totals, "order_id")
+        .join(promotions.select("promotion_id", "code", "discount_percent"), "promotion_id")
+    )
+    return rows.groupBy("promotion_id", "code").agg(
+        F.min("order_date").alias("start_date_key"),
+        F.max("order_date").alias("end_date_key"),
+        F.count_distinct("user_id").alias("total_customers"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("total_amount").cast(MEASURE).alias("total_revenue"),
+        round_money(F.sum(percent_of(F.col("total_amount"), F.col("discount_percent")))).cast(MEASURE)
+        .alias("total_discount"),
+        F.sum("qty").cast(L).alias("total_quantity"),
+    ).select(
+        F.col("promotion_id").alias("promotion_key"), F.col("code").alias("promotion_name"), "start_date_key",
+        "end_date_key", "total_customers", "total_orders", "total_revenue", "total_discount", "total_quantity")
+
+
+MEASURES = ["total_customers", "total_orders", "total_revenue", "total_discount", "total_quantity"]
+
+
+def refresh_fact_promotion_effectiveness(ctx: RefreshContext) -> None:
+    """Insert new promotions' rows; replace a row only when one of the five
+    measures changed (so its dates may lag); never delete."""
+    if not ctx.src_changed("orders", "order_details", "order_totals", "promotions") \
+            and "fact_promotion_effectiveness" in ctx.states:
+        return
+    fresh = promotion_summary(ctx.src("orders"), ctx.src("order_details"), ctx.src("order_totals"),
+                              ctx.src("promotions"))
+    current = ctx.table("fact_promotion_effectiveness")
+    old = current.select("promotion_key", *[F.col(m).alias(f"_old_{m}") for m in MEASURES])
+    cmp = fresh.join(old, "promotion_key", "left")
+    differs = F.lit(False)
+    for m in MEASURES:
+        differs = differs | ~F.col(m).eqNullSafe(F.col(f"_old_{m}"))
+    replace = cmp.filter(F.col("_old_total_orders").isNull() | differs).select(*fresh.columns)
+    kept = current.join(replace.select("promotion_key"), "promotion_key", "left_anti")
+    ctx.put("fact_promotion_effectiveness", kept.unionByName(replace))
+
+
+def apply_refresh(ctx: RefreshContext) -> dict[str, TableState]:
+    parallel(
+        lambda: (refresh_dim_time(ctx), refresh_dim_address(ctx), refresh_dim_customer(ctx)),
+        lambda: (refresh_dim_category(ctx), refresh_dim_brand(ctx),
+                 refresh_insert_only(ctx, "dim_availability_status", "availability_statuses",
+                                     "availability_status_name", "availability_status_key", None, 5),
+                 refresh_dim_product(ctx)),
+        lambda: refresh_dim_promotion(ctx),
+        lambda: refresh_insert_only(ctx, "dim_payment_method", "payment_methods", "payment_method_name",
+                                    "payment_method_key", "payment_method_id", 8),
+        lambda: refresh_insert_only(ctx, "dim_order_status", "order_statuses", "order_status_name",
+                                    "order_status_key", "order_status_id", 9),
+    )
+    refresh_fact_sales(ctx)
+    parallel(
+        lambda: refresh_fact_order_details(ctx),
+        lambda: refresh_fact_promotion_effectiveness(ctx),
+    )
+    issues = ctx._issues[0]
+    for extra in ctx._issues[1:]:
+        issues = issues.unionByName(extra)
+    ctx.add("dw_issues", issues)
+    for name, spec in DW_SPECS.items():
+        if name not in ctx.states:
+            if spec.layout == "snapshot":
+                ctx.put(name, ctx.store.empty(name))
+            else:
+                ctx.add(name, ctx.store.empty(name))
+    return ctx.states
+
+
+class WarehouseRun:
+    """Resumable refresh of the warehouse after each committed operational cut."""
+
+    def __init__(self, spark: SparkSession, op: OperationalRun, root: str):
+        self.spark = spark
+        self.op = op
+        self.store = SnapshotStore(spark, f"{root.rstrip('/')}/warehouse", DW_SPECS)
+
+    def run(self) -> None:
+        op_rows = self.op.store.committed()
+        by_seq: dict[int, dict[str, TableState]] = {}
+        cuts: dict[int, object] = {}
+        for r in op_rows:
+            by_seq.setdefault(r["seq"], {})[r["table_name"]] = TableState(
+                r["layout"], list(r["write_ids"]), r["row_count"])
+            cuts[r["seq"]] = r["cut"]
+        last, states = self.store.state_at()
+        for seq in sorted(by_seq):
+            if seq <= last:
+                continue
+            ctx = RefreshContext(self.spark, self.store, self.op, by_seq[seq], by_seq.get(seq - 1, {}),
+                                 states, cuts[seq], seq)
+            states = apply_refresh(ctx)
+            self.store.commit(seq, cuts[seq], states)
+
+    def table(self, name: str, seq: int | None = None) -> DataFrame:
+        _, states = self.store.state_at(seq)
+        return self.store.read(name, states.get(name))
+
+    def row_counts(self) -> DataFrame:
+        return self.store.row_counts(DW_TABLES).select(
+            F.col("cut").alias("extracted_at"), "table_name", "row_count")
+
+
+__all__ = ["WarehouseRun", "DW_SPECS", "DW_TABLES", "calendar", "promotion_summary", "OP_SPECS"]

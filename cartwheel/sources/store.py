@@ -1,0 +1,185 @@
+"""Versioned table snapshots with an atomic per-cut commit log.
+
+Spark's Parquet tables have no MERGE or UPDATE, so every job computes a
+table's next state as a DataFrame and writes it as a new version; nothing is
+ever overwritten in place (overwriting a path that the same plan reads would
+destroy it).  Two layouts are used:
+
+* ``snapshot`` tables are rewritten whole: each version is its own folder
+  ``<root>/<table>/v=<write_id>``.
+* ``append`` tables only ever gain rows: each cut appends its new rows to
+  ``<root>/<table>/data`` tagged with a ``write_id`` column (optionally
+  partitioned, e.g. facts by order month), so a cut costs I/O proportional to
+  its new rows, not to the table.
+
+A cut becomes visible only when one row per table is appended to the commit
+log ``<root>/_commits`` in a single Spark write; Spark's output committer
+publishes those files atomically, so a run stopped at any point leaves either
+the whole cut or none of it.  Folders of an uncommitted attempt are never
+referenced, and a restart simply writes under new write ids.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.IntegerType(), False),
+        T.StructField("cut", T.TimestampNTZType(), False),
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("layout", T.StringType(), False),
+        T.StructField("write_ids", T.ArrayType(T.StringType()), False),
+        T.StructField("row_count", T.LongType(), False),
+    ]
+)
+
+
+@dataclass
+class TableSpec:
+    name: str
+    schema: T.StructType
+    layout: str = "snapshot"  # or "append"
+    partition_by: list[str] = field(default_factory=list)
+
+
+@dataclass
+class TableState:
+    layout: str
+    write_ids: list[str]
+    row_count: int
+
+
+class SnapshotStore:
+    """Committed table versions under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.specs = specs
+        self.run_id = uuid.uuid4().hex[:8]
+        self._counter = 0
+
+    # ------------------------------------------------------------- commit log
+    @property
+    def commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commit_log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def committed(self) -> list:
+        """All commit rows; one per (cut, table), a few hundred at most."""
+        return self.commit_log().orderBy("seq", "table_name").collect()
+
+    def state_at(self, seq: int | None = None) -> tuple[int, dict[str, TableState]]:
+        """Last committed seq (<= ``seq`` if given) and each table's version."""
+        rows = self.committed()
+        last = 0
+        tables: dict[str, TableState] = {}
+        for r in rows:
+            if seq is not None and r["seq"] > seq:
+                continue
+            last = max(last, r["seq"])
+            tables[r["table_name"]] = TableState(r["layout"], list(r["write_ids"]), r["row_count"])
+        return last, tables
+
+    def commit(self, seq: int, cut, tables: dict[str, TableState]) -> None:
+        rows = [
+            (seq, cut, name, st.layout, st.write_ids, int(st.row_count))
+            for name, st in sorted(tables.items())
+        ]
+        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        df.write.mode("append").parquet(self.commit_dir)
+
+    # ------------------------------------------------------------- tables
+    def _new_write_id(self, seq: int) -> str:
+        self._counter += 1
+        return f"{seq:04d}-{self.run_id}-{self._counter:03d}"
+
+    def empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], self.specs[name].schema)
+
+    def read(self, name: str, state: TableState | None) -> DataFrame:
+        spec = self.specs[name]
+        cols = [f.name for f in spec.schema.fields]
+        if state is None or not state.write_ids:
+            return self.empty(name)
+        if spec.layout == "snapshot":
+            path = f"{self.root}/{name}/v={state.write_ids[-1]}"
+            return self.spark.read.schema(spec.schema).parquet(path).select(*cols)
+        full = T.StructType(spec.schema.fields + [T.StructField("write_id", T.StringType())])
+        return (
+            self.spark.read.schema(full)
+            .parquet(f"{self.root}/{name}/data")
+            .filter(F.col("write_id").isin(state.write_ids))
+            .select(*cols)
+        )
+
+    def write_snapshot(self, name: str, df: DataFrame, seq: int) -> TableState:
+        spec = self.specs[name]
+        wid = self._new_write_id(seq)
+        path = f"{self.root}/{name}/v={wid}"
+        out = df.select(*[f.name for f in spec.schema.fields])
+        w = out.write
+        if spec.partition_by:
+            w = w.partitionBy(*spec.partition_by)
+        w.parquet(path)
+        return TableState("snapshot", [wid], -1)
+
+    def append(self, name: str, df: DataFrame, seq: int, prev: TableState | None) -> TableState:
+        """Append new rows; returns the table's next version."""
+        spec = self.specs[name]
+        wid = self._new_write_id(seq)
+        out = df.select(*[f.name for f in spec.schema.fields]).withColumn("write_id", F.lit(wid))
+        w = out.write.mode("append")
+        if spec.partition_by:
+            w = w.partitionBy(*spec.partition_by)
+        w.parquet(f"{self.root}/{name}/data")
+        ids = (prev.write_ids if prev else []) + [wid]
+        return TableState("append", ids, -1)
+
+    def version_counts(self, name: str) -> DataFrame:
+        """Rows per write id of a table, in one job over all its versions."""
+        spec = self.specs[name]
+        if spec.layout == "append":
+            full = T.StructType(spec.schema.fields + [T.StructField("write_id", T.StringType())])
+            try:
+                data = self.spark.read.schema(full).parquet(f"{self.root}/{name}/data")
+            except AnalysisException:
+                return self.spark.createDataFrame([], "write_id string, rows long")
+            return data.groupBy("write_id").agg(F.count(F.lit(1)).alias("rows"))
+        try:
+            data = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], "write_id string, rows long")
+        return data.groupBy(F.col("v").cast("string").alias("write_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def row_counts(self, names: list[str]) -> DataFrame:
+        """(cut, table_name, row_count) for every committed cut.
+
+        A snapshot table's count is its current version's rows; an append
+        table's is the sum over the write ids it consists of.
+        """
+        log = self.commit_log().filter(F.col("table_name").isin(names))
+        out = None
+        for name in names:
+            counts = self.version_counts(name)
+            entries = log.filter(F.col("table_name") == name).select(
+                "seq", "cut", "table_name", F.explode_outer("write_ids").alias("write_id"))
+            if self.specs[name].layout == "snapshot":
+                entries = log.filter(F.col("table_name") == name).select(
+                    "seq", "cut", "table_name", F.element_at("write_ids", -1).alias("write_id"))
+            per_cut = entries.join(counts, "write_id", "left").groupBy("seq", "cut", "table_name").agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"))
+            out = per_cut if out is None else out.unionByName(per_cut)
+        return out
