@@ -80,6 +80,11 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, no
         F.array(F.col(id_col)).alias("_ids"),
     )
     rounds = max(1, math.ceil(math.log2(max(node_count, 2)))) + 1
+    cap = node_count + 1
+
+    def capped(c):
+        return F.when(F.size(c) > cap, F.slice(c, -cap, cap)).otherwise(c)
+
     for _ in range(rounds):
         up = state.select(
             F.col("_id").alias("_anc"), F.col("_anc").alias("_anc2"), F.col("_names").alias("_n2"),
@@ -90,10 +95,10 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, no
             "_id",
             F.when(F.col("_anc").isNull(), F.lit(None)).otherwise(F.col("_anc2")).alias("_anc"),
             F.when(F.col("_anc").isNull(), F.col("_names"))
-            .otherwise(F.slice(F.concat(F.col("_n2"), F.col("_names")), -node_count - 1, node_count + 1))
+            .otherwise(capped(F.concat(F.col("_n2"), F.col("_names"))))
             .alias("_names"),
             F.when(F.col("_anc").isNull(), F.col("_ids"))
-            .otherwise(F.slice(F.concat(F.col("_i2"), F.col("_ids")), -node_count - 1, node_count + 1))
+            .otherwise(capped(F.concat(F.col("_i2"), F.col("_ids"))))
             .alias("_ids"),
         )
     in_cycle = F.col("_anc").isNotNull() | (F.size("_ids") > node_count)
@@ -176,7 +181,8 @@ def top_products_by_revenue(spark: SparkSession, feed_dir: str, k: int = 5) -> D
     """Top ``k`` products by line revenue within each root category, ties kept."""
     layers = refresh(spark, feed_dir)
     dim = layers.dw_table("dim_product")
-    revenue = layers.dw_table("fact_order_details").join(dim.select("product_key", "sku"), "product_key").groupBy(
+    revenue = layers.dw_table("fact_order_details").drop("sku").join(
+        dim.select("product_key", "sku"), "product_key").groupBy(
         "sku").agg(F.sum("line_total").cast(SUM_MEASURE).alias("revenue"))
     roots = category_tree_paths_from(layers).select(F.col("category_name"), "root_name")
     active = dim.filter(F.col("is_active")).select("sku", "category_key").join(

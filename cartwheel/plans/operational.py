@@ -621,25 +621,33 @@ class OperationalRun:
         self.feed_dir = feed_dir
         self.store = SnapshotStore(spark, f"{root.rstrip('/')}/operational", OP_SPECS)
         self.feeds = {n: read_feed(spark, feed_dir, n) for n in FEEDS}
+        self._counts: dict | None = None
 
     def cuts(self) -> list:
         return list_cuts(self.spark, self.feed_dir)
 
-    def run(self, stop_after: int | None = None) -> None:
-        """Apply every uncommitted cut (or only up to ordinal ``stop_after``)."""
+    def pending_cuts(self, stop_after: int | None = None) -> tuple[list[tuple[int, object]], dict]:
+        """Uncommitted (seq, cut) pairs and the committed state to start from."""
         cuts = self.cuts()
         last, states = self.store.state_at()
-        if last >= len(cuts):
-            return
-        counts = feed_cut_counts(self.spark, self.feeds)
-        for seq, cut in enumerate(cuts, start=1):
-            if seq <= last:
-                continue
-            if stop_after is not None and seq > stop_after:
-                break
-            ctx = CutContext(self.spark, self.store, self.feeds, counts, states, cut, seq)
-            states = apply_cut(ctx)
-            self.store.commit(seq, cut, states)
+        todo = [(seq, cut) for seq, cut in enumerate(cuts, start=1)
+                if seq > last and (stop_after is None or seq <= stop_after)]
+        return todo, states
+
+    def step(self, seq: int, cut, states: dict[str, TableState]) -> dict[str, TableState]:
+        """Apply and commit one cut; returns the committed table versions."""
+        if self._counts is None:
+            self._counts = feed_cut_counts(self.spark, self.feeds)
+        ctx = CutContext(self.spark, self.store, self.feeds, self._counts, states, cut, seq)
+        states = apply_cut(ctx)
+        self.store.commit(seq, cut, states)
+        return states
+
+    def run(self, stop_after: int | None = None) -> None:
+        """Apply every uncommitted cut (or only up to ordinal ``stop_after``)."""
+        todo, states = self.pending_cuts(stop_after)
+        for seq, cut in todo:
+            states = self.step(seq, cut, states)
 
     def table(self, name: str, seq: int | None = None) -> DataFrame:
         _, states = self.store.state_at(seq)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.plans.concurrency import parallel
 from cartwheel.plans.operational import OperationalRun
 from cartwheel.plans.warehouse import WarehouseRun
 from cartwheel.session import apply_job_conf, state_root
@@ -29,6 +30,7 @@ class Layers:
 
 
 _DONE: dict[tuple[str, bool], Layers] = {}
+_BY_FEED: dict[tuple[str, bool], Layers] = {}
 
 
 def refresh(spark: SparkSession, feed_dir: str, root: str | None = None, warehouse: bool = True) -> Layers:
@@ -38,20 +40,54 @@ def refresh(spark: SparkSession, feed_dir: str, root: str | None = None, warehou
     remembered, so reports run after it read the committed tables directly.
     """
     apply_job_conf(spark)
+    if root is None:
+        for (done_dir, done_full), layers in _BY_FEED.items():
+            if done_dir == feed_dir and (done_full or not warehouse):
+                return layers
     root = root or state_root(spark, feed_dir)
     memo = _DONE.get((root, True)) or (None if warehouse else _DONE.get((root, False)))
     if memo is not None:
         return memo
     op = OperationalRun(spark, feed_dir, root)
-    op.run()
     dw = WarehouseRun(spark, op, root)
     if warehouse:
-        dw.run()
+        run_pipelined(op, dw)
+    else:
+        op.run()
     layers = Layers(op, dw)
     _DONE[(root, warehouse)] = layers
+    _BY_FEED[(feed_dir, warehouse)] = layers
     return layers
 
 
+def run_pipelined(op: OperationalRun, dw: WarehouseRun) -> None:
+    """Load cut k+1 while the warehouse refreshes after cut k.
+
+    The refresh of cut k reads only versions committed by cut k, and the load
+    of cut k+1 writes only new versions, so running them side by side gives
+    the same tables as running them one after the other.
+    """
+    dw.run()  # catch up on cuts committed by an earlier, stopped run
+    todo, op_states = op.pending_cuts()
+    _, dw_states = dw.committed_seq()
+    pending_refresh = None  # (seq, cut, op_states_at_seq, op_states_before)
+    for seq, cut in todo:
+        before = dict(op_states)
+
+        def load(seq=seq, cut=cut, before=before):
+            return op.step(seq, cut, before)
+
+        if pending_refresh is None:
+            op_states = load()
+        else:
+            rseq, rcut, rstates, rprev = pending_refresh
+            op_states, dw_states = parallel(load, lambda: dw.step(rseq, rcut, rstates, rprev, dw_states))
+        pending_refresh = (seq, cut, op_states, before)
+    if pending_refresh is not None:
+        rseq, rcut, rstates, rprev = pending_refresh
+        dw.step(rseq, rcut, rstates, rprev, dw_states)
+
+
 def operational_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Row count of each of the thirteen operational tables after each cut."""
     return refresh(spark, feed_dir, warehouse=False).op.row_counts()

@@ -420,7 +420,19 @@ class WarehouseRun:
         self.op = op
         self.store = SnapshotStore(spark, f"{root.rstrip('/')}/warehouse", DW_SPECS)
 
+    def committed_seq(self) -> tuple[int, dict[str, TableState]]:
+        return self.store.state_at()
+
+    def step(self, seq: int, cut, op_states: dict[str, TableState], prev_op_states: dict[str, TableState],
+             states: dict[str, TableState]) -> dict[str, TableState]:
+        """Refresh after operational cut ``seq`` and commit it."""
+        ctx = RefreshContext(self.spark, self.store, self.op, op_states, prev_op_states, states, cut, seq)
+        states = apply_refresh(ctx)
+        self.store.commit(seq, cut, states)
+        return states
+
     def run(self) -> None:
+        """Refresh after every committed operational cut not yet refreshed."""
         op_rows = self.op.store.committed()
         by_seq: dict[int, dict[str, TableState]] = {}
         cuts: dict[int, object] = {}
@@ -432,10 +444,7 @@ class WarehouseRun:
         for seq in sorted(by_seq):
             if seq <= last:
                 continue
-            ctx = RefreshContext(self.spark, self.store, self.op, by_seq[seq], by_seq.get(seq - 1, {}),
-                                 states, cuts[seq], seq)
-            states = apply_refresh(ctx)
-            self.store.commit(seq, cuts[seq], states)
+            states = self.step(seq, cuts[seq], by_seq[seq], by_seq.get(seq - 1, {}), states)
 
     def table(self, name: str, seq: int | None = None) -> DataFrame:
         _, states = self.store.state_at(seq)
