@@ -54,6 +54,8 @@ class TableState:
     layout: str
     write_ids: list[str]
     row_count: int
+    # Store root holding the versions, when read through another store.
+    root: str | None = None
 
 
 class SnapshotStore:
@@ -114,13 +116,14 @@ class SnapshotStore:
         cols = [f.name for f in spec.schema.fields]
         if state is None or not state.write_ids:
             return self.empty(name)
+        root = state.root or self.root
         if spec.layout == "snapshot":
-            path = f"{self.root}/{name}/v={state.write_ids[-1]}"
+            path = f"{root}/{name}/v={state.write_ids[-1]}"
             return self.spark.read.schema(spec.schema).parquet(path).select(*cols)
         full = T.StructType(spec.schema.fields + [T.StructField("write_id", T.StringType())])
         return (
             self.spark.read.schema(full)
-            .parquet(f"{self.root}/{name}/data")
+            .parquet(f"{root}/{name}/data")
             .filter(F.col("write_id").isin(state.write_ids))
             .select(*cols)
         )

@@ -239,3 +239,30 @@ def test_restart_gives_the_same_tables(spark, feed_dir, tmp_path_factory, layers
         assert a == b
     counts = resumed.row_counts().filter(F.col("table_name") == "orders").orderBy("extracted_at").collect()
     assert [r["row_count"] for r in counts] == [1, 3, 3]
+
+
+def test_streams_match_batch_loads_one_file_per_batch(spark, feed_dir, layers, tmp_path_factory):
+    from cartwheel.streaming.loads import stream_daily_order_counts, stream_order_line_load, stream_order_load
+
+    # The same feeds, with orders and lines stored as one file per cut so the
+    # stream sees several micro-batches.
+    d = str(tmp_path_factory.mktemp("stream_feeds"))
+    for name, rows in FEEDS.items():
+        df = spark.createDataFrame(rows, SCHEMAS[name])
+        if name in ("order_feed", "order_line_feed"):
+            for cut in (C1, C2, C3):
+                df.filter(F.col("extracted_at") == F.lit(cut)).coalesce(1).write.mode("append").parquet(
+                    f"{d}/{name}.parquet")
+        else:
+            df.coalesce(1).write.parquet(f"{d}/{name}.parquet")
+    orders = stream_order_load(spark, d, max_files_per_trigger=1)
+    batch = layers.op_table("orders").select(*orders.columns)
+    assert orders.exceptAll(batch).count() == 0 and batch.exceptAll(orders).count() == 0
+    lines = stream_order_line_load(spark, d, max_files_per_trigger=1)
+    batch_lines = layers.op_table("order_details").select(*lines.columns)
+    assert lines.exceptAll(batch_lines).count() == 0 and batch_lines.exceptAll(lines).count() == 0
+    counts = {r["order_date"]: (r["orders"], r["customers"])
+              for r in stream_daily_order_counts(spark, d, max_files_per_trigger=1).collect()}
+    assert counts == {T1.date(): (1, 1), T2.date(): (1, 1), T3.date(): (1, 1)}
+    again = stream_order_load(spark, d, max_files_per_trigger=1)
+    assert again.count() == orders.count()
