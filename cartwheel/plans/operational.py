@@ -30,7 +30,7 @@ from cartwheel.operators.merge import (
     single_row_per_key,
     upsert,
 )
-from cartwheel.sources.feeds import FEED_KEYS, FEEDS, list_cuts, read_feed
+from cartwheel.sources.feeds import FEED_KEYS, FEEDS, read_feed
 from cartwheel.sources.store import SnapshotStore, TableSpec, TableState
 from cartwheel.plans.concurrency import parallel
 
@@ -616,15 +616,19 @@ def feed_cut_counts(spark: SparkSession, feeds: dict[str, DataFrame]) -> dict[st
 class OperationalRun:
     """Resumable, cut-by-cut load of all feeds under ``root``."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, root: str):
+    def __init__(self, spark: SparkSession, feed_dir: str, root: str, feeds: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.feed_dir = feed_dir
         self.store = SnapshotStore(spark, f"{root.rstrip('/')}/operational", OP_SPECS)
-        self.feeds = {n: read_feed(spark, feed_dir, n) for n in FEEDS}
+        self.feeds = feeds or {n: read_feed(spark, feed_dir, n) for n in FEEDS}
         self._counts: dict | None = None
 
     def cuts(self) -> list:
-        return list_cuts(self.spark, self.feed_dir)
+        rows = None
+        for df in self.feeds.values():
+            c = df.select("extracted_at").distinct()
+            rows = c if rows is None else rows.unionByName(c)
+        return [r["extracted_at"] for r in rows.distinct().orderBy("extracted_at").collect()]
 
     def pending_cuts(self, stop_after: int | None = None) -> tuple[list[tuple[int, object]], dict]:
         """Uncommitted (seq, cut) pairs and the committed state to start from."""

@@ -278,3 +278,29 @@ def inferred_lookup_members(spark: SparkSession, feed_dir: str) -> DataFrame:
             F.col("_own_first").isNull() | (F.col("_own_first") > F.col("first_extracted_at")))
         frames.append(inferred.select(F.lit(lookup).alias("lookup"), "name", "first_extracted_at"))
     return _union(frames)
+
+
+# References checked for the strict load: (feed, columns, table, target columns).
+STRICT_REFERENCES = [
+    ("order_feed", ["email"], "users", ["email"]),
+    ("order_feed", ["payment_method_name"], "payment_methods", ["payment_method_name"]),
+    ("order_feed", ["order_status_name"], "order_statuses", ["order_status_name"]),
+    ("order_feed", ["promotion_code"], "promotions", ["code"]),
+    ("order_line_feed", ["email", "created_at"], "orders", ["email", "created_at"]),
+    ("order_line_feed", ["sku"], "products", ["sku"]),
+    ("review_feed", ["email"], "users", ["email"]),
+    ("review_feed", ["sku"], "products", ["sku"]),
+]
+
+
+def reference_failures_by_cut(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Failing references of order, line and review rows, counted per cut."""
+    layers = refresh(spark, feed_dir, warehouse=False)
+    frames = []
+    for feed, cols, table, target in STRICT_REFERENCES:
+        src = layers.op.feeds[feed].select(*cols, "extracted_at").filter(
+            reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        tgt = layers.op_table(table).select(*[F.col(t).alias(c) for c, t in zip(cols, target)]).distinct()
+        frames.append(src.join(tgt, cols, "left_anti").groupBy("extracted_at").agg(
+            F.count(F.lit(1)).alias("n")).select(F.lit(feed).alias("table_name"), "extracted_at", "n"))
+    return _union(frames)
