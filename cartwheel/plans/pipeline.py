@@ -50,13 +50,12 @@ def refresh(spark: SparkSession, feed_dir: str, root: str | None = None, warehou
         return memo
     op = OperationalRun(spark, feed_dir, root)
     dw = WarehouseRun(spark, op, root)
-    if warehouse:
-        run_pipelined(op, dw)
-    else:
-        op.run()
+    # The warehouse refresh of cut k overlaps the load of cut k+1, so both
+    # layers are brought up together even when only the first is asked for.
+    run_pipelined(op, dw)
     layers = Layers(op, dw)
-    _DONE[(root, warehouse)] = layers
-    _BY_FEED[(feed_dir, warehouse)] = layers
+    _DONE[(root, True)] = layers
+    _BY_FEED[(feed_dir, True)] = layers
     return layers
 
 
