@@ -266,3 +266,13 @@ def test_streams_match_batch_loads_one_file_per_batch(spark, feed_dir, layers, t
     assert counts == {T1.date(): (1, 1), T2.date(): (1, 1), T3.date(): (1, 1)}
     again = stream_order_load(spark, d, max_files_per_trigger=1)
     assert again.count() == orders.count()
+
+
+def test_rerun_after_completion_changes_nothing(spark, feed_dir, layers):
+    before = layers.op.store.commit_log().count()
+    dw_before = layers.dw.store.commit_log().count()
+    from cartwheel.plans.pipeline import run_pipelined
+
+    run_pipelined(layers.op, layers.dw)
+    assert layers.op.store.commit_log().count() == before
+    assert layers.dw.store.commit_log().count() == dw_before
