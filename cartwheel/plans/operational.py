@@ -31,6 +31,7 @@ from cartwheel.operators.merge import (
     upsert,
 )
 from cartwheel.sources.feeds import FEED_KEYS, FEEDS, read_feed
+from cartwheel.sources.staging import CUT_KEY, cut_key_value, staged_feeds
 from cartwheel.sources.store import SnapshotStore, TableSpec, TableState
 from cartwheel.plans.concurrency import parallel
 
@@ -182,7 +183,11 @@ class CutContext:
         return self.table(name)
 
     def feed_cut(self, feed: str) -> DataFrame:
-        return self.feeds[feed].filter(F.col("extracted_at") == F.lit(self.cut))
+        df = self.feeds[feed]
+        if CUT_KEY in df.columns:
+            # Staged feeds: prune to the cut's partition, then drop the key.
+            df = df.filter(F.col(CUT_KEY) == F.lit(cut_key_value(self.cut))).drop(CUT_KEY)
+        return df.filter(F.col("extracted_at") == F.lit(self.cut))
 
     def has_rows(self, feed: str) -> bool:
         return self.feed_cut_counts.get(feed, {}).get(self.cut, 0) > 0
@@ -621,8 +626,16 @@ class OperationalRun:
         self.feed_dir = feed_dir
         self.store = SnapshotStore(spark, f"{root.rstrip('/')}/operational", OP_SPECS)
         self.feeds = feeds or {n: read_feed(spark, feed_dir, n) for n in FEEDS}
+        self._root = root.rstrip("/")
+        self._staged: dict[str, DataFrame] | None = None
         self._counts: dict | None = None
 
+    def staged(self) -> dict[str, DataFrame]:
+        """The feeds partitioned by cut, for the per-cut reads of the loads."""
+        if self._staged is None:
+            self._staged = staged_feeds(self.spark, self.feeds, f"{self._root}/operational/_staged_feeds")
+        return self._staged
+
     def cuts(self) -> list:
         rows = None
         for df in self.feeds.values():
@@ -642,7 +655,7 @@ class OperationalRun:
         """Apply and commit one cut; returns the committed table versions."""
         if self._counts is None:
             self._counts = feed_cut_counts(self.spark, self.feeds)
-        ctx = CutContext(self.spark, self.store, self.feeds, self._counts, states, cut, seq)
+        ctx = CutContext(self.spark, self.store, self.staged(), self._counts, states, cut, seq)
         states = apply_cut(ctx)
         self.store.commit(seq, cut, states)
         return states

@@ -1,0 +1,61 @@
+"""Feeds rewritten once, partitioned by cut.
+
+The loads read one cut of every feed per step.  On a feed stored as plain
+Parquet that filter can only skip row groups, so a backfill of N cuts would
+scan each feed N times.  Staging rewrites each feed once, partitioned by an
+integer cut key (``yyyyMMddHHmm`` of ``extracted_at``), after which every
+per-cut read is partition-pruned to that cut's files.  The staged copy is
+written under the job's state folder and published by a manifest written in
+one Spark job, so an interrupted staging is simply redone under a new name.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwheel.plans.concurrency import parallel
+
+CUT_KEY = "cut_key"
+
+
+def cut_key(ts: Column) -> Column:
+    return F.date_format(ts, "yyyyMMddHHmm").cast(T.LongType())
+
+
+def cut_key_value(cut) -> int:
+    return int(cut.strftime("%Y%m%d%H%M"))
+
+
+def staged_feeds(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The feeds as partitioned copies under ``root`` (written on first use)."""
+    manifest = f"{root}/_manifest"
+    try:
+        rows = spark.read.parquet(manifest).collect()
+        paths = {r["feed"]: r["path"] for r in rows}
+    except AnalysisException:
+        paths = {}
+    if set(paths) != set(feeds):
+        run = uuid.uuid4().hex[:8]
+        paths = {name: f"{root}/{name}/v={run}" for name in feeds}
+
+        def stage(name: str) -> None:
+            df = feeds[name]
+            # Range-partitioned on (cut, row hash): a large cut is spread over
+            # many tasks, and each task writes files for few cuts.
+            keyed = df.withColumn(CUT_KEY, cut_key(F.col("extracted_at")))
+            keyed.repartitionByRange(CUT_KEY, F.xxhash64(*df.columns)).write.partitionBy(CUT_KEY).parquet(
+                paths[name])
+
+        parallel(*[lambda n=n: stage(n) for n in feeds])
+        spark.createDataFrame(sorted(paths.items()), "feed string, path string").coalesce(1).write.mode(
+            "append").parquet(manifest)
+    out = {}
+    for name, df in feeds.items():
+        schema = T.StructType(df.schema.fields + [T.StructField(CUT_KEY, T.LongType())])
+        out[name] = spark.read.schema(schema).parquet(paths[name])
+    return out
