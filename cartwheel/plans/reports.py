@@ -197,7 +197,7 @@ def combined_performance_from(layers: Layers, compat: bool = False) -> DataFrame
     """One row per sale: calendar, measures, payment and status, the sale's
     line rollup (aggregated before the join) and its promotion with the
     promotion's totals.  With ``compat`` the promotion is looked up by the
-    order id, as the original view did."""
+    order id, as the earlier BI view did."""
     sales = layers.dw_table("fact_sales")
     cal = layers.dw_table("dim_time").select(
         F.col("time_key").alias("order_date_key"), F.col("year").alias("order_year"),
@@ -248,7 +248,7 @@ def combined_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def combined_performance_compat(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The BI view joined the original way (order id to promotion id),
+    """The BI view joined the earlier way (order id to promotion id),
     published as ``combined_performance_compat``."""
     df = combined_performance_from(refresh(spark, feed_dir), compat=True)
     df.createOrReplaceTempView("combined_performance_compat")

@@ -235,7 +235,8 @@ def fact_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fact_sales_compat(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Order-grain sales fact with the original line-multiplied discount."""
+    """Order-grain sales fact whose discount is multiplied by the order's
+    line count, as earlier warehouse loads stored it."""
     df = refresh(spark, feed_dir).dw_table("fact_sales")
     return df.withColumn("total_discount", F.col("total_discount_compat")).select(*DW_COLUMNS["fact_sales"])
 
@@ -247,7 +248,7 @@ def fact_order_details(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_order_details_compat(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Line-grain fact storing the operational product id as product key,
-    as the original warehouse did."""
+    as earlier warehouse loads did."""
     df = refresh(spark, feed_dir).dw_table("fact_order_details")
     return df.withColumn("product_key", F.col("product_id")).select(*DW_COLUMNS["fact_order_details"])
 

@@ -61,8 +61,9 @@ DW_SPECS: dict[str, TableSpec] = {
         ("payment_method_key", L), ("payment_method_name", S))),
     "dim_order_status": TableSpec("dim_order_status", _schema(
         ("order_status_key", L), ("order_status_name", S))),
-    # total_discount_compat and line_count keep the line-multiplied discount
-    # the original warehouse stored, for comparison reports.
+    # total_discount_compat and line_count keep the discount multiplied by the
+    # order's line count, the figure earlier warehouse loads stored, so that
+    # comparison reports can show both.
     "fact_sales": TableSpec("fact_sales", _schema(
         ("sales_key", L), ("order_id", L), ("email", S), ("created_at", TS), ("order_date_key", D),
         ("customer_key", L), ("payment_method_key", L), ("order_status_key", L), ("promotion_key", L),
