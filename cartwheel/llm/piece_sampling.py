@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table, spans_of
 
-WORD = re.compile(" +[^ ]*|[^ ]+")
-"""No piece has a space after another character, so these can be spelled apart."""
+WORD = re.compile(r" *[^\W\d_]+| *(?:(?![^\W\d_])[^ ])+| +")
+"""A run of letters or of other characters, with the spaces before it.  These are
+spelled one by one: pieces that reach from one into the next are not drawn."""
 BLOCK_CHARS = 500_000
 MOST_EDGES = 4_000_000
 """Edges of word lattices that a task keeps; beyond it starts over."""
@@ -98,13 +99,13 @@ class Lattices:
         self.pieces = pieces
         self.ends: dict[str, int] = {}
         self.nodes = 0
-        self.first, self.upto, self.origin = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.first, self.upto, self.origin = np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int32)
         self.length, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def add(self, new: set[str]) -> None:
         """The forward pass, over all new words at once: first the places after
         their first characters, then those after the second, and so on."""
-        words = sorted(new)
+        words = list(new)
         if not words:
             return
         sizes = np.array([len(w) for w in words])
@@ -134,9 +135,9 @@ class Lattices:
             total[lo:hi] = most + np.log(whole)
             upto[low:high] = lo + np.cumsum(share / np.repeat(whole, edges))  # each place's shares add up to 1
             upto[low + groups + edges - 1] = np.arange(lo, hi) + 1
-        self.first = np.concatenate([self.first, len(self.upto) + first])
+        self.first = np.concatenate([self.first, (len(self.upto) + first).astype(np.int32)])
         self.upto = np.concatenate([self.upto, self.nodes + upto])
-        self.origin = np.concatenate([self.origin, self.nodes + origin])
+        self.origin = np.concatenate([self.origin, (self.nodes + origin).astype(np.int32)])
         self.length = np.concatenate([self.length, length.astype(np.int32)])
         self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
         self.ends.update(zip(words, (self.nodes + node[begins + sizes - 1]).tolist(), strict=True))
@@ -220,13 +221,12 @@ def sample_pieces(
         for keys, texts in batches:
             whole = [t or "" for t in texts]
             seeds = keys.to_numpy(np.int64).view(np.uint64)
-            ids: list[np.ndarray] = []
             for start, end in spans_of([len(t) for t in whole], BLOCK_CHARS):
-                ids += lattices.sample(whole[start:end], seeds[start:end])
+                ids = lattices.sample(whole[start:end], seeds[start:end])
+                same = [vocabulary.decode(x.tolist()) == t for x, t in zip(ids, whole[start:end], strict=True)]
+                yield pd.DataFrame({"ids": ids, "same": same})
                 if len(lattices.upto) > MOST_EDGES:
                     lattices = Lattices(vocabulary)
-            same = [vocabulary.decode(x.tolist()) == t for x, t in zip(ids, whole, strict=True)]
-            yield pd.DataFrame({"ids": ids, "same": same})
 
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in (pieces, lossless)]
     found = documents.select(*kept, encode(F.xxhash64(F.col(key)), F.col(text)).alias("_found"))
