@@ -125,7 +125,7 @@ def category_tree_paths_from(layers: Layers) -> DataFrame:
 
 def category_tree_paths(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each category's root, depth and full ' > ' path; loops are flagged."""
-    return category_tree_paths_from(refresh(spark, feed_dir, warehouse=False))
+    return category_tree_paths_from(refresh(spark, feed_dir))
 
 
 def category_revenue_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -196,10 +196,10 @@ def top_products_by_revenue(spark: SparkSession, feed_dir: str, k: int = 5) -> D
 
 def products_never_sold(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Current products no loaded order line refers to, with first sighting."""
-    layers = refresh(spark, feed_dir, warehouse=False)
+    layers = refresh(spark, feed_dir)
     products = layers.op_table("products")
     unsold = products.join(layers.op_table("order_details").select("product_id"), "product_id", "left_anti")
-    first_seen = layers.op.feeds["product_feed"].filter(F.col("sku").isNotNull()).groupBy("sku").agg(
+    first_seen = layers.feeds["product_feed"].filter(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.min("extracted_at").alias("first_seen_at"))
     status = layers.op_table("availability_statuses")
     return unsold.join(status, "availability_status_id", "left").join(first_seen, "sku", "left").select(
@@ -209,7 +209,7 @@ def products_never_sold(spark: SparkSession, feed_dir: str) -> DataFrame:
 def product_rating_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per reviewed product: count, exact mean rating to cents, histogram and
     reviews with a non-blank comment (Unicode white space counts as blank)."""
-    reviews = refresh(spark, feed_dir, warehouse=False).op_table("reviews")
+    reviews = refresh(spark, feed_dir).op_table("reviews")
     agg = reviews.groupBy("sku").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("rating").alias("_sum"),
@@ -223,7 +223,7 @@ def product_rating_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def product_property_wide(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per product with its attributes gathered into a map."""
-    layers = refresh(spark, feed_dir, warehouse=False)
+    layers = refresh(spark, feed_dir)
     props = layers.op_table("product_properties").groupBy("product_id").agg(
         F.map_from_entries(F.collect_list(F.struct("property_name", "property_value"))).alias("_props"))
     empty = F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
@@ -270,7 +270,7 @@ def revenue_by_country(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def promotion_usage_outside_window(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded orders whose promotion was not started, already over, or off."""
-    layers = refresh(spark, feed_dir, warehouse=False)
+    layers = refresh(spark, feed_dir)
     orders = layers.op_table("orders").filter(F.col("promotion_id").isNotNull())
     promos = layers.op_table("promotions").select("promotion_id", "start_date", "end_date", "is_active")
     day = F.to_date("created_at")

@@ -150,12 +150,14 @@ class CutContext:
     """State of one cut being applied: reads committed versions, writes new ones."""
 
     def __init__(self, spark: SparkSession, store: SnapshotStore, feeds: dict[str, DataFrame],
-                 feed_cut_counts: dict[str, dict], states: dict[str, TableState], cut, seq: int):
+                 feed_cut_counts: dict[str, dict], states: dict[str, TableState], cut, seq: int,
+                 given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.store = store
         self.feeds = feeds
         self.feed_cut_counts = feed_cut_counts
         self.states = dict(states)
+        self.given = given or {}  # tables that another job keeps
         self.cut = cut
         self.seq = seq
         self._issues: list[DataFrame] = []
@@ -174,6 +176,8 @@ class CutContext:
 
     # -- reading
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.store.read(name, self.states.get(name))
 
     def small(self, name: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The two entry jobs and shared access to their committed state.
+"""Access to both layers, for every report and load.
 
-``refresh(spark, feed_dir)`` applies every uncommitted feed cut to the
-operational tables and refreshes the warehouse after each one.  Both halves
-resume from their commit logs, so calling it again after a stop, or after a
-completed run, only does the missing work; every report below reads the
-committed tables it leaves behind.
+``refresh`` works all delivered cuts out at once (see ``plans.history``).  Only
+the tables that a caller asks for, and those they depend on, are built.
+
+``load_cut_by_cut`` gives the same tables one cut after another, each committed
+before the next, and keeps a log of every refused row.
 """
 
 from __future__ import annotations
@@ -12,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans.concurrency import parallel
+from cartwheel.plans.history import History
 from cartwheel.plans.operational import OperationalRun
 from cartwheel.plans.warehouse import WarehouseRun
 from cartwheel.session import apply_job_conf, state_root
+from cartwheel.sources.feeds import FEEDS, read_feed
+
+
+def refresh(spark: SparkSession, feed_dir: str, root: str | None = None) -> History:
+    """The layers as they are after the last cut in ``feed_dir``."""
+    apply_job_conf(spark)
+    feeds = {name: read_feed(spark, feed_dir, name) for name in FEEDS}
+    return History(spark, feeds, f"{root or state_root(spark, feed_dir)}/history")
 
 
 class Layers:
+    """Both layers as committed by a load that goes cut by cut."""
+
     def __init__(self, op: OperationalRun, dw: WarehouseRun):
         self.op = op
         self.dw = dw
@@ -29,34 +40,13 @@ class Layers:
         return self.dw.table(name)
 
 
-_DONE: dict[tuple[str, bool], Layers] = {}
-_BY_FEED: dict[tuple[str, bool], Layers] = {}
-
-
-def refresh(spark: SparkSession, feed_dir: str, root: str | None = None, warehouse: bool = True) -> Layers:
-    """Bring both layers up to the last feed cut and return access to them.
-
-    Within one session a completed refresh of the same state folder is
-    remembered, so reports run after it read the committed tables directly.
-    """
+def load_cut_by_cut(spark: SparkSession, feed_dir: str, root: str) -> Layers:
+    """Applies every uncommitted cut; a stopped run resumes after the last committed one."""
     apply_job_conf(spark)
-    if root is None:
-        for (done_dir, done_full), layers in _BY_FEED.items():
-            if done_dir == feed_dir and (done_full or not warehouse):
-                return layers
-    root = root or state_root(spark, feed_dir)
-    memo = _DONE.get((root, True)) or (None if warehouse else _DONE.get((root, False)))
-    if memo is not None:
-        return memo
     op = OperationalRun(spark, feed_dir, root)
     dw = WarehouseRun(spark, op, root)
-    # The warehouse refresh of cut k overlaps the load of cut k+1, so both
-    # layers are brought up together even when only the first is asked for.
     run_pipelined(op, dw)
-    layers = Layers(op, dw)
-    _DONE[(root, True)] = layers
-    _BY_FEED[(feed_dir, True)] = layers
-    return layers
+    return Layers(op, dw)
 
 
 def run_pipelined(op: OperationalRun, dw: WarehouseRun) -> None:
@@ -85,13 +75,3 @@ def run_pipelined(op: OperationalRun, dw: WarehouseRun) -> None:
     if pending_refresh is not None:
         rseq, rcut, rstates, rprev = pending_refresh
         dw.step(rseq, rcut, rstates, rprev, dw_states)
-
-
-def operational_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Row count of each of the thirteen operational tables after each cut."""
-    return refresh(spark, feed_dir, warehouse=False).op.row_counts()
-
-
-def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Row count of the calendar, dimensions and facts after each refresh."""
-    return refresh(spark, feed_dir).dw.row_counts()

@@ -165,8 +165,8 @@ def check_domain(spark: SparkSession, feed_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed references (exact match, NULL passes) that find nothing in the
     operational tables after the last cut, with the rows carrying each."""
-    layers = refresh(spark, feed_dir, warehouse=False)
-    feeds = layers.op.feeds
+    layers = refresh(spark, feed_dir)
+    feeds = layers.feeds
 
     def missing(feed: str, cols: list[str], table: str, target_cols: list[str]) -> DataFrame:
         src = feeds[feed].select(*cols)
@@ -295,10 +295,10 @@ STRICT_REFERENCES = [
 
 def reference_failures_by_cut(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Failing references of order, line and review rows, counted per cut."""
-    layers = refresh(spark, feed_dir, warehouse=False)
+    layers = refresh(spark, feed_dir)
     frames = []
     for feed, cols, table, target in STRICT_REFERENCES:
-        src = layers.op.feeds[feed].select(*cols, "extracted_at").filter(
+        src = layers.feeds[feed].select(*cols, "extracted_at").filter(
             reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
         tgt = layers.op_table(table).select(*[F.col(t).alias(c) for c, t in zip(cols, target)]).distinct()
         frames.append(src.join(tgt, cols, "left_anti").groupBy("extracted_at").agg(

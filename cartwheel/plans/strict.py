@@ -3,9 +3,9 @@
 Violations of a (feed, cut) are its rows in the NOT NULL, uniqueness
 (conflicting keys only), value-rule and domain reports plus, for orders,
 lines and reviews, its references that resolve to nothing.  The strict
-operational load then runs the normal cut-by-cut loads over only the passing
-(feed, cut) pairs, in its own state folder, so a failing cut leaves its
-target table as it was.
+operational load then works the tables out from only the passing (feed, cut)
+pairs, in its own state folder, so a failing cut leaves its target table as it
+was.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.plans import quality
-from cartwheel.plans.operational import OperationalRun
+from cartwheel.plans.history import History
+from cartwheel.plans.operational import OP_TABLES
 from cartwheel.session import apply_job_conf, state_root
 from cartwheel.sources.feeds import FEEDS, read_feed
 
@@ -57,5 +58,7 @@ def validated_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     for r in report.filter(F.col("written")).select("table_name", "extracted_at").collect():
         passing[r["table_name"]].append(r["extracted_at"])
     feeds = {f: read_feed(spark, feed_dir, f).filter(F.col("extracted_at").isin(passing[f])) for f in FEEDS}
-    OperationalRun(spark, feed_dir, root, feeds=feeds).run()
+    strict = History(spark, feeds, root)
+    for table in OP_TABLES:
+        strict.stored(table)
     return report

@@ -31,12 +31,17 @@ OP_COLUMNS = {
 
 
 def _op(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    return refresh(spark, feed_dir, warehouse=False).op_table(name).select(*OP_COLUMNS[name])
+    return refresh(spark, feed_dir).op_table(name).select(*OP_COLUMNS[name])
+
+
+def _own(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """The rows that a table's own feed has, without names inferred from the catalogue."""
+    return refresh(spark, feed_dir).stored(name).where("own").select(*OP_COLUMNS[name])
 
 
 def load_availability_statuses(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Availability statuses: one row per distinct name with a stable id."""
-    return _op(spark, feed_dir, "availability_statuses")
+    return _own(spark, feed_dir, "availability_statuses")
 
 
 def load_payment_methods(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -61,12 +66,12 @@ def load_users(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def load_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The category tree, children linked to parents by name at any depth."""
-    return _op(spark, feed_dir, "categories")
+    return _own(spark, feed_dir, "categories")
 
 
 def load_brands(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Brands upserted by name with their latest description."""
-    return _op(spark, feed_dir, "brands")
+    return _own(spark, feed_dir, "brands")
 
 
 def sync_products(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def load_reviews(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def recompute_order_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each order with its total at the products' current prices."""
-    layers = refresh(spark, feed_dir, warehouse=False)
+    layers = refresh(spark, feed_dir)
     return layers.op_table("orders").join(layers.op_table("order_totals"), "order_id").select(
         "order_id", "email", "created_at", "total_amount")
 
@@ -110,44 +115,19 @@ def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order, line and review feed rows that never load, with the first
     reason that applies: refused rows from the issue log plus rows still
     waiting for a customer, order or product after the last cut."""
-    layers = refresh(spark, feed_dir, warehouse=False)
-    feed_name = {"order_feed": "order", "order_line_feed": "line", "review_feed": "review"}
-    issues = layers.op_table("issues").filter(
-        F.col("feed").isin(list(feed_name)) & F.col("reason").isin("null_key", "rule", "conflict"))
-    mapping = F.create_map(*[x for k, v in feed_name.items() for x in (F.lit(k), F.lit(v))])
-    refused = issues.select(
-        mapping[F.col("feed")].alias("feed"), "email",
-        F.when(F.col("feed") == "review_feed", F.lit(None)).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(F.col("feed") == "order_feed", F.lit(None)).otherwise(F.col("sku")).alias("sku"),
-        "extracted_at", "reason")
-    users = layers.op_table("users").select("email", F.lit(True).alias("_user"))
-    orders = layers.op_table("orders").select("email", "created_at", F.lit(True).alias("_order"))
-    products = layers.op_table("products").select("sku", F.lit(True).alias("_product"))
-    po = layers.op_table("pending_orders").select(
-        F.lit("order").alias("feed"), "email", "created_at", F.lit(None).cast("string").alias("sku"),
-        "extracted_at", F.lit("unknown_user").alias("reason"))
-    pl = layers.op_table("pending_lines").join(users, "email", "left").join(
-        orders, ["email", "created_at"], "left").join(products, "sku", "left").select(
-        F.lit("line").alias("feed"), "email", "created_at", "sku", "extracted_at",
-        F.when(F.col("_user").isNull(), "unknown_user").when(F.col("_order").isNull(), "unknown_order")
-        .otherwise("unknown_product").alias("reason"))
-    pr = layers.op_table("pending_reviews").join(users, "email", "left").join(products, "sku", "left").select(
-        F.lit("review").alias("feed"), "email", F.lit(None).cast("timestamp_ntz").alias("created_at"), "sku",
-        "extracted_at",
-        F.when(F.col("_user").isNull(), "unknown_user").otherwise("unknown_product").alias("reason"))
-    return refused.unionByName(po).unionByName(pl).unionByName(pr)
+    return refresh(spark, feed_dir).rejects()
 
 
 def operational_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Apply every feed cut to the thirteen operational tables (resumable);
     returns each table's row count after each cut."""
-    return refresh(spark, feed_dir, warehouse=False).op.row_counts()
+    return refresh(spark, feed_dir).row_counts(warehouse=False)
 
 
 def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Refresh calendar, dimensions and facts after each cut (resumable);
     returns each table's row count after each refresh."""
-    return refresh(spark, feed_dir).dw.row_counts()
+    return refresh(spark, feed_dir).row_counts(warehouse=True)
 
 
 DW_COLUMNS = {

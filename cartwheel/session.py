@@ -49,37 +49,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that the driver and all executors share, ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; only when the session leaves it unset
-    (local tests) a fresh scratch folder is created and registered.
+    A local session without that setting gets a folder on this machine; on a
+    cluster, where executors could not see it, that is an error.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    # Unset (a local session): use one fixed local folder, so that runs in
-    # separate processes resume from the same committed state.
-    d = os.path.join(tempfile.gettempdir(), "cartwheel-checkpoints")
-    os.makedirs(d, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(os.path.join(tempfile.gettempdir(), "cartwheel-checkpoints"))
+    # Spark puts a new folder under the one it was given.
+    return os.path.dirname(context.getCheckpointDir().rstrip("/"))
 
 
 def state_root(spark: SparkSession, feed_dir: str) -> str:
-    """Folder for the snapshots built from the feeds in ``feed_dir``.
-
-    The name hashes the feed folder and its file sizes and times, so a
-    changed feed gets a fresh state while reruns over the same feed resume.
-    """
-    h = hashlib.sha1(os.path.abspath(feed_dir).encode())
-    if os.path.isdir(feed_dir):
-        for name in sorted(os.listdir(feed_dir)):
-            if name.endswith("_feed.parquet"):
-                p = os.path.join(feed_dir, name)
-                st = os.stat(p)
-                h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return f"{shared_dir(spark)}/cartwheel-state/{h.hexdigest()[:16]}"
+    """Folder for what is built from the feeds in ``feed_dir``, named after that place."""
+    return f"{shared_dir(spark)}/cartwheel-state/{hashlib.sha256(feed_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -16,7 +16,6 @@ stood after that cut.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,33 +55,22 @@ class CutStream:
         self.feed_schema = feed_schema
         self.loader = loader
         self.op_tables = op_tables
-        self.layers = refresh(spark, feed_dir, warehouse=False)
+        self.layers = refresh(spark, feed_dir)
         root = f"{state_root(spark, feed_dir)}/streams/{name}"
         specs = {t: op.OP_SPECS[t] for t in own_tables + ["issues"]}
         specs["held"] = TableSpec("held", feed_schema)
-        for t in op_tables:
-            specs[t] = op.OP_SPECS[t]
         self.store = SnapshotStore(spark, root, specs)
         self.checkpoint = f"{root}/_checkpoint"
         self.max_files = max_files_per_trigger
-        op_store = self.layers.op.store
-        self.op_by_cut: dict = {}
-        for r in op_store.committed():
-            entry = self.op_by_cut.setdefault(r["cut"], {"seq": r["seq"], "states": {}})
-            entry["states"][r["table_name"]] = TableState(r["layout"], list(r["write_ids"]), r["row_count"],
-                                                         root=op_store.root)
 
     def _apply_cut(self, states: dict, rows: DataFrame, cut) -> dict:
-        info = self.op_by_cut[cut]
-        merged = dict(states)
-        for t in self.op_tables:
-            merged[t] = dataclasses.replace(info["states"][t])
-        ctx = op.CutContext(self.spark, self.store, {self.feed: rows}, {self.feed: {cut: 1}}, merged, cut,
-                            info["seq"])
+        given = {t: self.layers.op_table_at(t, cut) for t in self.op_tables}
+        ctx = op.CutContext(self.spark, self.store, {self.feed: rows}, {self.feed: {cut: 1}}, states, cut,
+                            self.layers.cuts.index(cut) + 1, given)
         self.loader(ctx)
         ctx.flush_issues()
         ctx.release()
-        return {k: v for k, v in ctx.states.items() if k not in self.op_tables}
+        return ctx.states
 
     def _process(self, batch: DataFrame, last_only: bool, marker: str) -> None:
         last, states = self.store.state_at()
