@@ -22,11 +22,6 @@ def key_text(*cols: str | Column) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def ts_text(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.date_format(col, KEY_TIME_FORMAT)
-
-
 def full_name_strict(first: str, last: str) -> Column:
     """``first || ' ' || last``: NULL when either part is NULL."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))

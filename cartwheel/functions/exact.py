@@ -30,8 +30,3 @@ def with_rounded_quotient(df: DataFrame, num: Column, den: Column, out: str, sca
     value = (signed.cast(T.DecimalType(38, 0)) / F.lit(10 ** scale)).cast(T.DecimalType(38, scale))
     df = df.withColumn(out, F.when(F.col(d) == 0, F.lit(None).cast(T.DecimalType(38, scale))).otherwise(value))
     return df.drop(u, d)
-
-
-def exact_sum(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col)

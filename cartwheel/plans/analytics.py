@@ -11,7 +11,6 @@ sends at most k rows (plus ties) per partition.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,62 +64,53 @@ def revenue_by_order_status(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ category tree
 
-def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, node_count: int) -> DataFrame:
+def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str) -> DataFrame:
     """Root-to-node paths of an adjacency list by pointer jumping.
 
     Returns ``id_col, names (array root..node), ids (array root..node),
-    in_cycle``.  ``node_count`` bounds the depth, so ceil(log2) + 1 rounds
-    reach every root; nodes still pointing at an ancestor then sit on or
-    under a cycle.
+    in_cycle``; nodes on or under a cycle have no path.  Every round doubles the
+    length of the paths and is written out, so neither plan nor rounds grow
+    with the number of nodes, only the rounds with the logarithm of the depth.
     """
     state = nodes.select(
         F.col(id_col).alias("_id"),
         F.col(parent_col).alias("_anc"),
         F.array(F.col(name_col)).alias("_names"),
         F.array(F.col(id_col)).alias("_ids"),
-    )
-    rounds = max(1, math.ceil(math.log2(max(node_count, 2)))) + 1
-    cap = node_count + 1
-
-    def capped(c):
-        return F.when(F.size(c) > cap, F.slice(c, -cap, cap)).otherwise(c)
-
-    for _ in range(rounds):
+        F.lit(False).alias("_cycle"),
+    ).checkpoint()
+    while not state.where("_anc is not null").isEmpty():
         up = state.select(
-            F.col("_id").alias("_anc"), F.col("_anc").alias("_anc2"), F.col("_names").alias("_n2"),
-            F.col("_ids").alias("_i2"))
-        # Segments of cycle members double each round; cap them at the node
-        # count, which no acyclic path can exceed.
-        state = state.join(up, "_anc", "left").select(
+            F.col("_id").alias("_anc"), F.col("_anc").alias("_next"), F.col("_names").alias("_names_up"),
+            F.col("_ids").alias("_ids_up"), F.col("_cycle").alias("_cycle_up"))
+        longer = state.join(up, "_anc", "left").withColumn(
+            "_ids", F.concat(F.coalesce("_ids_up", F.slice("_ids", 1, 0)), "_ids"))
+        repeats = F.size(F.array_distinct("_ids")) < F.size("_ids")
+        state = longer.withColumn("_cycle", F.col("_cycle") | F.coalesce("_cycle_up", F.lit(False)) | repeats).select(
             "_id",
-            F.when(F.col("_anc").isNull(), F.lit(None)).otherwise(F.col("_anc2")).alias("_anc"),
-            F.when(F.col("_anc").isNull(), F.col("_names"))
-            .otherwise(capped(F.concat(F.col("_n2"), F.col("_names"))))
-            .alias("_names"),
-            F.when(F.col("_anc").isNull(), F.col("_ids"))
-            .otherwise(capped(F.concat(F.col("_i2"), F.col("_ids"))))
-            .alias("_ids"),
-        )
-    in_cycle = F.col("_anc").isNotNull() | (F.size("_ids") > node_count)
+            F.when(~F.col("_cycle"), F.col("_next")).alias("_anc"),
+            F.concat(F.coalesce("_names_up", F.slice("_names", 1, 0)), "_names").alias("_names"),
+            "_ids",
+            "_cycle",
+        ).checkpoint()
     return state.select(
         F.col("_id").alias(id_col),
-        F.when(in_cycle, F.lit(None)).otherwise(F.col("_names")).alias("names"),
-        F.when(in_cycle, F.lit(None)).otherwise(F.col("_ids")).alias("ids"),
-        in_cycle.alias("in_cycle"),
+        F.when(~F.col("_cycle"), F.col("_names")).alias("names"),
+        F.when(~F.col("_cycle"), F.col("_ids")).alias("ids"),
+        F.col("_cycle").alias("in_cycle"),
     )
 
 
 def category_tree_paths_from(layers: Layers) -> DataFrame:
     cats = layers.op_table("categories")
-    n = cats.count()
-    paths = tree_paths(cats, "category_id", "parent_category_id", "name", n)
+    paths = tree_paths(cats, "category_id", "parent_category_id", "name")
     return cats.join(paths, "category_id").select(
         F.col("name").alias("category_name"),
-        F.size("names").cast(T.IntegerType()).alias("depth"),
+        F.when(~F.col("in_cycle"), F.size("names")).cast(T.IntegerType()).alias("depth"),
         F.element_at("names", 1).alias("root_name"),
         F.array_join("names", " > ").alias("path"),
         "in_cycle",
-    ).withColumn("depth", F.when(F.col("in_cycle"), F.lit(None).cast(T.IntegerType())).otherwise(F.col("depth")))
+    )
 
 
 def category_tree_paths(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -132,12 +122,11 @@ def category_revenue_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Line revenue and items per category, direct and over its whole subtree."""
     layers = refresh(spark, feed_dir)
     cats = layers.dw_table("dim_category")
-    n = cats.count()
     lines = layers.dw_table("fact_order_details").join(
         layers.dw_table("dim_product").select("product_key", "category_key"), "product_key")
     direct = lines.filter(F.col("category_key").isNotNull()).groupBy("category_key").agg(
         F.sum("line_total").alias("_rev"), F.sum("quantity").alias("_qty"))
-    paths = tree_paths(cats, "category_key", "parent_category_key", "category_name", n)
+    paths = tree_paths(cats, "category_key", "parent_category_key", "category_name")
     # Each node contributes its direct sums to itself and every ancestor:
     # one row per (ancestor, node) along the node's own path.
     contrib = paths.filter(~F.col("in_cycle")).select(

@@ -20,26 +20,16 @@ from pyspark.sql import types as T
 from cartwheel.plans.pipeline import refresh
 from cartwheel.sources.feeds import read_feed
 
-HLL_RSD = 0.01
-# Estimates below this are replaced by exact counts (well above the 100
-# where an exact answer is required, given a 1% standard deviation).
-EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Approximate distinct ordering emails per (year, month) of order time."""
+    """Distinct ordering emails per (year, month) of order time, counted exactly."""
     rows = read_feed(spark, feed_dir, "order_feed").filter(
         F.col("email").isNotNull() & F.col("created_at").isNotNull()).select(
         F.year("created_at").cast(T.IntegerType()).alias("order_year"),
         F.month("created_at").cast(T.IntegerType()).alias("order_month"), "email")
-    est = rows.groupBy("order_year", "order_month").agg(
-        F.approx_count_distinct("email", HLL_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("order_year", "order_month")
-    exact = rows.join(small, ["order_year", "order_month"], "left_semi").groupBy(
-        "order_year", "order_month").agg(F.count_distinct("email").alias("_exact"))
-    return est.join(exact, ["order_year", "order_month"], "left").select(
-        "order_year", "order_month", F.coalesce(F.col("_exact"), F.col("_est")).cast(T.LongType()).alias("customers"))
+    return rows.groupBy("order_year", "order_month").agg(F.count_distinct("email").alias("customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:

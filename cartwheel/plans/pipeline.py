@@ -9,21 +9,36 @@ before the next, and keeps a log of every refused row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans.concurrency import parallel
 from cartwheel.plans.history import History
 from cartwheel.plans.operational import OperationalRun
-from cartwheel.plans.warehouse import WarehouseRun
+from cartwheel.plans.warehouse import CALENDAR_END, CALENDAR_START, WarehouseRun
 from cartwheel.session import apply_job_conf, state_root
+from cartwheel.sources.csv import read_csv_feed
 from cartwheel.sources.feeds import FEEDS, read_feed
 
 
-def refresh(spark: SparkSession, feed_dir: str, root: str | None = None) -> History:
-    """The layers as they are after the last cut in ``feed_dir``."""
+def refresh(
+    spark: SparkSession,
+    feed_dir: str,
+    root: str | None = None,
+    *,
+    csv: bool = False,
+    calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+) -> History:
+    """The layers as they are after the last cut in ``feed_dir``.
+
+    The feeds are Parquet, or with ``csv`` the shop's CSV exports.  Sales on
+    days outside ``calendar_range`` stay out of the facts.
+    """
     apply_job_conf(spark)
-    feeds = {name: read_feed(spark, feed_dir, name) for name in FEEDS}
-    return History(spark, feeds, f"{root or state_root(spark, feed_dir)}/history")
+    read = read_csv_feed if csv else read_feed
+    feeds = {name: read(spark, feed_dir, name) for name in FEEDS}
+    return History(spark, feeds, f"{root or state_root(spark, feed_dir)}/history", calendar_range)
 
 
 class Layers:

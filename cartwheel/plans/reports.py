@@ -258,12 +258,9 @@ def combined_performance_compat(spark: SparkSession, feed_dir: str) -> DataFrame
 # ------------------------------------------------------------ reconciliation
 
 def _long(df: DataFrame, report: str, key: str, measures: list[str], side: str) -> DataFrame:
-    stacked = [
-        df.select(F.col(key).cast(T.StringType()).alias("report_key"), F.lit(m).alias("measure"),
-                  F.col(m).cast(T.DecimalType(38, 6)).alias(side))
-        for m in measures
-    ]
-    return reduce(lambda a, b: a.unionByName(b), stacked).withColumn("report", F.lit(report))
+    values = df.select(F.col(key).cast(T.StringType()).alias("report_key"),
+                       *[F.col(m).cast(T.DecimalType(38, 6)).alias(m) for m in measures])
+    return values.unpivot("report_key", measures, "measure", side).withColumn("report", F.lit(report))
 
 
 def reconcile_layers_from(layers: Layers) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.columns import FEED_TIME_FORMAT
+from cartwheel.sources.feeds import FEED_SCHEMAS
 
 # Marks a quoted empty field while reading, so that it can become '' again
 # instead of NULL (Spark maps both empty forms to its null value).
@@ -62,3 +63,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])
+
+
+def read_csv_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """A feed from its CSV exports, ``<name>.csv``: one file or a folder of them."""
+    schema = T.StructType.fromDDL(FEED_SCHEMAS[name])
+    return read_csv(spark, f"{feed_dir.rstrip('/')}/{name}.csv", schema)

@@ -107,7 +107,7 @@ def test_tree_paths_depth_and_cycles(spark):
         [(1, None, "Face"), (2, 1, "Serums"), (3, 2, "Vitamin C"), (4, 5, "Loop A"), (5, 4, "Loop B"),
          (6, 4, "Under loop")],
         "id long, parent long, name string")
-    out = {r["id"]: r for r in tree_paths(nodes, "id", "parent", "name", 6).collect()}
+    out = {r["id"]: r for r in tree_paths(nodes, "id", "parent", "name").collect()}
     assert out[3]["names"] == ["Face", "Serums", "Vitamin C"] and not out[3]["in_cycle"]
     assert out[1]["names"] == ["Face"]
     assert out[4]["in_cycle"] and out[5]["in_cycle"] and out[6]["in_cycle"]

@@ -4,14 +4,18 @@ All names, emails and phone numbers below are made up for the test.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import analytics, reports, tables
-from cartwheel.plans.operational import OperationalRun
-from cartwheel.plans.pipeline import refresh
+from cartwheel.plans.operational import OP_TABLES, OperationalRun
+from cartwheel.plans.pipeline import load_cut_by_cut, refresh
+from cartwheel.sources.csv import write_csv
+from cartwheel.sources.feeds import FEED_SCHEMAS
+from cartwheel.plans.warehouse import DW_TABLES
 
 C1 = dt.datetime(2024, 2, 1, 2, 0)
 C2 = dt.datetime(2024, 3, 1, 2, 0)
@@ -21,24 +25,7 @@ T2 = dt.datetime(2024, 1, 12, 11, 30)
 T3 = dt.datetime(2024, 1, 20, 9, 15)
 D = Decimal
 
-SCHEMAS = {
-    "availability_feed": "availability_status_name string, extracted_at timestamp_ntz",
-    "payment_method_feed": "payment_method_name string, extracted_at timestamp_ntz",
-    "order_status_feed": "order_status_name string, extracted_at timestamp_ntz",
-    "category_feed": "name string, parent_category_name string, extracted_at timestamp_ntz",
-    "brand_feed": "name string, description string, extracted_at timestamp_ntz",
-    "promotion_feed": "code string, discount_percent decimal(5,2), start_date string, end_date string, "
-                      "is_active string, extracted_at timestamp_ntz",
-    "user_feed": "email string, first_name string, last_name string, phone_number string, address_line string, "
-                 "city string, state string, country string, postal_code string, extracted_at timestamp_ntz",
-    "product_feed": "sku string, name string, category_name string, brand_name string, description string, "
-                    "price decimal(10,2), availability_status_name string, extracted_at timestamp_ntz",
-    "property_feed": "sku string, property_name string, property_value string, extracted_at timestamp_ntz",
-    "order_feed": "email string, created_at timestamp_ntz, payment_method_name string, order_status_name string, "
-                  "promotion_code string, extracted_at timestamp_ntz",
-    "order_line_feed": "email string, created_at timestamp_ntz, sku string, quantity int, extracted_at timestamp_ntz",
-    "review_feed": "email string, sku string, rating int, comment string, extracted_at timestamp_ntz",
-}
+SCHEMAS = FEED_SCHEMAS
 
 ADDR_A = ("1 Elm St", "Porto", None, "Portugal", "04000")
 ADDR_B = ("2 Oak Ave", "Austin", "TX", "USA", "73301")
@@ -126,6 +113,12 @@ def layers(spark, feed_dir, tmp_path_factory):
     return refresh(spark, feed_dir, root)
 
 
+@pytest.fixture(scope="module")
+def logged(spark, feed_dir, tmp_path_factory):
+    """The same feeds loaded cut by cut, which logs every refused row."""
+    return load_cut_by_cut(spark, feed_dir, str(tmp_path_factory.mktemp("logged")))
+
+
 def rows_by(df, *key):
     return {tuple(r[k] for k in key) if len(key) > 1 else r[key[0]]: r for r in df.collect()}
 
@@ -141,24 +134,24 @@ def test_users_upsert_conflict_and_rejects(layers):
     assert users["a@example.test"]["address_id"] == a_addr["address_id"]
 
 
-def test_categories_any_depth_and_rejects(layers):
+def test_categories_any_depth_and_rejects(layers, logged):
     cats = rows_by(layers.op_table("categories"), "name")
     assert cats["Vitamin C"]["parent_category_id"] == cats["Serums"]["category_id"]
     assert cats["Serums"]["parent_category_id"] == cats["Face"]["category_id"]
     assert "Orphan" not in cats
     assert cats["Lips"]["parent_category_id"] is None
-    reasons = {r["reason"] for r in layers.op_table("issues").filter(F.col("feed") == "category_feed").collect()}
+    reasons = {r["reason"] for r in logged.op_table("issues").filter(F.col("feed") == "category_feed").collect()}
     assert reasons == {"self_parent", "parent_not_found"}
 
 
-def test_products_best_row_stubs_and_refused_cut(layers):
+def test_products_best_row_stubs_and_refused_cut(layers, logged):
     prods = rows_by(layers.op_table("products"), "sku")
     assert set(prods) == {"P1", "P2", "P4"}
     assert prods["P1"]["price"] == D("12.00")
     brands = rows_by(layers.op_table("brands"), "name")
     assert brands["NewBrand"]["description"] is None and brands["Luma"]["description"] is None
     assert "Preorder" in rows_by(layers.op_table("availability_statuses"), "availability_status_name")
-    refused = layers.op_table("issues").filter(F.col("reason") == "refused_delete").collect()
+    refused = logged.op_table("issues").filter(F.col("reason") == "refused_delete").collect()
     assert [r["sku"] for r in refused] == ["P2"]
 
 
@@ -268,11 +261,99 @@ def test_streams_match_batch_loads_one_file_per_batch(spark, feed_dir, layers, t
     assert again.count() == orders.count()
 
 
-def test_rerun_after_completion_changes_nothing(spark, feed_dir, layers):
-    before = layers.op.store.commit_log().count()
-    dw_before = layers.dw.store.commit_log().count()
+def test_rerun_after_completion_changes_nothing(logged):
+    before = logged.op.store.commit_log().count()
+    dw_before = logged.dw.store.commit_log().count()
     from cartwheel.plans.pipeline import run_pipelined
 
-    run_pipelined(layers.op, layers.dw)
-    assert layers.op.store.commit_log().count() == before
-    assert layers.dw.store.commit_log().count() == dw_before
+    run_pipelined(logged.op, logged.dw)
+    assert logged.op.store.commit_log().count() == before
+    assert logged.dw.store.commit_log().count() == dw_before
+
+
+def without_ids(df):
+    """Rows with ids and keys replaced by whether they are there."""
+    is_id = lambda c: c.endswith(("_id", "_key")) and not c.endswith("date_key")
+    return sorted(repr([r[c] is None if is_id(c) else r[c] for c in df.columns]) for r in df.collect())
+
+
+def test_all_cuts_at_once_equal_cut_by_cut(layers, logged):
+    for name in [*OP_TABLES, "order_totals"]:
+        assert without_ids(layers.op_table(name)) == without_ids(logged.op_table(name)), name
+    for name in DW_TABLES:
+        assert without_ids(layers.dw_table(name)) == without_ids(logged.dw_table(name)), name
+    assert sorted(layers.row_counts(False).collect()) == sorted(logged.op.row_counts().collect())
+    assert sorted(layers.row_counts(True).collect()) == sorted(logged.dw.row_counts().collect())
+
+
+def test_later_delivery_is_loaded_and_ids_stay(spark, layers, tmp_path_factory):
+    d, root = str(tmp_path_factory.mktemp("growing")), str(tmp_path_factory.mktemp("growing_state"))
+    for cuts in ([C1], [C2, C3]):
+        for name, rows in FEEDS.items():
+            new = spark.createDataFrame([r for r in rows if r[-1] in cuts], SCHEMAS[name])
+            new.coalesce(1).write.mode("append").parquet(f"{d}/{name}.parquet")
+        found = refresh(spark, d, root)
+        if cuts == [C1]:
+            first = {n: set(found.op_table(n).collect()) for n in ("orders", "order_details", "addresses")}
+            assert len(first["orders"]) == 1
+    for name, before in first.items():
+        after = set(found.op_table(name).collect())
+        assert before <= after and after == set(layers.op_table(name).collect()), name
+
+
+def test_two_runs_on_one_state_folder_share_the_tables(spark, feed_dir, layers, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("shared"))
+    runs = [refresh(spark, feed_dir, root) for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        counts = list(pool.map(lambda run: run.op_table("users").count(), runs))
+    assert counts == [3, 3] and refresh(spark, feed_dir, root).op_table("users").count() == 3
+
+
+def test_load_queries_return_names_of_their_own_feed_only(spark, feed_dir, layers):
+    assert set(rows_by(tables.load_brands(spark, feed_dir), "name")) == {"Luma", "LUMA"}
+    assert "NewBrand" in rows_by(tables.dim_brand(spark, feed_dir), "brand_name")
+    assert "Preorder" not in rows_by(tables.load_availability_statuses(spark, feed_dir), "availability_status_name")
+    assert set(rows_by(tables.load_categories(spark, feed_dir), "name")) == {"Face", "Serums", "Vitamin C", "Lips"}
+
+
+def test_csv_deliveries_give_the_same_tables(spark, layers, tmp_path_factory):
+    d = str(tmp_path_factory.mktemp("csv"))
+    for name, rows in FEEDS.items():
+        write_csv(spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1), f"{d}/{name}.csv")
+    loaded = refresh(spark, d, str(tmp_path_factory.mktemp("csv_state")), csv=True)
+    for name in ("users", "products", "promotions", "orders", "order_details", "reviews"):
+        assert set(loaded.op_table(name).collect()) == set(layers.op_table(name).collect()), name
+
+
+def test_calendar_range_admits_or_shuts_out_sales(spark, feed_dir, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("calendar"))
+    short = refresh(spark, feed_dir, root, calendar_range=(dt.date(2024, 1, 11), dt.date(2024, 1, 31)))
+    assert set(rows_by(short.dw_table("fact_sales"), "email")) == {"b@example.test", "z@example.test"}
+    assert short.dw_table("dim_time").count() == 21
+
+
+def test_refused_rows_have_their_reason(layers):
+    found = {(r["feed"], r["email"], r["sku"], r["reason"]) for r in layers.rejects().collect()}
+    assert found == {
+        ("order", None, None, "null_key"),
+        ("line", "b@example.test", "P1", "rule"),
+        ("line", "a@example.test", "p1 ", "unknown_product"),
+        ("review", "a@example.test", "P1", "rule"),
+    }
+
+
+def test_tree_paths_of_a_deep_tree_and_a_cycle(spark):
+    rows = [(i, i - 1 if i else None, str(i)) for i in range(600)] + [(1000, 1001, "x"), (1001, 1000, "y"), (1002, 1001, "z")]
+    paths = rows_by(analytics.tree_paths(spark.createDataFrame(rows, "id long, up long, name string"), "id", "up", "name"), "id")
+    assert paths[599]["names"] == [str(i) for i in range(600)] and paths[0]["ids"] == [0]
+    assert [paths[i]["in_cycle"] for i in (0, 599, 1000, 1001, 1002)] == [False, False, True, True, True]
+
+
+def test_reports_by_hand(spark, feed_dir, layers):
+    olap = rows_by(reports.revenue_by_payment_olap(spark, feed_dir), "payment_method_name")
+    assert {k: r["total_revenue"] for k, r in olap.items()} == {"PayPal": D("72.00"), "Credit Card": D("20.00")}
+    oltp = rows_by(reports.customer_revenue_oltp(spark, feed_dir), "user_email")
+    assert {k: r["total_revenue"] for k, r in oltp.items()} == {
+        "a@example.test": D("79.00"), "b@example.test": D("20.00"), "z@example.test": D("12.00")}
+    months = analytics.monthly_revenue(spark, feed_dir).collect()
+    assert len(months) == 1 and months[0]["orders"] == 3
