@@ -8,6 +8,7 @@ mostly go with one verdict become rules for the pages that no listed rule fits.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pandas as pd
@@ -58,7 +59,10 @@ def listed_rule(host: str, path: str, rules: dict[str, str]) -> Column:
 def url_parts(url: str, host: str, path: str) -> Column:
     """At most twelve parts of a URL: labels of its host, leading path segments,
     file extension and parameter names.  Numbers count as one segment."""
-    named = lambda kind: lambda value: F.concat(F.lit(f"{kind} "), value)
+
+    def named(kind: str) -> Callable[[Column], Column]:
+        return lambda value: F.concat(F.lit(f"{kind} "), value)
+
     labels = F.slice(F.reverse(F.split(F.col(host), r"\.")), 1, 5)
     segments = F.slice(F.filter(F.split(F.regexp_replace(path, "[0-9]+", "0"), "/"), lambda s: s != ""), 1, 2)
     names = F.slice(F.array_distinct(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)="), F.lit(1))), 1, 4)

@@ -117,7 +117,10 @@ def test_benchmark_in_several_blocks_gives_the_same(spark, monkeypatch):
 
 def test_exact_duplicates(spark):
     rows = [*ODD, (20, "a  b"), (19, "a\tb"), (21, "a b "), *[(i, "many") for i in range(30, 90)]]
-    fold = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).digest()
+
+    def fold(t):
+        return hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).digest()
+
     for row in exact_dedup.group_exact_duplicates(documents(spark, rows)).collect():
         same = [i for i, t in rows if fold(t) == bytes(row.digest)]
         assert row.doc_id in same and (row.keep_id, row.group_size) == (min(same), len(same))
@@ -125,8 +128,13 @@ def test_exact_duplicates(spark):
 
 
 def test_index_takes_digests_in_and_out(spark):
-    digest = lambda i: hashlib.sha256(str(i).encode()).digest()
-    keyed = lambda ids: spark.createDataFrame([(bytearray(digest(i)), i) for i in ids], "digest binary, key long")
+
+    def digest(i):
+        return hashlib.sha256(str(i).encode()).digest()
+
+    def keyed(ids):
+        return spark.createDataFrame([(bytearray(digest(i)), i) for i in ids], "digest binary, key long")
+
     live = exact_dedup.update_index(keyed(range(50)))
     after = exact_dedup.update_index(keyed([3, 60]), live=live, deleted=keyed([3, 4, 99]).select("digest"))
     found = {r.keep_id: r.group_size for r in after.collect()}
@@ -195,7 +203,10 @@ def test_quality_on_held_out_texts(spark):
 
 def test_language_on_held_out_texts(spark):
     rng = random.Random(4)
-    of = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(20))
+
+    def of(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(20))
+
     rows = [(i, of("abcdeé" if i % 2 else "abcdxy"), "one" if i % 2 else "two") for i in range(200)]
     model = language_id.fit_languages(spark.createDataFrame([*rows[:150], (500, None, "one"), (501, "a", None)], "doc_id long, text string, lang string"))
     found = by_id(language_id.identify_language(documents(spark, [r[:2] for r in rows[150:]] + [*ODD, (8, "12 !")]), model).select("doc_id", "lang_pred", "score"))
