@@ -57,7 +57,7 @@ from cartwheel.plans.warehouse import (
 )
 
 CUT = "extracted_at"
-LAYOUT = 1
+LAYOUT = 2
 """To be raised when the stored tables change, so that older ones are not read."""
 
 
@@ -68,6 +68,10 @@ def stable_id(*parts: str | Column) -> Column:
     return hashed.bitwiseAND(F.lit((1 << 63) - 1))
 
 
+def id_of_name(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), stable_id(name))
+
+
 def agreed_rows(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """One row per key and cut; keys whose rows differ within a cut are left out."""
     groups = rows.select(*key, CUT, *values).distinct().groupBy(*key, CUT)
@@ -204,10 +208,13 @@ class History:
         return named.select(stable_id("name").alias("brand_id"), "name", "description", "own", "since")
 
     def _categories(self) -> DataFrame:
-        """A child joins the tree if its parent is in it at that cut, at any depth."""
+        """A child joins the tree if its parent is in it at that cut, at any depth.
+
+        Names that get different parents within a cut are left as they were.
+        """
         rows = self.feeds["category_feed"].where("name is not null and not name <=> parent_category_name")
         rows = rows.select("name", F.col("parent_category_name").alias("parent"), CUT).distinct()
-        children = rows.where("parent is not null")
+        children = agreed_rows(rows.where("parent is not null"), ["name"], ["parent"])
         inferred = self._inferred("category_name").select(F.col("name").alias("parent"), F.col("since").alias("inferred"))
         known = rows.where("parent is null").groupBy("name").agg(F.min(CUT).alias("since"))
         size = None
@@ -223,10 +230,9 @@ class History:
                 break
             size = state
             known = known.union(placed.select("name", CUT)).groupBy("name").agg(F.min("since").alias("since"))
-        chosen = placed.groupBy("name", CUT).agg(F.max("parent").alias("parent"))
-        chosen = chosen.groupBy("name").agg(F.max_by("parent", CUT).alias("parent"))
+        chosen = placed.groupBy("name").agg(F.max_by("parent", CUT).alias("parent"))
         named = self._with_inferred(known, "category_name").join(chosen, "name", "left")
-        parent = F.when(F.col("parent").isNotNull(), stable_id("parent"))
+        parent = id_of_name("parent")
         return named.select(stable_id("name").alias("category_id"), "name", parent.alias("parent_category_id"), "own", "since")
 
     def _winners(self) -> DataFrame:
@@ -266,7 +272,10 @@ class History:
         start = F.from_json(F.lit('{"used": false, "spells": []}'), kind)
         synced = {c for c in self.catalogue_cuts if c not in refused}
         cuts = F.array(*[F.struct(F.lit(c).cast("timestamp_ntz").alias("cut"), F.lit(c in synced).alias("synced")) for c in self.cuts])
-        has = lambda column, cut: F.coalesce(F.array_contains(column, cut), F.lit(False))
+        cuts = cuts.cast("array<struct<cut:timestamp_ntz,synced:boolean>>")
+
+        def has(column: str, cut: Column) -> Column:
+            return F.coalesce(F.array_contains(column, cut), F.lit(False))
 
         def follow(state: Column, at: Column) -> Column:
             cut = at["cut"]
@@ -302,14 +311,13 @@ class History:
 
     def _products(self) -> DataFrame:
         """Products of any time; those with ``until`` are withdrawn."""
-        named = lambda c: F.when(F.col(c).isNotNull(), stable_id(c))
         rows = self.stored("product_rows").drop("since")
         prices = rows.groupBy("product_id").agg(F.collect_list(F.struct(CUT, "price")).alias("prices"))
         return latest(rows, ["product_id"]).join(prices, "product_id").withColumns(
             {
-                "category_id": named("category_name"),
-                "brand_id": named("brand_name"),
-                "availability_status_id": named("availability_status_name"),
+                "category_id": id_of_name("category_name"),
+                "brand_id": id_of_name("brand_name"),
+                "availability_status_id": id_of_name("availability_status_name"),
             }
         )
 
@@ -416,7 +424,6 @@ class History:
         users = self.stored("users").select("email", F.lit(True).alias("_user"))
         orders = self.stored("orders").select("email", "created_at", "order_id", F.col("loaded_at").alias("_ordered"))
         codes = self.stored("stock_codes").select("sku", F.col("spells").alias("_spells"))
-        missing = lambda c: F.col(c).isNull()
         key, values = ["email", "created_at"], ["payment_method_name", "order_status_name", "promotion_code"]
 
         sent = self.feeds["order_feed"]
@@ -425,7 +432,7 @@ class History:
         refused = refused.where(f"_decided is null or {CUT} < _decided").select(*key, CUT, F.lit(True).alias("_refused"))
         order_rows = sent.join(users, "email", "left").join(refused, [*key, CUT], "left").withColumn(
             "reason",
-            F.when(missing("email") | missing("created_at"), "null_key").when(missing("_user"), "unknown_user").when(F.col("_refused"), "conflict"),
+            F.when(F.col("email").isNull() | F.col("created_at").isNull(), "null_key").when(F.col("_user").isNull(), "unknown_user").when(F.col("_refused"), "conflict"),
         ).select(F.lit("order").alias("feed"), *key, F.lit(None).cast("string").alias("sku"), CUT, "reason")
 
         # A row finds its product if that exists at some time after the row is ready.
@@ -435,15 +442,15 @@ class History:
         lines = self.feeds["order_line_feed"].join(users, "email", "left").join(orders, key, "left").join(codes, "sku", "left")
         line_rows = lines.withColumn(
             "reason",
-            F.when(missing("email") | missing("created_at") | missing("sku"), "null_key").when(missing("_user"), "unknown_user")
-            .when(missing("order_id"), "unknown_order").when(~found(F.greatest(CUT, "_ordered")), "unknown_product")
+            F.when(F.col("email").isNull() | F.col("created_at").isNull() | F.col("sku").isNull(), "null_key").when(F.col("_user").isNull(), "unknown_user")
+            .when(F.col("order_id").isNull(), "unknown_order").when(~found(F.greatest(CUT, "_ordered")), "unknown_product")
             .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), "rule"),
         ).select(F.lit("line").alias("feed"), *key, "sku", CUT, "reason")
 
         reviews = self.feeds["review_feed"].join(users, "email", "left").join(codes, "sku", "left")
         review_rows = reviews.withColumn(
             "reason",
-            F.when(missing("email") | missing("sku"), "null_key").when(missing("_user"), "unknown_user")
+            F.when(F.col("email").isNull() | F.col("sku").isNull(), "null_key").when(F.col("_user").isNull(), "unknown_user")
             .when(~found(F.col(CUT)), "unknown_product").when(~F.coalesce(F.col("rating").between(1, 5), F.lit(False)), "rule"),
         ).select(F.lit("review").alias("feed"), "email", F.lit(None).cast("timestamp_ntz").alias("created_at"), "sku", CUT, "reason")
         every = order_rows.union(line_rows).union(review_rows).where("reason is not null")
@@ -489,11 +496,10 @@ class History:
         return self.stored("promotions").withColumns({"promotion_key": F.col("promotion_id"), "promotion_name": F.col("code")})
 
     def _dim_product(self) -> DataFrame:
-        named = lambda c: F.when(F.col(c).isNotNull(), stable_id(c))
         rows = self.stored("product_rows").select(
-            "product_id", "sku", CUT, F.col("name").alias("product_name"), named("category_name").alias("category_key"),
-            named("brand_name").alias("brand_key"), F.col("price").alias("current_price"),
-            named("availability_status_name").alias("availability_status_key"),
+            "product_id", "sku", CUT, F.col("name").alias("product_name"), id_of_name("category_name").alias("category_key"),
+            id_of_name("brand_name").alias("brand_key"), F.col("price").alias("current_price"),
+            id_of_name("availability_status_name").alias("availability_status_key"),
         )
         tracked = ["product_name", "category_key", "brand_key", "current_price", "availability_status_key"]
         found = versions(rows, "product_id", tracked)
@@ -519,7 +525,10 @@ class History:
         plain = orders.where("promotion_id is null").withColumn("_percent", F.lit(None).cast("decimal(5,2)"))
         coded = orders.where("promotion_id is not null").join(percents, "promotion_id", "left")
         coded = coded.withColumn("_percent", as_of("percents", "since")["discount_percent"]).drop("percents")
-        discount = lambda amount: F.coalesce(round_money(percent_of(amount, F.col("_percent"))), F.lit(0)).cast(MEASURE)
+
+        def discount(amount: Column) -> Column:
+            return F.coalesce(round_money(percent_of(amount, F.col("_percent"))), F.lit(0)).cast(MEASURE)
+
         return plain.unionByName(coded).select(
             stable_id("order_id").alias("sales_key"), "order_id", "email", "created_at", "order_date_key",
             as_of("_versions", "since")["customer_key"].alias("customer_key"),

@@ -283,7 +283,10 @@ def load_categories(ctx: CutContext) -> None:
     ctx.issue(rows.filter(self_parent), "category_feed", "self_parent")
     rows = rows.filter(~F.coalesce(self_parent, F.lit(False))).select("name", "parent_category_name").dropDuplicates()
     roots = rows.filter(F.col("parent_category_name").isNull()).select("name")
-    children = rows.filter(F.col("parent_category_name").isNotNull())
+    children, conflicts = single_row_per_key(
+        rows.filter(F.col("parent_category_name").isNotNull()), ["name"], ["parent_category_name"])
+    refused = ctx.feed_cut("category_feed").filter("parent_category_name is not null and name <> parent_category_name")
+    ctx.issue(refused.join(conflicts, "name", "left_semi"), "category_feed", "conflict")
     existing = ctx.table("categories")
 
     # Least fixpoint of "a child joins the tree once its parent is in it".
@@ -303,9 +306,6 @@ def load_categories(ctx: CutContext) -> None:
     found = children.join(known.withColumnRenamed("name", "parent_category_name"), "parent_category_name", "left_semi")
     lost = children.join(found, ["name", "parent_category_name"], "left_anti")
     ctx.issue(lost.withColumn("extracted_at", F.lit(ctx.cut).cast(TS)), "category_feed", "parent_not_found")
-    # One parent per name: several differing parents in one cut keep the greatest name.
-    found = found.groupBy("name").agg(F.max("parent_category_name").alias("parent_category_name"))
-
     grown_table = insert_new_keys(existing, roots.unionByName(found.select("name")), ["name"], "category_id", ctx.seq, 6)
     grown_table = grown_table.select("category_id", "name", "parent_category_id")
     parents = grown_table.select(F.col("name").alias("parent_category_name"), F.col("category_id").alias("_pid"))

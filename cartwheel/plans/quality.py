@@ -291,16 +291,3 @@ STRICT_REFERENCES = [
     ("review_feed", ["email"], "users", ["email"]),
     ("review_feed", ["sku"], "products", ["sku"]),
 ]
-
-
-def reference_failures_by_cut(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Failing references of order, line and review rows, counted per cut."""
-    layers = refresh(spark, feed_dir)
-    frames = []
-    for feed, cols, table, target in STRICT_REFERENCES:
-        src = layers.feeds[feed].select(*cols, "extracted_at").filter(
-            reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        tgt = layers.op_table(table).select(*[F.col(t).alias(c) for c, t in zip(cols, target)]).distinct()
-        frames.append(src.join(tgt, cols, "left_anti").groupBy("extracted_at").agg(
-            F.count(F.lit(1)).alias("n")).select(F.lit(feed).alias("table_name"), "extracted_at", "n"))
-    return _union(frames)

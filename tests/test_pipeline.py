@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import analytics, reports, tables
+from cartwheel.plans import analytics, reports, strict, tables, trends
 from cartwheel.plans.operational import OP_TABLES, OperationalRun
 from cartwheel.plans.pipeline import load_cut_by_cut, refresh
 from cartwheel.sources.csv import write_csv
@@ -51,6 +51,7 @@ FEEDS = {
     "category_feed": [
         ("Face", None, C1), ("Serums", "Face", C1), ("Vitamin C", "Serums", C1), ("Lips", "Lips", C1),
         ("Orphan", "Nowhere", C1), ("Lips", None, C2),
+        ("Serums", "Lips", C2), ("Serums", "Nowhere", C2), ("Torn", "Face", C2), ("Torn", "Lips", C2),
     ],
     "brand_feed": [("Luma", 'Glow, "bright"', C1), ("LUMA", None, C1), ("Luma", None, C2)],
     "promotion_feed": [
@@ -141,7 +142,7 @@ def test_categories_any_depth_and_rejects(layers, logged):
     assert "Orphan" not in cats
     assert cats["Lips"]["parent_category_id"] is None
     reasons = {r["reason"] for r in logged.op_table("issues").filter(F.col("feed") == "category_feed").collect()}
-    assert reasons == {"self_parent", "parent_not_found"}
+    assert reasons == {"self_parent", "parent_not_found", "conflict"} and "Torn" not in cats
 
 
 def test_products_best_row_stubs_and_refused_cut(layers, logged):
@@ -273,8 +274,8 @@ def test_rerun_after_completion_changes_nothing(logged):
 
 def without_ids(df):
     """Rows with ids and keys replaced by whether they are there."""
-    is_id = lambda c: c.endswith(("_id", "_key")) and not c.endswith("date_key")
-    return sorted(repr([r[c] is None if is_id(c) else r[c] for c in df.columns]) for r in df.collect())
+    ids = {c for c in df.columns if c.endswith(("_id", "_key")) and not c.endswith("date_key")}
+    return sorted(repr([r[c] is None if c in ids else r[c] for c in df.columns]) for r in df.collect())
 
 
 def test_all_cuts_at_once_equal_cut_by_cut(layers, logged):
@@ -357,3 +358,59 @@ def test_reports_by_hand(spark, feed_dir, layers):
         "a@example.test": D("79.00"), "b@example.test": D("20.00"), "z@example.test": D("12.00")}
     months = analytics.monthly_revenue(spark, feed_dir).collect()
     assert len(months) == 1 and months[0]["orders"] == 3
+
+
+def test_catalogue_changes(spark):
+    def item(sku, cut, price="5.00", status="In Stock"):
+        return (sku, f"Item {sku}", None, None, None, D(price), status, cut)
+
+    rows = [item("kept", C1), item("gone", C1), item("back", C1), item(None, C1)]
+    rows += [item("kept", C2, "6.00", None), item("kept", C2, "5.50", None), item("gone", C2), item("new", C2)]
+    rows += [item("kept", C3, "6.00", None), item("back", C3), item("new", C3)]
+    log = trends.catalogue_changes(spark.createDataFrame(rows, SCHEMAS["product_feed"]))
+    assert {tuple(r) for r in log.collect()} == {
+        (C2, "kept", "changed", "price,availability_status_name", D("5.00"), D("6.00"), "In Stock", None),
+        (C2, "back", "withdrawn", None, D("5.00"), None, "In Stock", None),
+        (C2, "new", "added", None, None, D("5.00"), None, "In Stock"),
+        (C3, "back", "returned", None, None, D("5.00"), None, "In Stock"),
+        (C3, "gone", "withdrawn", None, D("5.00"), None, "In Stock", None),
+    }
+
+
+def test_retention_baskets_and_prices_of_the_time(spark, feed_dir, layers):
+    cohorts = trends.customer_retention_by_cohort(spark, feed_dir).collect()
+    assert [tuple(r) for r in cohorts] == [(dt.date(2024, 1, 1), 0, 3, 3, 3, 1.0)]
+    pairs = rows_by(trends.products_bought_together(spark, feed_dir), "sku_a", "sku_b")
+    assert set(pairs) == {("P1", "P2"), ("P1", "P4"), ("P2", "P4")}
+    assert tuple(pairs["P1", "P2"])[2:] == (1, 2, 2, 1 / 3, 1 / 2, 1 / 2, 3 / 4)
+    values = rows_by(trends.order_value_at_order_time(spark, feed_dir), "email")
+    assert tuple(values["a@example.test"])[2:] == (D("75.00"), D("79.00"), D("4.00"), 4)
+    assert tuple(values["b@example.test"])[2:] == (D("20.00"), D("20.00"), D("0.00"), 1)
+
+
+def test_strict_load_judges_references_by_what_it_has_written(spark, tmp_path_factory):
+    d = str(tmp_path_factory.mktemp("strict"))
+    item = ("Serum", "Face", "Luma", None, D("10.00"), "In Stock")
+    feeds = {
+        "payment_method_feed": [("PayPal", C1)],
+        "order_status_feed": [("Pending", C1)],
+        "user_feed": [("a@example.test", "Ana", "Silva", None, *ADDR_A, C1), ("b@example.test", "Ben", None, None, *ADDR_B, C2)],
+        "product_feed": [("P1", *item, C1), ("P2", *item, C1), ("P2", *item, C2), ("P1", *item, C3)],
+        "order_feed": [
+            ("a@example.test", T1, "PayPal", "Pending", None, C1),
+            ("b@example.test", T2, "PayPal", "Pending", None, C2),
+            ("a@example.test", T3, "PayPal", "Pending", None, C2),
+        ],
+        "order_line_feed": [("a@example.test", T1, "P1", 1, C1), ("a@example.test", T3, "P1", 1, C2), ("a@example.test", T1, "P2", 1, C3)],
+    }
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(feeds.get(name, []), schema).coalesce(1).write.parquet(f"{d}/{name}.parquet")
+    report = {(r["table_name"][:-5], r["extracted_at"]): r["violations"] for r in strict.validated_load(spark, d).collect()}
+    assert report == {
+        ("payment_method", C1): 0, ("order_status", C1): 0, ("user", C1): 0, ("user", C2): 1,
+        ("product", C1): 0, ("product", C2): 1,  # a line refers to P1, which is missing
+        ("product", C3): 0, ("order", C1): 0,
+        ("order", C2): 1,  # the customer's cut was refused
+        ("order_line", C1): 0, ("order_line", C2): 1,  # and so was this order's
+        ("order_line", C3): 1,  # P2 is gone
+    }
