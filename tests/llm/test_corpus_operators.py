@@ -233,6 +233,25 @@ def test_strict_personal_data(spark):
     assert not any(found[i].spans[k] for i in (1, 2, 3, 5, 10) for k in personal_data.KINDS)
 
 
+def test_trees_find_what_lacks_its_telltale_mark(spark):
+    rng = random.Random(6)
+
+    def n(digits):
+        return "".join(rng.choice("123456789") for _ in range(digits))
+
+    rows = []
+    for i in range(0, 1200, 4):
+        rows += [(i, f"{words(rng, 5)} +1 ({n(3)}) {n(3)}-{n(4)} {words(rng, 5)}"), (i + 1, f"{words(rng, 5)} {words(rng, 1)}@{words(rng, 1)}.com {words(rng, 5)}"),
+                 (i + 2, f"{words(rng, 5)} 20{n(2)}-{n(2)}-{n(2)} {words(rng, 5)}"), (i + 3, f"{words(rng, 5)} {n(8)} {words(rng, 5)} {n(20)} x")]
+    wanted = ["(212) 555-0100", "name (at) example.com"]
+    rows += [(2000 + i, f"{words(rng, 5)} {wanted[i % 2]} {words(rng, 5)}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(docs, personal_data.fit_proposals(docs)))
+    added = {i: [s.value for k in ("address", "number") for s in r.spans[k]] for i, r in found.items()}
+    assert all(added[2000 + i] == [wanted[i % 2]] for i in range(100))
+    assert sum(len(added[i]) for i in range(1200)) < 12
+
+
 def test_urls(spark):
     rows = [("https://WWW.example.com/en/1?x=1", "www.example.com/en/", "allow"), ("http://a.example.com/en/", "example.com/en/", "block"),
             ("http://a.example.com/enx", "com/", "allow"), ("http://x.net/fr/a", "net/fr/", "block"), ("http://notcom", None, "allow"),
