@@ -252,6 +252,12 @@ def test_trees_find_what_lacks_its_telltale_mark(spark):
     assert sum(len(added[i]) for i in range(1200)) < 12
 
 
+def test_addresses_are_proposed_in_every_spelling(spark):
+    rows = list(enumerate(["john(at)example.com", "john[at]example.com", "john (at) example.com", "john@example.com"]))
+    found = by_id(personal_data.with_candidates(spark.createDataFrame(rows, "doc_id long, text string"), "text"))
+    assert [[s.value for s in found[i]._loose.address] for i, _ in rows] == [[text] for _, text in rows]
+
+
 def test_urls(spark):
     rows = [("https://WWW.example.com/en/1?x=1", "www.example.com/en/", "allow"), ("http://a.example.com/en/", "example.com/en/", "block"),
             ("http://a.example.com/enx", "com/", "allow"), ("http://x.net/fr/a", "net/fr/", "block"), ("http://notcom", None, "allow"),
