@@ -1,53 +1,92 @@
-"""Removal of lines that repeat earlier text.
+"""Removal of passages that repeat earlier text.
 
-Every three consecutive lines form a window.  Where a window occurs again, in
-the same document or another, the lines of the later occurrence go; windows
-that overlap there take out one whole passage.  A single line that repeats,
-such as a heading, stays.
+Texts are taken apart at line feeds and sentence ends.  Every three consecutive
+parts form a window, and so do one or two that hold fifty words.  Where a window
+occurs again, in the same document or another, the parts of the later occurrence
+go; windows that overlap there take out one whole passage.  A single short part
+that repeats, such as a heading, stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table
 
 WINDOW = 3
+"""Parts in a window of any length."""
+LONG = 50
+"""Words from which on fewer parts are a window too."""
+PART_ENDS = r"(?<=\n)|(?<=[.!?][\"')\]\u201d\u2019\u00bb]?[\x20\t])|(?<=[\u3002\uff01\uff1f])(?!\n)"
+BLANK = " \t\r\n"
+
+
+def _windows(hashes: Column, words: Column) -> Column:
+    """(at, size, one, two) of every window; ``one`` and ``two`` are hashes of its parts."""
+
+    def window(i: Column, size: int) -> Column:
+        parts = [F.get(hashes, i + n) for n in range(size)]
+        fits = i + size <= F.size(hashes)
+        if size < WINDOW:
+            fits &= sum((F.get(words, i + n) for n in range(1, size)), F.get(words, i)) >= LONG
+        return F.when(
+            fits,
+            F.struct(
+                i.alias("at"),
+                F.lit(size).alias("size"),
+                F.xxhash64(F.lit(size), *parts).alias("one"),
+                F.xxhash64(*reversed(parts), F.lit(size)).alias("two"),
+            ),
+        )
+
+    starts = F.sequence(F.lit(0), F.size(hashes) - 1)
+    return F.array_compact(F.flatten(F.transform(starts, lambda i: F.array(*[window(i, n + 1) for n in range(WINDOW)]))))
+
+
+def _joined(parts: Column, kept: Column) -> Column:
+    """The kept parts as they stood.  Text before and after a gap stays on
+    separate lines if it was, and nothing parts the end from a passage cut there."""
+
+    def piece(i: Column, n: Column) -> Column:
+        part, following = F.get(parts, i), F.get(kept, n + 1)
+        gap = F.slice(parts, i + 2, F.greatest(following - i - 1, F.lit(0)))
+        ended = ~part.endswith("\n") & F.exists(gap, lambda p: p.endswith("\n"))
+        return F.when(ended, F.concat(part, F.lit("\n"))).otherwise(part)
+
+    text = F.array_join(F.transform(kept, piece), "")
+    whole_end = F.element_at(kept, -1) == F.size(parts) - 1
+    return F.when(F.size(kept) == 0, "").when(whole_end, text).otherwise(F.regexp_replace(text, r"[\x20\t\n]\z", ""))
 
 
 def drop_repeated_lines(
     documents: DataFrame, *, key: str = "doc_id", text: str = "text", removed: str = "n_removed"
 ) -> DataFrame:
-    """Replaces ``text`` by its lines that no later occurrence of a window covers,
-    and adds the number of lines removed.
+    """Replaces ``text`` by its parts that no later occurrence of a window covers,
+    and adds the number of parts removed.
 
     The first occurrence is the one in the document with the smallest key, and
-    the first one there; it keeps all its lines, even where a repetition
-    overlaps it.  Lines are what stands between line feeds.  A text of fewer
-    than three lines has no window and stays as it is; null stays null.  Rows
-    with the same key and text count as one document.  An input column named
-    like ``removed`` is replaced.
+    the first one there; it keeps all its parts, even where a repetition
+    overlaps it.  Blanks around a part don't count when parts are compared.  A
+    text of one or two parts and fewer than fifty words has no window and stays
+    as it is; null stays null.  Rows with the same key and text count as one
+    document.  An input column named like ``removed`` is replaced.
     """
     source = documents.withColumns(
-        {"_key": F.col(key), "_version": F.xxhash64(F.col(text)), "_lines": F.split(F.col(text), "\n", -1)}
+        {"_key": F.col(key), "_version": F.xxhash64(F.col(text)), "_parts": F.split(F.col(text), PART_ENDS, -1)}
     )
-    lines = source.where(F.size("_lines") >= WINDOW).select(
-        "_key", "_version", F.transform("_lines", lambda line: F.xxhash64(line)).alias("h")
-    )
-    windows = lines.select(
+    bare = F.transform("_parts", lambda part: F.btrim(part, F.lit(BLANK)))
+    hashed = source.select("_key", "_version", bare.alias("bare")).select(
         "_key",
         "_version",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("h") - WINDOW),
-                lambda i: F.struct(
-                    F.xxhash64(*[F.get("h", i + n) for n in range(WINDOW)]).alias("one"),
-                    F.xxhash64(*[F.get("h", i + n) for n in reversed(range(WINDOW))]).alias("two"),
-                ),
-            )
-        ).alias("_at", "_window"),
-    ).select("_window.one", "_window.two", F.struct("_key", "_version", "_at").alias("place"))
+        F.transform("bare", lambda part: F.xxhash64(part)).alias("h"),
+        F.transform("bare", lambda part: F.size(F.split(part, r"\s+"))).alias("words"),
+    )
+    windows = (
+        hashed.where("h is not null")
+        .select("_key", "_version", F.explode(_windows(F.col("h"), F.col("words"))).alias("_window"))
+        .select("_window.one", "_window.two", "_window.size", F.struct("_key", "_version", "_window.at").alias("place"))
+    )
     repeated = windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     same_text = F.expr("place._key <=> first._key and place._version = first._version")
     covered = (
@@ -56,18 +95,18 @@ def drop_repeated_lines(
         .select(
             "place._key",
             "place._version",
-            F.when(same_text, F.greatest("place._at", F.col("first._at") + WINDOW))
-            .otherwise(F.col("place._at"))
+            F.when(same_text, F.greatest("place.at", F.col("first.at") + F.col("size")))
+            .otherwise(F.col("place.at"))
             .alias("begin"),
-            (F.col("place._at") + WINDOW - 1).alias("end"),
+            (F.col("place.at") + F.col("size") - 1).alias("end"),
         )
         .select("_key", "_version", F.explode(F.sequence("begin", "end")).alias("_at"))
         .groupBy("_key", "_version")
         .agg(F.collect_set("_at").alias("_covered"))
         .withColumnsRenamed({"_key": "_of", "_version": "_of_version"})
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_covered")
-    shorter = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_covered")
+    shorter = _joined(F.col("_parts"), kept)
     columns = [c for c in documents.columns if c != removed]
     return source.join(
         covered, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_version") == F.col("_of_version")), "left"

@@ -159,6 +159,15 @@ def test_repeated_lines(spark):
     assert found[11].n_removed == 4 and found[1].text is None and found[2].text == "" and found[5].text == LONG
 
 
+def test_repeated_passages_within_lines(spark):
+    rng = random.Random(7)
+    long, short = words(rng, 60), words(rng, 20)
+    rows = [(1, f"One is here. Two is there! Is three? {short}\n{long}"), (2, "Mine.  One is here. Two is there! Is three?\nEnd. "), (3, long),
+            (4, f"{short}\nq"), (5, f"q\n{long}\nNew.  Text\n"), (6, "A. B.\n\nC.  D")]
+    found = by_id(line_dedup.drop_repeated_lines(documents(spark, rows)))
+    assert [found[i].text for i in range(1, 7)] == [rows[0][1], "Mine. \nEnd. ", "", rows[3][1], "q\nNew.  Text\n", rows[5][1]]
+
+
 def test_near_links_connect_what_brute_force_connects(spark):
     rng = random.Random(5)
     codes = {rng.getrandbits(64) for _ in range(300)}
