@@ -12,7 +12,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,23 +56,45 @@ def listed_rule(host: str, path: str, rules: dict[str, str]) -> Column:
 
 
 def url_parts(url: str, host: str, path: str) -> Column:
-    """At most twelve parts of a URL: labels of its host, leading path segments,
-    file extension and parameter names.  Numbers count as one segment."""
+    """All parts of a URL: labels of its host, path segments, file extension and
+    parameter names.  Numbers count as one segment."""
 
     def named(kind: str) -> Callable[[Column], Column]:
         return lambda value: F.concat(F.lit(f"{kind} "), value)
 
-    labels = F.slice(F.reverse(F.split(F.col(host), r"\.")), 1, 5)
-    segments = F.slice(F.filter(F.split(F.regexp_replace(path, "[0-9]+", "0"), "/"), lambda s: s != ""), 1, 2)
-    names = F.slice(F.array_distinct(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)="), F.lit(1))), 1, 4)
+    labels = F.reverse(F.split(F.col(host), r"\."))
+    segments = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "0"), "/"), lambda s: s != "")
+    names = F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)="), F.lit(1))
+    extension = F.array(F.regexp_extract(path, r"[^/]\.([A-Za-z0-9]+)$", 1))
     parts = F.concat(
         F.transform(F.filter(labels, lambda s: s != ""), named("host")),
         F.transform(segments, named("path")),
+        F.transform(F.filter(extension, lambda s: s != ""), named("extension")),
         F.transform(F.coalesce(names, F.array()), named("parameter")),
     )
     return F.array_distinct(parts)
 
 
+def _sets(parts: str) -> Column:
+    """Every one, two and three of an array's items, in its order."""
+    items = F.col(parts)
+
+    def after(i: Column) -> Column:
+        return F.slice(items, i + 2, F.size(items))
+
+    ones = F.transform(items, lambda a: F.array(a))
+    twos = F.flatten(F.transform(items, lambda a, i: F.transform(after(i), lambda b: F.array(a, b))))
+    threes = F.flatten(
+        F.transform(
+            items,
+            lambda a, i: F.flatten(
+                F.transform(after(i), lambda b, j: F.transform(F.slice(items, i + j + 3, F.size(items)), lambda c: F.array(a, b, c)))
+            ),
+        )
+    )
+    return F.concat(ones, twos, threes)
+
+
 def mine_rules(
     labelled: DataFrame,
     *,
@@ -87,16 +108,31 @@ def mine_rules(
 ) -> list[MinedRule]:
     """Rules from parts to a verdict, the most certain first.
 
-    Learns from about ``most_pages`` pages, chosen by their key.  Frequent sets
-    are at most 2 ** 12 / ``min_support`` in number, whatever the table's size.
-    A rule is dropped if one with fewer of its parts is as certain.
+    Learns from about ``most_pages`` pages, chosen by their key.  A rule has up
+    to three parts, from anywhere in a URL; parts too rare for any rule are
+    dropped before these are combined.  A rule is dropped if one with fewer of
+    its parts is as certain.
     """
     chosen = sample_by_class(labelled.select(key, parts, verdict, F.lit(0).alias("_all")), "_all", key, most_pages)
-    items = chosen.select(F.concat(parts, F.array(F.concat(F.lit("verdict "), verdict))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    of_verdicts = F.col("consequent")[0].startswith("verdict ") & (F.col("lift") >= min_lift)
-    found = model.associationRules.where(of_verdicts).collect()
-    rules = [MinedRule(tuple(sorted(r.antecedent)), r.consequent[0][8:], r.confidence, r.support) for r in found]
+    # Pages that differ only in rare parts are counted together.
+    pages = chosen.select(F.col(parts).alias("parts"), F.col(verdict).alias("verdict")).checkpoint()
+    of_verdict = {r[0]: r[1] for r in pages.groupBy("verdict").count().collect()}
+    total = sum(of_verdict.values())
+    each = pages.select(F.explode("parts").alias("part")).groupBy("part").count()
+    frequent = each.where(F.col("count") >= min_support * total).agg(F.sort_array(F.collect_list("part")).alias("frequent"))
+    alike = pages.crossJoin(F.broadcast(frequent)).select(F.array_intersect("frequent", "parts").alias("parts"), "verdict")
+    sets = alike.groupBy("parts", "verdict").count().select(F.explode(_sets("parts")).alias("parts"), "verdict", "count")
+    counts = [F.sum(F.when(F.col("verdict") == v, F.col("count"))).alias(v) for v in of_verdict]
+    enough = F.col("n") >= min_support * total
+    counted = sets.groupBy("parts").agg(F.sum("count").alias("n"), *counts).where(enough).collect()
+    rules = []
+    for row in counted:
+        with_parts = sum(row[v] or 0 for v in of_verdict)
+        for value, n in of_verdict.items():
+            both = row[value] or 0
+            confidence = both / with_parts
+            if both >= min_support * total and confidence >= min_confidence and confidence * total / n >= min_lift:
+                rules.append(MinedRule(tuple(row.parts), value, confidence, both / total))
     kept: dict[frozenset[str], MinedRule] = {}
     for rule in sorted(rules, key=lambda r: (len(r.parts), r.parts, r.verdict)):
         wider = (kept.get(frozenset(rule.parts) - {p}) for p in rule.parts)

@@ -284,3 +284,10 @@ def test_mined_rules_decide_unlisted_pages(spark):
     rules = {"shop.com/": "block", "news.com/": "allow"}
     found = by_id(url_rules.judge_urls(spark.createDataFrame(pages + unlisted, "page_id long, url string"), rules))
     assert (found[200].verdict, found[201].verdict, found[200].decided_by) == ("block", "allow", "mined")
+
+
+def test_mined_rules_see_every_part_of_a_url(spark):
+    deep = [(i, f"http://s{i}.shop.com/en/a{i}/casino/{i}" if i % 2 else f"http://s{i}.news.com/en/a{i}/story/{i}.html") for i in range(100)]
+    unlisted = [(200, "http://x.org/en/shop/casino/1"), (201, "http://x.org/en/b/c/d.html"), (202, "http://x.org/en/b")]
+    found = by_id(url_rules.judge_urls(spark.createDataFrame(deep + unlisted, "page_id long, url string"), {"shop.com/": "block", "news.com/": "allow"}))
+    assert [(found[i].verdict, found[i].decided_by) for i in (200, 201, 202)] == [("block", "mined"), ("allow", "mined"), ("allow", "none")]
