@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table, spans_of
 
-WORD = re.compile(r" *[^\W\d_]+| *(?:(?![^\W\d_])[^ ])+| +")
+WORD = re.compile(" +[^ ]*|[^ ]+")
+"""No piece has a space after another character, so these can be spelled apart."""
+RUN = re.compile(r" *[^\W\d_]+| *(?:(?![^\W\d_])[^ ])+| +")
 """A run of letters or of other characters, with the spaces before it.  These are
-spelled one by one: pieces that reach from one into the next are not drawn."""
+shorter, but can be spelled apart only where no piece reaches from one into the next."""
 BLOCK_CHARS = 500_000
 MOST_EDGES = 4_000_000
 """Edges of word lattices that a task keeps; beyond it starts over."""
@@ -58,6 +60,13 @@ class Pieces:
         self.steps, self.reached = keys[order], np.arange(1, len(keys) + 1)[order]
         self.ids = np.array([-1, *(texts.get(p, -1) for p in prefixes)])
 
+        across = [re.escape(p) for p in texts if len(RUN.findall(p)) > 1]
+        self.across = re.compile("|".join(across)) if across else None
+
+    def words(self, text: str) -> list[str]:
+        """The shortest parts of a text that can be spelled apart without losing a piece."""
+        return (WORD if self.across and self.across.search(text) else RUN).findall(text)
+
     def decode(self, ids: Sequence[int]) -> str:
         """The text that was encoded, without the space put before it."""
         return b"".join(map(self.spelling.__getitem__, ids)).decode()[1:]
@@ -145,7 +154,7 @@ class Lattices:
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of each text."""
-        words = [WORD.findall(f" {t}") if t else [] for t in texts]
+        words = [self.pieces.words(f" {t}") if t else [] for t in texts]
         self.add(set().union(*words) - self.ends.keys())
         every = list(chain.from_iterable(words))
         size = np.fromiter(map(len, every), np.int64, len(every))

@@ -89,6 +89,16 @@ def test_pieces_are_drawn_by_their_weight():
         assert share == pytest.approx(weight / sum(ways.values()), abs=0.015)
 
 
+def test_pieces_of_letters_and_other_characters_are_drawn():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = piece_sampling.Pieces(f.read(), 0.3)
+    mixed = {i: t.decode() for i, t in pieces.spelling.items() if len(t) > 1 and re.search(r"[^\W\d_][^\w\s]|[^\w\s][^\W\d_]|[^\W\d_]\d|\d[^\W\d_]", t.decode())}
+    assert mixed
+    for i, text in mixed.items():
+        drawn = piece_sampling.Lattices(pieces).sample([text.strip()] * 5000, np.arange(5000, dtype=np.uint64) * np.uint64(7919**4))
+        assert any(i in x for x in drawn)
+
+
 def test_benchmark_windows(spark):
     rng = random.Random(1)
     item = words(rng, 25)
