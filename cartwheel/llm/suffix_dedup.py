@@ -33,7 +33,7 @@ BLOCK_BYTES = 4 << 20
 """Text that a task takes apart at once."""
 BUCKET_BYTES = 4 << 20
 """Text whose suffixes meet in one bucket, on average."""
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 16
 SPANS = pa.schema([("key", pa.int64()), ("version", pa.int16()), ("begin", pa.int64()), ("end", pa.int64())])
 SPAN_COLUMNS = "key long, version short, begin long, `end` long"
 DEALT = pa.schema([("bucket", pa.int32()), ("pieces", pa.binary()), *SPANS])
@@ -61,8 +61,7 @@ def seen_earlier(data: np.ndarray, at: np.ndarray, owner: np.ndarray, window: in
     ``data`` ends in eight bytes more than any suffix needs.
     """
     found = np.zeros(len(at), bool)
-    first = min(2, window)
-    lead = _digits(data, at, 0, first).astype(np.uint16)
+    lead = _digits(data, at, 0, 2).astype(np.uint16)
     order = np.argsort(lead, kind="stable")
     begins, sizes = _groups(lead[order])
     # Whole groups of the first two bytes are sorted together, to bound memory.
@@ -78,10 +77,10 @@ def _sorted_deeper(data: np.ndarray, at: np.ndarray, owner: np.ndarray, window:
     rows, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for depth in range(0, window, 8):
         digit = _digits(data, at[rows], depth, min(8, window - depth))
-        order = np.argsort(digit)
-        if depth:  # by group, then digit
-            order = order[np.argsort(group[order].astype(np.uint32), kind="stable")]
-        rows, digit, group = rows[order], digit[order], group[order]
+        differs = (digit[1:] != digit[:-1]) & (group[1:] == group[:-1])
+        if differs.any():
+            order = np.lexsort((digit, group)) if depth else np.argsort(digit)
+            rows, digit, group = rows[order], digit[order], group[order]
         begins, sizes = _groups(group, digit)
         several = sizes > 1
         kept = np.repeat(several, sizes)
@@ -96,22 +95,46 @@ def _sorted_deeper(data: np.ndarray, at: np.ndarray, owner: np.ndarray, window:
     return found
 
 
+def _by_parts(work: Callable[[np.ndarray, int], np.ndarray], data: np.ndarray, length: int) -> np.ndarray:
+    """``work`` over all strings of ``length`` bytes, a processor cache's worth at a time."""
+    parts = [work(data[b : b + (1 << 15) + length - 1], length) for b in range(0, len(data) - length + 1, 1 << 15)]
+    return np.concatenate(parts)
+
+
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hashes of all strings of ``length`` bytes, eight at least."""
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = left * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+        mixed += right * np.uint64(0xC2B2AE3D27D4EB4F)
+        return mixed
+
+    found, reach = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).astype(np.uint64), 8
+    while reach < length:  # doubling; the last two strings may overlap
+        step = min(reach, length - reach)
+        found, reach = joined(found[:-step], found[step:]), reach + step
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xFF51AFD7ED558CCD)
+    return found
+
+
 def _least_gram(data: np.ndarray, window: int) -> np.ndarray:
     """For every suffix with ``window`` bytes, the smallest hash of the grams in these."""
-    gram = min(GRAM, window)
-    count = len(data) - gram + 1
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,)).astype(np.uint64)
-    short = np.uint64(8 * max(8 - gram, 0))
-    mixed = (eight[:count] << short) * np.uint64(0x9E3779B97F4A7C15)
-    if gram > 8:
-        mixed = (mixed ^ (mixed >> np.uint64(29))) + eight[gram - 8 :][:count] * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= mixed >> np.uint64(32)
-    least = ((mixed * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(32)).astype(np.uint32)
-    wide, reach = window - gram + 1, 1
-    while reach * 2 <= wide:
-        least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
-    return np.minimum(least[: len(least) - wide + reach], least[wide - reach :]) if reach < wide else least
+    least = (_hashes(data, GRAM) >> np.uint64(32)).astype(np.uint32)
+    wide, reach = window - GRAM + 1, 1
+    while reach < wide:
+        step = min(reach, wide - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least
+
+
+def _not_alone(hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes that occur more than once."""
+    bits = np.uint64(len(hashes).bit_length())
+    marked = np.sort((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64))
+    same = marked[1:] >> bits == marked[:-1] >> bits
+    return np.sort((marked[np.append(same, False) | np.append(False, same)] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
 
 
 def _spans(pieces: pd.DataFrame, window: int) -> pa.RecordBatch:
@@ -156,9 +179,10 @@ def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
     """
 
     def block(keys: np.ndarray, versions: np.ndarray, limits: np.ndarray, data: np.ndarray, begin: int) -> Iterator[pa.RecordBatch]:
-        least = _least_gram(data, window)
+        least = _by_parts(_least_gram, data, window)
         at = np.arange(begin, begin + len(least))
-        text = np.searchsorted(limits, at, side="right") - 1
+        inside = np.diff(np.clip(limits, begin, begin + len(least)))
+        text = np.repeat(np.arange(len(inside)), inside)
         fits = at + window <= limits[text + 1]
         at, text, least = at[fits], text[fits], least[fits]
         starts, counts = _groups(text, least) if len(at) else (at, at)
@@ -211,14 +235,24 @@ def _judge(window: int) -> Callable[[pa.Table], pa.Table]:
             return before
         pieces = pd.concat([p for p, _ in found], ignore_index=True)
         data = np.frombuffer(b"".join([*[text for _, text in found], bytes(8)]), np.uint8)
-        del found
         count = pieces["count"].to_numpy()
         places = np.cumsum(count + window - 1) - (count + window - 1)
         # The suffixes of a piece, one after another.
-        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        earlier = seen_earlier(data, np.repeat(places, count) + nth, np.repeat(pieces["key"].to_numpy(), count), window)
-        rows = np.repeat(np.arange(len(pieces)), count)[earlier]
-        covered = pieces[["key", "version"]].iloc[rows].assign(begin=pieces["begin"].to_numpy()[rows] + nth[earlier], count=1)
+        row = np.repeat(np.arange(len(pieces), dtype=np.int32), count)
+        nth = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
+        hashes, at, of = np.empty(len(row), np.uint64), 0, 0
+        for some, text in found:
+            here = _by_parts(_hashes, np.frombuffer(text, np.uint8), window)
+            n = int(some["count"].sum())
+            hashes[at : at + n] = here[places[row[at : at + n]] - of + nth[at : at + n]]
+            at, of = at + n, of + len(text)
+        del found
+        # A suffix with a hash of its own has no equal and needs no sorting.
+        chosen = _not_alone(hashes)
+        row, nth = row[chosen], nth[chosen].astype(np.int64)
+        earlier = seen_earlier(data, places[row] + nth, pieces["key"].to_numpy()[row], window)
+        rows, nth = row[earlier], nth[earlier]
+        covered = pieces[["key", "version"]].iloc[rows].assign(begin=pieces["begin"].to_numpy()[rows] + nth, count=1)
         return pa.concat_tables([before, pa.Table.from_batches([_spans(covered, window)])])
 
     return judge
@@ -229,6 +263,8 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``texts`` has the columns key (long), version (short) and bytes.  Spans of a text may overlap.
     """
+    if window < GRAM:
+        raise ValueError(f"a window has {GRAM} bytes at least")
     size = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     dealt = texts.mapInArrow(_dealer(window, size // BUCKET_BYTES + 1), f"bucket int, pieces binary, {SPAN_COLUMNS}")
     return dealt.groupBy("bucket").applyInArrow(_judge(window), SPAN_COLUMNS)
