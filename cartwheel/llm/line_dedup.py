@@ -20,28 +20,40 @@ LONG = 50
 """Words from which on fewer parts are a window too."""
 PART_ENDS = r"(?<=\n)|(?<=[.!?][\"')\]\u201d\u2019\u00bb]?[\x20\t])|(?<=[\u3002\uff01\uff1f])(?!\n)"
 BLANK = " \t\r\n"
+HOT = 1000
+"""A window that makes up more than one in ``HOT`` of all is matched by broadcast: there are at most so many."""
+
+
+def _part_hashes(texts: DataFrame) -> DataFrame:
+    """(key, version, hashes, words) of each text's parts, blanks around them aside."""
+    parts = F.transform(F.split("text", PART_ENDS, -1), lambda part: F.btrim(part, F.lit(BLANK)))
+    return texts.where("text is not null").select("key", "version", parts.alias("parts")).select(
+        "key",
+        "version",
+        F.transform("parts", lambda part: F.xxhash64(part)).alias("hashes"),
+        F.transform("parts", lambda part: F.size(F.array_remove(F.split(F.translate(part, "\t\r\n", "   "), " "), ""))).alias("words"),
+    )
+
+
+def _windows(parts: DataFrame) -> DataFrame:
+    """(one, two, place, size) of every window; ``one`` and ``two`` are hashes of its parts."""
 
+    def after(column: str, n: int) -> Column:
+        return F.slice(column, n + 1, F.size(column)).alias(f"{column}{n}")
 
-def _windows(hashes: Column, words: Column) -> Column:
-    """(at, size, one, two) of every window; ``one`` and ``two`` are hashes of its parts."""
+    lined_up = F.arrays_zip(*[after(c, n) for c in ("hashes", "words") for n in range(WINDOW)])
+    each = parts.select("key", "version", F.posexplode(lined_up).alias("at", "part")).select("key", "version", "at", "part.*")
 
-    def window(i: Column, size: int) -> Column:
-        parts = [F.get(hashes, i + n) for n in range(size)]
-        fits = i + size <= F.size(hashes)
+    def window(size: int) -> Column:
+        hashes = [F.col(f"hashes{n}") for n in range(size)]
+        fits = hashes[-1].isNotNull()
         if size < WINDOW:
-            fits &= sum((F.get(words, i + n) for n in range(1, size)), F.get(words, i)) >= LONG
-        return F.when(
-            fits,
-            F.struct(
-                i.alias("at"),
-                F.lit(size).alias("size"),
-                F.xxhash64(F.lit(size), *parts).alias("one"),
-                F.xxhash64(*reversed(parts), F.lit(size)).alias("two"),
-            ),
-        )
+            fits &= sum((F.col(f"words{n}") for n in range(1, size)), F.col("words0")) >= LONG
+        hashed = {"one": F.xxhash64(F.lit(size), *hashes), "two": F.xxhash64(*reversed(hashes), F.lit(size))}
+        return F.when(fits, F.struct(*[value.alias(name) for name, value in hashed.items()], F.lit(size).alias("size")))
 
-    starts = F.sequence(F.lit(0), F.size(hashes) - 1)
-    return F.array_compact(F.flatten(F.transform(starts, lambda i: F.array(*[window(i, n + 1) for n in range(WINDOW)]))))
+    found = each.select("key", "version", "at", F.explode(F.array(*[window(n + 1) for n in range(WINDOW)])).alias("window"))
+    return found.where("window is not null").select("window.one", "window.two", F.struct("key", "version", "at").alias("place"), "window.size")
 
 
 def _joined(parts: Column, kept: Column) -> Column:
@@ -72,48 +84,37 @@ def drop_repeated_lines(
     as it is; null stays null.  Rows with the same key and text count as one
     document.  An input column named like ``removed`` is replaced.
     """
-    source = documents.withColumns(
-        {"_key": F.col(key), "_version": F.xxhash64(F.col(text)), "_parts": F.split(F.col(text), PART_ENDS, -1)}
+    rows = documents.select(
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
+        (F.xxhash64(F.col(text)) % 32768).cast("short").alias("version"),
     )
-    bare = F.transform("_parts", lambda part: F.btrim(part, F.lit(BLANK)))
-    hashed = source.select("_key", "_version", bare.alias("bare")).select(
-        "_key",
-        "_version",
-        F.transform("bare", lambda part: F.xxhash64(part)).alias("h"),
-        F.transform("bare", lambda part: F.size(F.split(part, r"\s+"))).alias("words"),
-    )
-    windows = (
-        hashed.where("h is not null")
-        .select("_key", "_version", F.explode(_windows(F.col("h"), F.col("words"))).alias("_window"))
-        .select("_window.one", "_window.two", "_window.size", F.struct("_key", "_version", "_window.at").alias("place"))
-    )
-    repeated = windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    same_text = F.expr("place._key <=> first._key and place._version = first._version")
+    # Texts are taken apart once; both passes over their windows read the hashes.
+    parts = _part_hashes(rows.select("key", "version", "text")).checkpoint()
+    windows = _windows(parts)
+    counted = windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeated = counted.where("n > 1").checkpoint()
+    total = parts.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    hot = repeated.where(F.col("n") > total / HOT).select("one", "two", F.col("first").alias("hot_first"))
+    # A window is a hot one or goes on to meet the others.
+    marked = windows.join(F.broadcast(hot), ["one", "two"], "left")
+    others = marked.where("hot_first is null").drop("hot_first").join(repeated.drop("n"), ["one", "two"])
+    met = marked.where("hot_first is not null").withColumnRenamed("hot_first", "first").unionByName(others)
+    same_text = F.expr("place.key <=> first.key and place.version = first.version")
+    begin = F.when(same_text, F.greatest("place.at", F.col("first.at") + F.col("size"))).otherwise(F.col("place.at"))
     covered = (
-        windows.join(repeated, ["one", "two"])
-        .where("place != first")
-        .select(
-            "place._key",
-            "place._version",
-            F.when(same_text, F.greatest("place.at", F.col("first.at") + F.col("size")))
-            .otherwise(F.col("place.at"))
-            .alias("begin"),
-            (F.col("place.at") + F.col("size") - 1).alias("end"),
-        )
-        .select("_key", "_version", F.explode(F.sequence("begin", "end")).alias("_at"))
-        .groupBy("_key", "_version")
-        .agg(F.collect_set("_at").alias("_covered"))
-        .withColumnsRenamed({"_key": "_of", "_version": "_of_version"})
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_covered")
-    shorter = _joined(F.col("_parts"), kept)
-    columns = [c for c in documents.columns if c != removed]
-    return source.join(
-        covered, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_version") == F.col("_of_version")), "left"
-    ).select(
-        *[F.when(F.col("_covered").isNull(), F.col(text)).otherwise(shorter).alias(c) if c == text else F.col(f"`{c}`") for c in columns],
-        F.coalesce(F.size("_covered"), F.lit(0)).alias(removed),
+        met.where("place != first")
+        .select("place.key", "place.version", F.explode(F.sequence(begin, F.col("place.at") + F.col("size") - 1)).alias("at"))
+        .groupBy("key", "version")
+        .agg(F.collect_set("at").alias("covered"))
+        .withColumnsRenamed({"key": "of", "version": "of_version"})
     )
+    joined = rows.join(covered, F.col("key").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+    split = F.when(F.col("covered").isNotNull(), F.split("text", PART_ENDS, -1))
+    joined = joined.withColumn("parts", split)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "covered")
+    shorter = F.when(F.col("covered").isNull(), F.col("text")).otherwise(_joined(F.col("parts"), kept))
+    columns = [shorter.alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns if c.lower() != removed.lower()]
+    return joined.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).alias(removed))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

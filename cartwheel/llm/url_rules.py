@@ -12,6 +12,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,17 @@ HOST_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+VERDICT = "verdict "
+"""Marks a page's verdict among its parts."""
 OTHERWISE = "allow"
 """Verdict of a page that no rule of either kind fits."""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class MinedRule(NamedTuple):
-    parts: tuple[str, ...]
+    """A URL fits if it has a part of each of the groups ``parts``."""
+
+    parts: tuple[tuple[str, ...], ...]
     verdict: str
     confidence: float
     support: float
@@ -75,26 +80,6 @@ def url_parts(url: str, host: str, path: str) -> Column:
     return F.array_distinct(parts)
 
 
-def _sets(parts: str) -> Column:
-    """Every one, two and three of an array's items, in its order."""
-    items = F.col(parts)
-
-    def after(i: Column) -> Column:
-        return F.slice(items, i + 2, F.size(items))
-
-    ones = F.transform(items, lambda a: F.array(a))
-    twos = F.flatten(F.transform(items, lambda a, i: F.transform(after(i), lambda b: F.array(a, b))))
-    threes = F.flatten(
-        F.transform(
-            items,
-            lambda a, i: F.flatten(
-                F.transform(after(i), lambda b, j: F.transform(F.slice(items, i + j + 3, F.size(items)), lambda c: F.array(a, b, c)))
-            ),
-        )
-    )
-    return F.concat(ones, twos, threes)
-
-
 def mine_rules(
     labelled: DataFrame,
     *,
@@ -108,31 +93,30 @@ def mine_rules(
 ) -> list[MinedRule]:
     """Rules from parts to a verdict, the most certain first.
 
-    Learns from about ``most_pages`` pages, chosen by their key.  A rule has up
-    to three parts, from anywhere in a URL; parts too rare for any rule are
-    dropped before these are combined.  A rule is dropped if one with fewer of
-    its parts is as certain.
+    FP-growth finds the sets of parts that are frequent together with a verdict,
+    over all parts of about ``most_pages`` pages, chosen by their key.  Parts too
+    rare for any rule are dropped first, and parts that always come together count
+    as one, any of which fits.  A rule is dropped if one with fewer of its parts is as
+    certain.
     """
     chosen = sample_by_class(labelled.select(key, parts, verdict, F.lit(0).alias("_all")), "_all", key, most_pages)
-    # Pages that differ only in rare parts are counted together.
-    pages = chosen.select(F.col(parts).alias("parts"), F.col(verdict).alias("verdict")).checkpoint()
-    of_verdict = {r[0]: r[1] for r in pages.groupBy("verdict").count().collect()}
-    total = sum(of_verdict.values())
-    each = pages.select(F.explode("parts").alias("part")).groupBy("part").count()
-    frequent = each.where(F.col("count") >= min_support * total).agg(F.sort_array(F.collect_list("part")).alias("frequent"))
-    alike = pages.crossJoin(F.broadcast(frequent)).select(F.array_intersect("frequent", "parts").alias("parts"), "verdict")
-    sets = alike.groupBy("parts", "verdict").count().select(F.explode(_sets("parts")).alias("parts"), "verdict", "count")
-    counts = [F.sum(F.when(F.col("verdict") == v, F.col("count"))).alias(v) for v in of_verdict]
-    enough = F.col("n") >= min_support * total
-    counted = sets.groupBy("parts").agg(F.sum("count").alias("n"), *counts).where(enough).collect()
-    rules = []
-    for row in counted:
-        with_parts = sum(row[v] or 0 for v in of_verdict)
-        for value, n in of_verdict.items():
-            both = row[value] or 0
-            confidence = both / with_parts
-            if both >= min_support * total and confidence >= min_confidence and confidence * total / n >= min_lift:
-                rules.append(MinedRule(tuple(row.parts), value, confidence, both / total))
+    pages = chosen.select(F.xxhash64(key).cast("decimal(20,0)").alias("page"), F.col(parts).alias("parts"), F.col(verdict).alias("verdict")).checkpoint()
+    total = pages.count()
+    if not total:
+        return []
+    each = pages.select("page", F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("n"), F.sum("page").alias("pages"))
+    together = each.where(F.col("n") >= min_support * total).groupBy("n", "pages").agg(F.sort_array(F.collect_list("part")).alias("group"))
+    together = together.withColumn("part", F.col("group")[0]).checkpoint()
+    group = {r.part: tuple(r.group) for r in together.collect()}
+    frequent = together.agg(F.sort_array(F.collect_list("part")).alias("frequent"))
+    items = F.concat(F.array_intersect("frequent", "parts"), F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items")
+    baskets = pages.crossJoin(F.broadcast(frequent)).select(items)
+    found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    of_verdict = found.where(F.col("consequent")[0].startswith(VERDICT) & (F.col("lift") >= min_lift))
+    rules = [
+        MinedRule(tuple(group[p] for p in sorted(r.antecedent)), r.consequent[0].removeprefix(VERDICT), r.confidence, r.support)
+        for r in of_verdict.collect()
+    ]
     kept: dict[frozenset[str], MinedRule] = {}
     for rule in sorted(rules, key=lambda r: (len(r.parts), r.parts, r.verdict)):
         wider = (kept.get(frozenset(rule.parts) - {p}) for p in rule.parts)
@@ -146,12 +130,13 @@ def mined_verdict(pages: DataFrame, parts: str, rules: list[MinedRule]) -> Colum
     """The verdict of the most certain rule all of whose parts a URL has, else null.
 
     An index from parts to rules finds them: a rule fits when it comes up once
-    for each of its parts.
+    for each of its groups.
     """
     index = defaultdict(list)
     for number, rule in enumerate(rules):
-        for part in rule.parts:
-            index[part].append(number)
+        for place, group in enumerate(rule.parts):
+            for part in group:
+                index[part].append((number, place))
     shared = pages.sparkSession.sparkContext.broadcast((dict(index), [len(r.parts) for r in rules], [r.verdict for r in rules]))
 
     @F.pandas_udf("string")
@@ -159,7 +144,7 @@ def mined_verdict(pages: DataFrame, parts: str, rules: list[MinedRule]) -> Colum
         postings, sizes, verdicts = shared.value
         out = []
         for url in urls:
-            hits = Counter(number for part in url for number in postings.get(part, ()))
+            hits = Counter(number for number, _ in {hit for part in url for hit in postings.get(part, ())})
             out.append(min((n for n, count in hits.items() if count == sizes[n]), default=None))
         return pd.Series([None if n is None else verdicts[n] for n in out], dtype=object)
 

@@ -301,3 +301,18 @@ def test_mined_rules_see_every_part_of_a_url(spark):
     unlisted = [(200, "http://x.org/en/shop/casino/1"), (201, "http://x.org/en/b/c/d.html"), (202, "http://x.org/en/b")]
     found = by_id(url_rules.judge_urls(spark.createDataFrame(deep + unlisted, "page_id long, url string"), {"shop.com/": "block", "news.com/": "allow"}))
     assert [(found[i].verdict, found[i].decided_by) for i in (200, 201, 202)] == [("block", "mined"), ("allow", "mined"), ("allow", "none")]
+
+
+def test_mined_rules_are_the_frequent_and_certain_ones(spark):
+    rng = random.Random(9)
+    pages = []
+    for i in range(300):
+        parts = sorted({rng.choice("abcdef") for _ in range(6)})
+        bad = {"a", "b", "c", "d"} <= set(parts) or rng.random() < 0.1
+        pages.append((i, [*parts, "z", "y"], "block" if bad else "allow"))  # y and z always come together
+    rules = url_rules.mine_rules(spark.createDataFrame(pages, "page long, parts array<string>, verdict string"), key="page", min_support=0.05, min_confidence=0.8)
+    assert (("a",), ("b",), ("c",), ("d",)) in [r.parts for r in rules if r.verdict == "block"]
+    for rule in rules:
+        fits = [v for _, parts, v in pages if all(set(group) & set(parts) for group in rule.parts)]
+        assert rule.support == pytest.approx(fits.count(rule.verdict) / 300) and rule.support >= 0.05
+        assert rule.confidence == pytest.approx(fits.count(rule.verdict) / len(fits)) and rule.confidence >= 0.8
