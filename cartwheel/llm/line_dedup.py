@@ -9,7 +9,7 @@ that repeats, such as a heading, stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table
@@ -21,7 +21,8 @@ LONG = 50
 PART_ENDS = r"(?<=\n)|(?<=[.!?][\"')\]\u201d\u2019\u00bb]?[\x20\t])|(?<=[\u3002\uff01\uff1f])(?!\n)"
 BLANK = " \t\r\n"
 HOT = 1000
-"""A window that makes up more than one in ``HOT`` of all is matched by broadcast: there are at most so many."""
+"""A window that makes up more than one in ``HOT`` of a sample's is matched by broadcast: there are at most so many."""
+SAMPLED_TEXTS = 20_000
 
 
 def _part_hashes(texts: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _windows(parts: DataFrame) -> DataFrame:
         fits = hashes[-1].isNotNull()
         if size < WINDOW:
             fits &= sum((F.col(f"words{n}") for n in range(1, size)), F.col("words0")) >= LONG
-        hashed = {"one": F.xxhash64(F.lit(size), *hashes), "two": F.xxhash64(*reversed(hashes), F.lit(size))}
+        hashed = {"one": F.xxhash64(F.lit(size), *hashes), "two": F.hash(*reversed(hashes), F.lit(size))}
         return F.when(fits, F.struct(*[value.alias(name) for name, value in hashed.items()], F.lit(size).alias("size")))
 
     found = each.select("key", "version", "at", F.explode(F.array(*[window(n + 1) for n in range(WINDOW)])).alias("window"))
@@ -85,20 +86,20 @@ def drop_repeated_lines(
     document.  An input column named like ``removed`` is replaced.
     """
     rows = documents.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
-        (F.xxhash64(F.col(text)) % 32768).cast("short").alias("version"),
+        F.struct("*").alias("row"), F.col(key).alias("key"), (F.xxhash64(F.col(text)) % 32768).cast("short").alias("version")
     )
-    # Texts are taken apart once; both passes over their windows read the hashes.
-    parts = _part_hashes(rows.select("key", "version", "text")).checkpoint()
+    given = F.col(f"row.`{text}`")
+    # Texts are taken apart once; all passes over their windows read the hashes.
+    parts = _part_hashes(rows.select("key", "version", given.alias("text"))).checkpoint()
     windows = _windows(parts)
-    counted = windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = counted.where("n > 1").checkpoint()
-    total = parts.agg(F.sum(F.size("hashes"))).first()[0] or 0
-    hot = repeated.where(F.col("n") > total / HOT).select("one", "two", F.col("first").alias("hot_first"))
-    # A window is a hot one or goes on to meet the others.
+    # Windows that many texts share would fill one task; a sample shows which they are.
+    share = min(1.0, SAMPLED_TEXTS / max(parts.count(), 1))
+    sampled = _windows(parts.where(F.pmod(F.xxhash64("key", "version"), F.lit(1 << 20)) <= share * (1 << 20))).select("one", "two").checkpoint()
+    frequent = sampled.groupBy("one", "two").count().where(F.col("count") > sampled.count() / HOT).select("one", "two")
+    hot = windows.join(F.broadcast(frequent), ["one", "two"]).groupBy("one", "two").agg(F.min("place").alias("first")).checkpoint()
     marked = windows.join(F.broadcast(hot), ["one", "two"], "left")
-    others = marked.where("hot_first is null").drop("hot_first").join(repeated.drop("n"), ["one", "two"])
-    met = marked.where("hot_first is not null").withColumnRenamed("hot_first", "first").unionByName(others)
+    first = F.min("place").over(Window.partitionBy("one", "two"))
+    met = marked.where("first is not null").unionByName(marked.where("first is null").withColumn("first", first))
     same_text = F.expr("place.key <=> first.key and place.version = first.version")
     begin = F.when(same_text, F.greatest("place.at", F.col("first.at") + F.col("size"))).otherwise(F.col("place.at"))
     covered = (
@@ -109,10 +110,10 @@ def drop_repeated_lines(
         .withColumnsRenamed({"key": "of", "version": "of_version"})
     )
     joined = rows.join(covered, F.col("key").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
-    split = F.when(F.col("covered").isNotNull(), F.split("text", PART_ENDS, -1))
+    split = F.when(F.col("covered").isNotNull(), F.split(given, PART_ENDS, -1))
     joined = joined.withColumn("parts", split)
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "covered")
-    shorter = F.when(F.col("covered").isNull(), F.col("text")).otherwise(_joined(F.col("parts"), kept))
+    shorter = F.when(F.col("covered").isNull(), given).otherwise(_joined(F.col("parts"), kept))
     columns = [shorter.alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns if c.lower() != removed.lower()]
     return joined.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).alias(removed))
 

@@ -31,8 +31,10 @@ GRAM = 12
 """Bytes of the grams whose hashes deal suffixes out."""
 BLOCK_BYTES = 4 << 20
 """Text that a task takes apart at once."""
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 """Text whose suffixes meet in one bucket, on average."""
+SHELVES = 4
+"""Parts of a bucket that are sorted one after another, to bound memory."""
 SORTED_AT_ONCE = 1 << 16
 SPANS = pa.schema([("key", pa.int64()), ("version", pa.int16()), ("begin", pa.int64()), ("end", pa.int64())])
 SPAN_COLUMNS = "key long, version short, begin long, `end` long"
@@ -151,25 +153,29 @@ def _spans(pieces: pd.DataFrame, window: int) -> pa.RecordBatch:
 
 def _packed(pieces: pd.DataFrame, content: np.ndarray) -> bytes:
     """Pieces of a bucket with their text, compressed."""
-    columns = [pieces[c].to_numpy() for c in ("key", "version", "begin", "count")]
+    columns = [pieces[c].to_numpy() for c in PACKED]
     columns[0] = np.diff(columns[0], prepend=0)
     # Bytes of equal rank lie together, which compresses better.
-    numbers = [c.astype(t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, PACKED)]
+    numbers = [c.astype(t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, PACKED.values())]
     return zstandard.ZstdCompressor(level=3).compress(b"".join([len(pieces).to_bytes(8, "little"), *numbers, *content]))
 
 
-PACKED = ("int64", "int16", "int32", "int32")
+PACKED = {"key": "int64", "version": "int16", "begin": "int32", "count": "int32", "shelf": "uint8"}
 
 
-def _unpacked(packed: bytes) -> tuple[pd.DataFrame, bytes]:
+def _unpacked(packed: bytes, window: int) -> list[tuple[pd.DataFrame, bytes]]:
+    """The pieces of each shelf and their text."""
     data = zstandard.ZstdDecompressor().decompress(packed)
-    n, at, columns = int.from_bytes(data[:8], "little"), 8, []
-    for kind in PACKED:
+    n, at, columns = int.from_bytes(data[:8], "little"), 8, {}
+    for name, kind in PACKED.items():
         width = np.dtype(kind).itemsize
-        columns.append(np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind).ravel())
+        columns[name] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind).ravel()
         at += n * width
-    columns[0] = np.cumsum(columns[0])
-    return pd.DataFrame(dict(zip(("key", "version", "begin", "count"), columns))).astype({"begin": "int64", "count": "int64"}), data[at:]
+    columns["key"] = np.cumsum(columns["key"])
+    pieces = pd.DataFrame(columns).astype({"begin": "int64", "count": "int64"})
+    ends = at + np.append(0, np.cumsum(pieces["count"].to_numpy() + window - 1))
+    limits = np.searchsorted(columns["shelf"], np.arange(SHELVES + 1)).tolist()
+    return [(pieces.iloc[b:e], data[ends[b] : ends[e]]) for b, e in zip(limits, limits[1:])]
 
 
 def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -191,6 +197,7 @@ def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
             {
                 "key": keys[of], "version": versions[of], "begin": at[starts] - limits[of], "count": counts,
                 "bucket": (least[starts] % np.uint32(buckets)).astype(np.int32),
+                "shelf": (least[starts] // np.uint32(buckets) % np.uint32(SHELVES)).astype(np.uint8),
             }
         )
         content = np.empty(len(pieces), object)
@@ -204,7 +211,7 @@ def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
         places = pa.array((spans["begin"].to_numpy() // window + spans["key"].to_numpy()) % buckets, pa.int32())
         yield pa.RecordBatch.from_arrays([places, pa.nulls(len(spans), pa.binary()), *spans.columns], schema=DEALT)
         pieces, content = pieces[~decided], content[~decided]
-        order = np.argsort(pieces["bucket"].to_numpy(), kind="stable")
+        order = np.lexsort((pieces["shelf"].to_numpy(), pieces["bucket"].to_numpy()))
         pieces, content = pieces.iloc[order], content[order]
         begins, sizes = _groups(pieces["bucket"].to_numpy())
         rows = [_packed(pieces.iloc[b : b + n], content[b : b + n]) for b, n in zip(begins, sizes)]
@@ -224,36 +231,40 @@ def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return deal
 
 
+def _repeated_in(found: list[tuple[pd.DataFrame, bytes]], window: int) -> pa.RecordBatch:
+    """The spans of pieces whose suffixes are seen in an earlier text's piece."""
+    pieces = pd.concat([p for p, _ in found], ignore_index=True)
+    if not len(pieces):
+        return _spans(pieces, window)
+    count = pieces["count"].to_numpy()
+    places = np.cumsum(count + window - 1) - (count + window - 1)
+    # The suffixes of a piece, one after another.
+    row = np.repeat(np.arange(len(pieces), dtype=np.int32), count)
+    nth = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
+    hashes, at, of = np.empty(len(row), np.uint64), 0, 0
+    for some, text in found:
+        if len(some):
+            here = _by_parts(_hashes, np.frombuffer(text, np.uint8), window)
+            n = int(some["count"].sum())
+            hashes[at : at + n] = here[places[row[at : at + n]] - of + nth[at : at + n]]
+            at, of = at + n, of + len(text)
+    # A suffix with a hash of its own has no equal and needs no sorting.
+    chosen = _not_alone(hashes)
+    row, nth = row[chosen], nth[chosen].astype(np.int64)
+    data = np.frombuffer(b"".join([*[text for _, text in found], bytes(8)]), np.uint8)
+    earlier = seen_earlier(data, places[row] + nth, pieces["key"].to_numpy()[row], window)
+    row, nth = row[earlier], nth[earlier]
+    return _spans(pieces[["key", "version"]].iloc[row].assign(begin=pieces["begin"].to_numpy()[row] + nth, count=1), window)
+
+
 def _judge(window: int) -> Callable[[pa.Table], pa.Table]:
     """The spans of a bucket: those decided before and those that its sorted suffixes show."""
 
     def judge(bucket: pa.Table) -> pa.Table:
-        sent = bucket["pieces"].is_valid()
         before = bucket.filter(bucket["pieces"].is_null()).select(SPANS.names)
-        found = [_unpacked(p.as_py()) for p in bucket["pieces"].filter(sent)]
-        if not found:
-            return before
-        pieces = pd.concat([p for p, _ in found], ignore_index=True)
-        data = np.frombuffer(b"".join([*[text for _, text in found], bytes(8)]), np.uint8)
-        count = pieces["count"].to_numpy()
-        places = np.cumsum(count + window - 1) - (count + window - 1)
-        # The suffixes of a piece, one after another.
-        row = np.repeat(np.arange(len(pieces), dtype=np.int32), count)
-        nth = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
-        hashes, at, of = np.empty(len(row), np.uint64), 0, 0
-        for some, text in found:
-            here = _by_parts(_hashes, np.frombuffer(text, np.uint8), window)
-            n = int(some["count"].sum())
-            hashes[at : at + n] = here[places[row[at : at + n]] - of + nth[at : at + n]]
-            at, of = at + n, of + len(text)
-        del found
-        # A suffix with a hash of its own has no equal and needs no sorting.
-        chosen = _not_alone(hashes)
-        row, nth = row[chosen], nth[chosen].astype(np.int64)
-        earlier = seen_earlier(data, places[row] + nth, pieces["key"].to_numpy()[row], window)
-        rows, nth = row[earlier], nth[earlier]
-        covered = pieces[["key", "version"]].iloc[rows].assign(begin=pieces["begin"].to_numpy()[rows] + nth, count=1)
-        return pa.concat_tables([before, pa.Table.from_batches([_spans(covered, window)])])
+        found = [_unpacked(p.as_py(), window) for p in bucket["pieces"].drop_null()]
+        shelves = [_repeated_in(list(shelf), window) for shelf in zip(*found)]
+        return pa.concat_tables([before, pa.Table.from_batches(shelves, SPANS)])
 
     return judge
 
@@ -295,18 +306,18 @@ def drop_repeated_strings(documents: DataFrame, *, key: str = "doc_id", text: st
     nothing.  Rows with equal keys don't affect each other.  Input columns named like the added ones are replaced.
     """
     given = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = documents.select(
-        F.struct("*").alias("row"), F.col(key).cast("long").alias("key"),
-        (F.xxhash64(given) % 32768).cast("short").alias("version"), given.alias("bytes"),
+    given = F.coalesce(F.col(f"row.`{text}`"), F.lit("")).cast("binary")
+    rows = documents.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("key")).withColumn(
+        "version", (F.xxhash64(given) % 32768).cast("short")
     )
-    texts = rows.where(F.col("key").isNotNull() & (F.length("bytes") >= window)).select("key", "version", "bytes")
+    texts = rows.select("key", "version", given.alias("bytes")).where(F.col("key").isNotNull() & (F.length("bytes") >= window))
     packed = F.shiftleft("begin", 31) + F.col("end") - F.col("begin")
     spans = repeated_spans(texts, window).groupBy("key", "version").agg(F.sort_array(F.collect_list(packed)).alias("spans"))
     joined = rows.join(spans, ["key", "version"], "left")
     cutter = F.pandas_udf(_cut, "kept binary, n_removed long, n_spans long")
-    cut = joined.withColumn("cut", cutter(F.when(F.col("spans").isNotNull(), F.col("bytes")), "spans"))
-    added = {"n_bytes": F.length("bytes").cast("long"), "n_removed": F.col("cut.n_removed"), "n_spans": F.col("cut.n_spans"),
-             "kept": F.coalesce("cut.kept", "bytes")}
+    cut = joined.withColumn("cut", cutter(F.when(F.col("spans").isNotNull(), given), "spans"))
+    added = {"n_bytes": F.length(given).cast("long"), "n_removed": F.col("cut.n_removed"), "n_spans": F.col("cut.n_spans"),
+             "kept": F.coalesce("cut.kept", given)}
     columns = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in added]
     return cut.select(*columns, *[value.alias(name) for name, value in added.items()])
 
