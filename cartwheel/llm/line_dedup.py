@@ -25,6 +25,10 @@ HOT = 1000
 SAMPLED_TEXTS = 20_000
 
 
+def _spaced(part: Column) -> Column:
+    return F.when(part.contains("\t") | part.contains("\r"), F.translate(part, "\t\r", "  ")).otherwise(part)
+
+
 def _part_hashes(texts: DataFrame) -> DataFrame:
     """(key, version, hashes, words) of each text's parts, blanks around them aside."""
     parts = F.transform(F.split("text", PART_ENDS, -1), lambda part: F.btrim(part, F.lit(BLANK)))
@@ -32,7 +36,7 @@ def _part_hashes(texts: DataFrame) -> DataFrame:
         "key",
         "version",
         F.transform("parts", lambda part: F.xxhash64(part)).alias("hashes"),
-        F.transform("parts", lambda part: F.size(F.array_remove(F.split(F.translate(part, "\t\r\n", "   "), " "), ""))).alias("words"),
+        F.transform("parts", lambda part: F.size(F.array_remove(F.split(_spaced(part), " "), ""))).alias("words"),
     )
 
 
@@ -98,8 +102,10 @@ def drop_repeated_lines(
     frequent = sampled.groupBy("one", "two").count().where(F.col("count") > sampled.count() / HOT).select("one", "two")
     hot = windows.join(F.broadcast(frequent), ["one", "two"]).groupBy("one", "two").agg(F.min("place").alias("first")).checkpoint()
     marked = windows.join(F.broadcast(hot), ["one", "two"], "left")
-    first = F.min("place").over(Window.partitionBy("one", "two"))
-    met = marked.where("first is not null").unionByName(marked.where("first is null").withColumn("first", first))
+    # The first places of hot windows are known, so their rows may go anywhere.
+    spread = F.when(F.col("first").isNotNull(), F.xxhash64("place")).otherwise(F.lit(0))
+    here = Window.partitionBy("one", "two", "spread")
+    met = marked.withColumn("spread", spread).withColumn("first", F.coalesce("first", F.min("place").over(here)))
     same_text = F.expr("place.key <=> first.key and place.version = first.version")
     begin = F.when(same_text, F.greatest("place.at", F.col("first.at") + F.col("size"))).otherwise(F.col("place.at"))
     covered = (

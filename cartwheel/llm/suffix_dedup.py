@@ -29,7 +29,7 @@ from cartwheel.llm.common import read_table
 WINDOW = 50
 GRAM = 12
 """Bytes of the grams whose hashes deal suffixes out."""
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 """Text that a task takes apart at once."""
 BUCKET_BYTES = 16 << 20
 """Text whose suffixes meet in one bucket, on average."""
@@ -157,7 +157,7 @@ def _packed(pieces: pd.DataFrame, content: np.ndarray) -> bytes:
     columns[0] = np.diff(columns[0], prepend=0)
     # Bytes of equal rank lie together, which compresses better.
     numbers = [c.astype(t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, PACKED.values())]
-    return zstandard.ZstdCompressor(level=3).compress(b"".join([len(pieces).to_bytes(8, "little"), *numbers, *content]))
+    return zstandard.ZstdCompressor(level=5).compress(b"".join([len(pieces).to_bytes(8, "little"), *numbers, *content]))
 
 
 PACKED = {"key": "int64", "version": "int16", "begin": "int32", "count": "int32", "shelf": "uint8"}
