@@ -98,9 +98,9 @@ def drop_repeated_lines(
     windows = _windows(parts)
     # Windows that many texts share would fill one task; a sample shows which they are.
     share = min(1.0, SAMPLED_TEXTS / max(parts.count(), 1))
-    sampled = _windows(parts.where(F.pmod(F.xxhash64("key", "version"), F.lit(1 << 20)) <= share * (1 << 20))).select("one", "two").checkpoint()
-    frequent = sampled.groupBy("one", "two").count().where(F.col("count") > sampled.count() / HOT).select("one", "two")
-    hot = windows.join(F.broadcast(frequent), ["one", "two"]).groupBy("one", "two").agg(F.min("place").alias("first")).checkpoint()
+    sampled = _windows(parts.where(F.pmod(F.xxhash64("key", "version"), F.lit(1 << 20)) <= share * (1 << 20))).select("one").checkpoint()
+    frequent = sampled.groupBy("one").count().where(F.col("count") > sampled.count() / HOT).collect()  # HOT rows at most
+    hot = windows.where(F.col("one").isin([r.one for r in frequent])).groupBy("one", "two").agg(F.min("place").alias("first")).checkpoint()
     marked = windows.join(F.broadcast(hot), ["one", "two"], "left")
     # The first places of hot windows are known, so their rows may go anywhere.
     spread = F.when(F.col("first").isNotNull(), F.xxhash64("place")).otherwise(F.lit(0))
