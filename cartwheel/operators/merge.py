@@ -1,74 +1,10 @@
-"""Merge operators: each returns a table's next state as a DataFrame.
-
-They express ``INSERT ... ON CONFLICT``, ``NOT EXISTS`` inserts and joined
-updates as joins and unions, so Spark shuffles on the business key once and
-keeps the work distributed.
-"""
+"""Choosing one row of several."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ids import with_new_ids
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """``l.c <=> r.c`` for every column; Spark plans it as an equi-join."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def single_row_per_key(batch: DataFrame, key: list[str], values: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split one cut of a feed into agreed rows and key conflicts.
-
-    Identical repeated rows count once.  A key whose rows differ in any of
-    ``values`` is a conflict: returns ``(agreed, conflicting_keys)`` where
-    ``agreed`` has one row per non-conflicting key.  The aggregation is a
-    plain ``groupBy`` with map-side partial aggregation, so a hot key does
-    not land whole in one task before being combined.
-    """
-    distinct = batch.select(*key, *values).dropDuplicates()
-    per_key = distinct.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_versions"),
-        *[F.first(c).alias(c) for c in values],
-    )
-    agreed = per_key.filter(F.col("_versions") == 1).drop("_versions")
-    conflicts = per_key.filter(F.col("_versions") > 1).select(*key)
-    return agreed, conflicts
-
-
-def insert_new_keys(
-    target: DataFrame, names: DataFrame, key: list[str], id_col: str, seq: int, step: int
-) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO NOTHING``: add unseen keys with new ids."""
-    fresh = names.select(*key).dropDuplicates().join(target.select(*key), key, "left_anti")
-    fresh = with_new_ids(fresh, id_col, seq, step)
-    return target.unionByName(fresh, allowMissingColumns=True)
-
-
-def upsert(
-    target: DataFrame, batch: DataFrame, key: list[str], id_col: str, seq: int, step: int
-) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO UPDATE``: batch rows replace every column of
-    their key (NULL included) and keep the existing id; unseen keys get new
-    ids; target rows without a batch row stay as they are.
-
-    ``batch`` must hold at most one row per key.
-    """
-    ids = target.select(*key, id_col)
-    matched = batch.join(ids, key, "left")
-    updated = matched.filter(F.col(id_col).isNotNull())
-    fresh = with_new_ids(matched.filter(F.col(id_col).isNull()).drop(id_col), id_col, seq, step)
-    kept = target.join(batch.select(*key), key, "left_anti")
-    cols = target.columns
-    return (
-        kept.select(*cols)
-        .unionByName(updated.select(*cols))
-        .unionByName(fresh.select(*cols))
-    )
-
 
 def best_row_per_key(df: DataFrame, key: list[str], order: list[Column], count_col: str | None = None) -> DataFrame:
     """``DISTINCT ON (key) ... ORDER BY``: keep the first row of each key.

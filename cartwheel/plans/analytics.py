@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.exact import with_rounded_quotient
-from cartwheel.plans.pipeline import Layers, refresh
+from cartwheel.plans.history import History
+from cartwheel.plans.pipeline import refresh
 
 SUM_MEASURE = T.DecimalType(28, 2)
 
 
 # ------------------------------------------------------------ calendar reports
 
-def _sales_by_calendar(layers: Layers) -> DataFrame:
+def _sales_by_calendar(layers: History) -> DataFrame:
     cal = layers.dw_table("dim_time").select(F.col("time_key").alias("order_date_key"), "year", "month", "week")
     return layers.dw_table("fact_sales").join(cal, "order_date_key")
 
@@ -101,7 +102,7 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str) ->
     )
 
 
-def category_tree_paths_from(layers: Layers) -> DataFrame:
+def category_tree_paths_from(layers: History) -> DataFrame:
     cats = layers.op_table("categories")
     paths = tree_paths(cats, "category_id", "parent_category_id", "name")
     return cats.join(paths, "category_id").select(

@@ -56,3 +56,23 @@ def approx_top_products(spark: SparkSession, feed_dir: str, share: float = HEAVY
         return counts.limit(0).withColumn("share", F.lit(0.0))
     return counts.filter(F.col("rows_estimate") >= F.lit(share * total)).select(
         "sku", "rows_estimate", (F.col("rows_estimate") / F.lit(float(total))).alias("share"))
+
+
+def distinct_customers_by_period(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate number of distinct ordering customers in every range of months.
+
+    Each month's customers are kept as a sketch, and ranges are answered by
+    merging sketches, which are exact for small numbers and about 1% off else.
+    """
+    layers = refresh(spark, feed_dir)
+
+    def summaries() -> DataFrame:
+        orders = layers.feeds["order_feed"].where("email is not null and created_at is not null")
+        month = F.trunc("created_at", "month").alias("month")
+        return orders.groupBy(month).agg(F.hll_sketch_agg("email", F.lit(14)).alias("customers"))
+
+    months = layers.kept("monthly_customers", summaries)
+    firsts, lasts = (months.select(F.col("month").alias(name)) for name in ("first_month", "last_month"))
+    within = (F.col("first_month") <= F.col("month")) & (F.col("month") <= F.col("last_month"))
+    ranges = firsts.join(lasts, F.col("first_month") <= F.col("last_month")).join(months, within)  # a few rows for each pair of months
+    return ranges.groupBy("first_month", "last_month").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"))

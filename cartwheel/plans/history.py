@@ -1,30 +1,34 @@
-"""Both layers from all feed cuts at once.
+"""Both layers from the feed cuts that were delivered since the last load.
 
 The cut at which a row enters a table follows from the rows it refers to: an
 order loads when its customer is known, a line when its order and product are.
-So every table is worked out in one pass over its feed, with the cut at which
-each row arrived, instead of one load per cut.  Only the catalogue needs
-rounds: a snapshot that withdraws a product in use is refused as a whole, which
-changes what later snapshots find.  These rounds run on one row per stock code.
+So any number of new cuts is worked out in one pass over their rows, with the cut
+at which each row arrived.  Only the catalogue needs rounds: a snapshot that
+withdraws a product in use is refused as a whole, which changes what later
+snapshots find.  These rounds run on one row per stock code.
+
+Tables that only grow (``LOGS``) keep one folder for each load, partitioned by cut
+or order month.  What a later load has to know besides (``CARRIED``) is written by
+each load: rows that still wait, and how each stock code fares.  Everything else
+follows from these and is written when it is first asked for.
 
 Ids are hashes of business keys.  They are the same on every run and don't
 change when later cuts are delivered.
-
-A table is written to the state folder when it is first asked for.  The folder
-is named after the delivered cuts and the age of their files, so a new or
-replaced delivery is never answered from older results.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.functions.columns import (
     flag_is_valid,
@@ -35,30 +39,36 @@ from cartwheel.functions.columns import (
     round_money,
 )
 from cartwheel.operators.merge import best_row_per_key
-from cartwheel.plans.operational import (
+from cartwheel.plans.layout import (
     ADDRESS_COLS,
     ADDRESS_REQUIRED,
-    DEFAULT_ORDER_STATUS,
-    DEFAULT_PAYMENT_METHOD,
-    OP_SPECS,
-    OP_TABLES,
-    USER_VALUES,
-    order_totals,
-    snapshot_winner_order,
-)
-from cartwheel.plans.warehouse import (
     CALENDAR_END,
     CALENDAR_START,
-    DW_SPECS,
+    DEFAULT_ORDER_STATUS,
+    DEFAULT_PAYMENT_METHOD,
+    DW_COLUMNS,
     DW_TABLES,
     MEASURE,
+    OP_COLUMNS,
+    OP_TABLES,
+    USER_VALUES,
     calendar,
+    order_totals,
     promotion_summary,
+    snapshot_winner_order,
 )
+from cartwheel.sources.files import Folder
 
 CUT = "extracted_at"
-LAYOUT = 2
+LAYOUT = 3
 """To be raised when the stored tables change, so that older ones are not read."""
+LOGS = {
+    "addresses": "since", "user_rows": CUT, "winners": CUT, "catalogue": CUT, "property_rows": CUT, "orders": "loaded_at", "order_details": "loaded_at",
+    "reviews": "loaded_at", "fact_sales": "since", "fact_order_details": "since", "issues": CUT,
+}
+"""Tables that only grow, and the cut of their rows."""
+SPELLS = "array<struct<since:timestamp_ntz,until:timestamp_ntz>>"
+CARRIED = ["stock_codes", "waiting_orders", "waiting_lines", "waiting_reviews"]
 
 
 def stable_id(*parts: str | Column) -> Column:
@@ -105,47 +115,77 @@ def versions(rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
 class History:
     """The tables of both layers; see the module's notes.
 
-    ``calendar_range`` bounds the days that sales may fall on.
+    ``calendar_range`` bounds the days that sales may fall on.  ``before`` holds
+    the tables after an earlier cut, which this load goes on from; ``delivered``
+    lists the cuts of each feed.  ``folder`` takes the new tables.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         feeds: dict[str, DataFrame],
-        root: str,
+        folder: str,
         calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+        *,
+        delivered: dict[str, list[dt.datetime]],
+        before: History | None = None,
     ):
-        self.spark, self.feeds, self.calendar_range = spark, feeds, calendar_range
-        delivered = reduce(
-            DataFrame.union,
-            [f.select(F.lit(n).alias("feed"), CUT, F.col("_metadata.file_modification_time").alias("written")) for n, f in feeds.items()],
-        )
-        rows = delivered.groupBy("feed", CUT).agg(F.count("*"), F.max("written")).orderBy("feed", CUT).collect()  # one per feed and month
-        self.cuts = sorted({r[CUT] for r in rows})
-        self.catalogue_cuts = sorted({r[CUT] for r in rows if r["feed"] == "product_feed"})
-        name = hashlib.sha256(repr((LAYOUT, rows, calendar_range)).encode()).hexdigest()[:16]
-        self.folder = f"{root}/{name}"
+        self.spark, self.calendar_range, self.before = spark, calendar_range, before
+        self.cuts = sorted({c for cuts in delivered.values() for c in cuts})
+        self.delivered = delivered
+        last = before.cuts[-1] if before else None
+        self.new_cuts = [c for c in self.cuts if before is None or c > last]
+        self.catalogue_cuts = [c for c in sorted(delivered.get("product_feed", [])) if c in self.new_cuts]
+        until = F.col(CUT) <= F.lit(self.cuts[-1]) if self.cuts else F.lit(False)
+        self.feeds = {name: rows.where(until) for name, rows in feeds.items()}
+        self.new = {name: rows.where(F.col(CUT) > F.lit(last)) if before else rows for name, rows in self.feeds.items()}
+        self.files = Folder(spark, folder)
         self._frames: dict[str, DataFrame] = {}
+        self._locks: defaultdict[str, RLock] = defaultdict(RLock)
 
-    def stored(self, name: str) -> DataFrame:
-        """A table of this module, written by whoever needs it first.
+    def added(self, name: str) -> DataFrame:
+        """What this load adds to a table, written by whoever needs it first."""
+        with self._locks[name]:  # tables may be asked for from several threads
+            return self._added(name)
 
-        It is written under a name of its own and then renamed, which fails if
-        another run was faster; that run's table is read then.
-        """
+    def kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that follows from these, written beside them once."""
+        with self._locks[name]:
+            return self._added(name, build)
+
+    def _added(self, name: str, build: Callable[[], DataFrame] | None = None) -> DataFrame:
         if name not in self._frames:
-            jvm = self.spark._jvm
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            if not files.exists(path):
-                build: Callable[[], DataFrame] = getattr(self, f"_{name}")
-                draft = f"{self.folder}/_drafts/{name}-{uuid.uuid4().hex}"
-                build().write.parquet(draft)
-                if not files.exists(path):
-                    files.rename(jvm.org.apache.hadoop.fs.Path(draft), path)
-            self._frames[name] = self.spark.read.parquet(path.toString())
+            if not self.files.has(name):
+                rows: DataFrame = build() if build else getattr(self, f"_{name}")()
+                draft = f"_drafts/{name}-{uuid.uuid4().hex}"
+                by = None
+                if name in LOGS:
+                    by = "order_month" if name.startswith("fact_") else "load_cut"
+                    if by == "load_cut":
+                        rows = rows.withColumn(by, F.date_format(LOGS[name], "yyyy-MM-dd"))
+                    rows = rows.hint("rebalance", by)  # few files for each cut or month
+                Folder(self.spark, f"{self.files.path}/_schemas").write_new(name, rows.schema.json())
+                writer = rows.write.partitionBy(by) if by else rows.write
+                writer.parquet(f"{self.files.path}/{draft}")
+                self.files.move(draft, name)
+            schema = StructType.fromJson(json.loads(self.files.read(f"_schemas/{name}")))
+            self._frames[name] = self.spark.read.schema(schema).parquet(f"{self.files.path}/{name}").drop("load_cut")
         return self._frames[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """A table of this module after this load."""
+        if self.before and name in LOGS:
+            return self.before.stored(name).unionByName(self.added(name))
+        return self.added(name)
+
+    def without_earlier(self, rows: DataFrame, name: str, key: list[str]) -> DataFrame:
+        """Rows whose key the table ``name`` did not have before."""
+        return rows.join(self.before.stored(name).select(*key), key, "left_anti") if self.before else rows
+
+    def with_waiting(self, rows: DataFrame, name: str) -> DataFrame:
+        """New rows and those that still waited before."""
+        return rows.unionByName(self.before.stored(name).select(*rows.columns)) if self.before else rows
+
     # ------------------------------------------------------------ lookups, customers, promotions
     def _names(self, feed: str, column: str) -> DataFrame:
         return self.feeds[feed].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("name")).agg(F.min(CUT).alias("since"))
@@ -175,12 +215,13 @@ class History:
         return named.select(stable_id("name").alias("order_status_id"), F.col("name").alias("order_status_name"), "since")
 
     def _addresses(self) -> DataFrame:
-        complete = self.feeds["user_feed"].dropna(subset=ADDRESS_REQUIRED)
+        complete = self.new["user_feed"].dropna(subset=ADDRESS_REQUIRED)
         found = complete.groupBy(*ADDRESS_COLS).agg(F.min(CUT).alias("since"))
-        return found.select(stable_id(*ADDRESS_COLS).alias("address_id"), *ADDRESS_COLS, "since")
+        named = found.select(stable_id(*ADDRESS_COLS).alias("address_id"), *ADDRESS_COLS, "since")
+        return self.without_earlier(named, "addresses", ["address_id"])
 
     def _user_rows(self) -> DataFrame:
-        agreed = agreed_rows(self.feeds["user_feed"].where("email is not null"), ["email"], USER_VALUES)
+        agreed = agreed_rows(self.new["user_feed"].where("email is not null"), ["email"], USER_VALUES)
         valid = agreed.dropna(subset=["first_name", "last_name", *ADDRESS_REQUIRED])
         return valid.select("email", CUT, "first_name", "last_name", "phone_number", stable_id(*ADDRESS_COLS).alias("address_id"))
 
@@ -236,7 +277,8 @@ class History:
         return named.select(stable_id("name").alias("category_id"), "name", parent.alias("parent_category_id"), "own", "since")
 
     def _winners(self) -> DataFrame:
-        rows = self.feeds["product_feed"].where("sku is not null")
+        """The row that counts for each stock code of each new snapshot."""
+        rows = self.new["product_feed"].where("sku is not null")
         return best_row_per_key(rows, [CUT, "sku"], snapshot_winner_order())
 
     def _stock_codes(self) -> DataFrame:
@@ -245,33 +287,44 @@ class History:
         A snapshot that would withdraw a product which a line, review or
         property refers to is refused; so are all its other changes.
         """
-        lines = self._ready_lines().groupBy("sku").agg(F.min("ready").alias("ready"))
-        reviews = self._ready_reviews().groupBy("sku").agg(F.min("ready").alias("ready"))
+        lines = self.added("found_orders").where("ready is not null").groupBy("sku").agg(F.min("ready").alias("ready"))
+        reviews = self._found_users().where("ready is not null").groupBy("sku").agg(F.min("ready").alias("ready"))
         used = lines.union(reviews).groupBy("sku").agg(F.min("ready").alias("ready"))
-        described = self._property_rows().groupBy("sku").agg(F.collect_set(CUT).alias("described"))
-        listed = self.stored("winners").groupBy("sku").agg(
+        described = self._agreed_properties().groupBy("sku").agg(F.collect_set(CUT).alias("described"))
+        listed = self.added("winners").groupBy("sku").agg(
             F.collect_set(CUT).alias("listed"), F.collect_set(F.when(F.col("price") > 0, F.col(CUT))).alias("priced")
         )
-        codes = listed.join(used, "sku", "left").join(described, "sku", "left").checkpoint()
+        codes = listed.join(used, "sku", "full").join(described, "sku", "full")
+        if self.before:
+            known = self.before.stored("stock_codes").select("sku", "since", "used", "closed", F.col("ready").alias("was_ready"), F.col("accepted").alias("was_accepted"))
+            codes = codes.join(known, "sku", "full").withColumn("ready", F.least("ready", "was_ready"))
+        else:
+            codes = codes.selectExpr("*", "cast(null as timestamp_ntz) since", "false used", f"cast(null as {SPELLS}) closed", "cast(null as array<timestamp_ntz>) was_accepted")
+        codes = codes.checkpoint()
         refused: list = []
         while True:
-            state = codes.select("sku", self._followed(refused).alias("state"))
+            state = codes.select("*", self._followed(refused).alias("state"))
             first = state.agg(F.min("state.broken")).first()[0]
             if first is None:
                 break
             refused.append(first)
         last = F.when(F.col("state.since").isNotNull(), F.array(F.struct("state.since", F.lit(None).cast("timestamp_ntz").alias("until"))))
-        spells = F.concat("state.spells", F.coalesce(last, F.slice("state.spells", 1, 0)))
+        spells = F.concat("state.closed", F.coalesce(last, F.slice("state.closed", 1, 0)))
         accepted = F.array(*[F.lit(c) for c in self.catalogue_cuts if c not in refused]).cast("array<timestamp_ntz>")
-        return state.select("sku", spells.alias("spells"), accepted.alias("accepted"))
+        return state.select(
+            "sku", "state.since", "state.used", "state.closed", "ready", spells.alias("spells"),
+            F.concat(F.coalesce("was_accepted", F.slice(accepted, 1, 0)), accepted).alias("accepted"),
+        )
 
     def _followed(self, refused: list) -> Column:
-        """A stock code's fate over all cuts, given the refused ones; ``broken`` is
+        """A stock code's fate over the new cuts, given the refused ones; ``broken`` is
         the first other cut that withdraws it while it is in use."""
-        kind = "struct<since:timestamp_ntz,used:boolean,broken:timestamp_ntz,spells:array<struct<since:timestamp_ntz,until:timestamp_ntz>>>"
-        start = F.from_json(F.lit('{"used": false, "spells": []}'), kind)
+        start = F.struct(
+            "since", F.coalesce("used", F.lit(False)).alias("used"), F.lit(None).cast("timestamp_ntz").alias("broken"),
+            F.coalesce("closed", F.array().cast(SPELLS)).alias("closed"),
+        )
         synced = {c for c in self.catalogue_cuts if c not in refused}
-        cuts = F.array(*[F.struct(F.lit(c).cast("timestamp_ntz").alias("cut"), F.lit(c in synced).alias("synced")) for c in self.cuts])
+        cuts = F.array(*[F.struct(F.lit(c).cast("timestamp_ntz").alias("cut"), F.lit(c in synced).alias("synced")) for c in self.new_cuts])
         cuts = cuts.cast("array<struct<cut:timestamp_ntz,synced:boolean>>")
 
         def has(column: str, cut: Column) -> Column:
@@ -291,22 +344,24 @@ class History:
                 since.cast("timestamp_ntz").alias("since"),
                 used.alias("used"),
                 F.coalesce(state["broken"], F.when(gone & state["used"], cut)).alias("broken"),
-                F.when(gone, F.concat(state["spells"], spell)).otherwise(state["spells"]).alias("spells"),
+                F.when(gone, F.concat(state["closed"], spell)).otherwise(state["closed"]).alias("closed"),
             )
 
-        return F.aggregate(cuts, start, follow)
+        return F.aggregate(cuts, start.cast(f"struct<since:timestamp_ntz,used:boolean,broken:timestamp_ntz,closed:{SPELLS}>"), follow)
 
     def _catalogue(self) -> DataFrame:
-        """The winning rows of accepted snapshots, each with the spell it belongs to."""
-        rows = self.stored("winners").join(self.stored("stock_codes"), "sku").where(F.array_contains("accepted", F.col(CUT)))
+        """The winning rows of accepted new snapshots; ``spell`` is the cut since which the product exists."""
+        rows = self.added("winners").join(self.added("stock_codes").select("sku", "spells", "accepted"), "sku").where(F.array_contains("accepted", F.col(CUT)))
         spell = F.filter("spells", lambda s: (s["since"] <= F.col(CUT)) & (s["until"].isNull() | (s["until"] > F.col(CUT))))
-        return rows.withColumn("spell", F.get(spell, 0)).drop("spells", "accepted")
+        return rows.withColumn("spell", F.get(spell, 0)["since"]).drop("spells", "accepted")
 
     def _product_rows(self) -> DataFrame:
+        codes = self.stored("stock_codes").select("sku", "spells")
+        until = F.get(F.filter("spells", lambda s: s["since"] == F.col("spell")), 0)["until"]
         return (
-            self.stored("catalogue").where("price > 0 and spell is not null")
-            .withColumns({"product_id": stable_id("sku", "spell.since"), "since": F.col("spell.since"), "until": F.col("spell.until")})
-            .drop("spell")
+            self.stored("catalogue").where("price > 0 and spell is not null").join(codes, "sku")
+            .withColumns({"product_id": stable_id("sku", "spell"), "since": F.col("spell"), "until": until})
+            .drop("spell", "spells")
         )
 
     def _products(self) -> DataFrame:
@@ -322,35 +377,42 @@ class History:
         )
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
-        """Adds the product and the cut at which rows that are ``ready`` find it."""
+        """Adds the product and the cut at which rows that are ``ready`` find it, null for those that find none."""
         later = F.filter("spells", lambda s: s["until"].isNull() | (s["until"] > F.col("ready")))
         found = F.array_min(F.transform(later, lambda s: F.struct(F.greatest(s["since"], F.col("ready")).alias("at"), s["since"].alias("since"))))
-        codes = self.stored("stock_codes").select("sku", "spells")
-        return rows.join(codes, "sku").withColumn("_found", found).where("_found is not null").select(
-            *rows.columns, F.col("_found.at").alias("loaded_at"), stable_id("sku", "_found.since").alias("product_id")
+        codes = self.added("stock_codes").select("sku", "spells")
+        product = F.when(F.col("_found").isNotNull(), stable_id("sku", "_found.since"))
+        return rows.join(codes, "sku", "left").withColumn("_found", F.when(F.col("ready").isNotNull(), found)).select(
+            *rows.columns, F.col("_found.at").alias("loaded_at"), product.alias("product_id")
         )
 
-    def _property_rows(self) -> DataFrame:
-        rows = self.feeds["property_feed"].where("sku is not null and property_name is not null")
+    def _agreed_properties(self) -> DataFrame:
+        rows = self.new["property_feed"].where("sku is not null and property_name is not null")
         return agreed_rows(rows, ["sku", "property_name"], ["property_value"])
 
-    def _product_properties(self) -> DataFrame:
+    def _property_rows(self) -> DataFrame:
         """Properties load only at the cut that brings them, if the product exists then."""
-        found = self._resolved(self._property_rows().withColumn("ready", F.col(CUT))).where(f"loaded_at = {CUT}")
-        rows = latest(found.drop("ready", "loaded_at"), ["product_id", "sku", "property_name"])
+        found = self._resolved(self._agreed_properties().withColumn("ready", F.col(CUT)))
+        return found.where(f"loaded_at = {CUT}").drop("ready", "loaded_at")
+
+    def _product_properties(self) -> DataFrame:
+        rows = latest(self.stored("property_rows"), ["product_id", "sku", "property_name"])
         return rows.withColumn("property_id", stable_id("product_id", "property_name"))
 
     # ------------------------------------------------------------ orders, lines, reviews
-    def _first_agreed(self) -> DataFrame:
-        """The row that decides an order: its first cut's, unless rows differ there."""
+    def _first_orders(self) -> DataFrame:
+        """The row that decides an order not loaded before: its first cut's, unless rows differ there."""
         key, values = ["email", "created_at"], ["payment_method_name", "order_status_name", "promotion_code"]
-        agreed = agreed_rows(self.feeds["order_feed"].dropna(subset=key), key, values)
-        return agreed.groupBy(*key).agg(F.min_by(F.struct(CUT, *values), CUT).alias("_first")).select(*key, "_first.*")
+        agreed = self.with_waiting(agreed_rows(self.new["order_feed"].dropna(subset=key), key, values), "waiting_orders")
+        first = agreed.groupBy(*key).agg(F.min_by(F.struct(CUT, *values), CUT).alias("_first")).select(*key, "_first.*")
+        return self.without_earlier(first, "orders", key)
+
+    def _waiting_orders(self) -> DataFrame:
+        return self.added("first_orders").join(self.stored("users").select("email"), "email", "left_anti")
 
     def _orders(self) -> DataFrame:
-        first = self._first_agreed()
         users = self.stored("users").select("email", "user_id", "since")
-        orders = first.join(users, "email").withColumn("loaded_at", F.greatest(CUT, "since")).drop("since", CUT)
+        orders = self.added("first_orders").join(users, "email").withColumns({"loaded_at": F.greatest(CUT, "since"), "decided": F.col(CUT)}).drop("since", CUT)
         for table, name, id_column, default in (
             ("payment_methods", "payment_method_name", "payment_method_id", DEFAULT_PAYMENT_METHOD),
             ("order_statuses", "order_status_name", "order_status_id", DEFAULT_ORDER_STATUS),
@@ -371,32 +433,54 @@ class History:
         ).drop("since")
         return plain.unionByName(coded).withColumn("order_id", stable_id("email", "created_at"))
 
-    def _ready_lines(self) -> DataFrame:
-        lines = self.feeds["order_line_feed"].where("sku is not null and quantity > 0")
+    def _found_orders(self) -> DataFrame:
+        """New and waiting lines, with their order and the cut since which both are there."""
+        lines = self.new["order_line_feed"].where("email is not null and created_at is not null and sku is not null and quantity > 0")
         orders = self.stored("orders").select("email", "created_at", "order_id", F.col("loaded_at").alias("_ordered"))
-        return lines.join(orders, ["email", "created_at"]).withColumn("ready", F.greatest(CUT, "_ordered")).drop("_ordered")
+        found = self.with_waiting(lines, "waiting_lines").join(orders, ["email", "created_at"], "left")
+        return found.withColumn("ready", F.when(F.col("order_id").isNotNull(), F.greatest(CUT, "_ordered"))).drop("_ordered")
+
+    def _found_lines(self) -> DataFrame:
+        return self._resolved(self.added("found_orders"))
+
+    def _waiting_lines(self) -> DataFrame:
+        return self.added("found_lines").where("loaded_at is null").select(self.feeds["order_line_feed"].columns)
 
     def _order_details(self) -> DataFrame:
         """The lines that first name a product on an order, repeats included."""
         pair = Window.partitionBy("order_id", "product_id")
-        found = self._resolved(self._ready_lines()).withColumn("_first", F.min("loaded_at").over(pair)).where("loaded_at = _first")
+        found = self.without_earlier(self.added("found_lines").where("loaded_at is not null"), "order_details", ["order_id", "product_id"])
+        found = found.withColumn("_first", F.min("loaded_at").over(pair)).where("loaded_at = _first")
         numbered = found.withColumn("_n", F.row_number().over(pair.orderBy("quantity")))
         return numbered.select(
             stable_id("order_id", "product_id", "_n").alias("order_detail_id"), "order_id", "product_id", "email",
             "created_at", "sku", "quantity", "loaded_at",
         )
 
-    def _ready_reviews(self) -> DataFrame:
+    def _found_users(self) -> DataFrame:
+        """New and waiting reviews, with their customer and the cut since which both are there."""
         users = self.stored("users").select("email", "user_id", "since")
-        valid = self.feeds["review_feed"].where("sku is not null and rating between 1 and 5")
-        return valid.join(users, "email").withColumn("ready", F.greatest(CUT, "since")).drop("since")
+        valid = self.new["review_feed"].where("email is not null and sku is not null and rating between 1 and 5")
+        found = self.with_waiting(valid, "waiting_reviews").join(users, "email", "left")
+        return found.withColumn("ready", F.when(F.col("user_id").isNotNull(), F.greatest(CUT, "since"))).drop("since")
+
+    def _found_reviews(self) -> DataFrame:
+        return self._resolved(self._found_users())
+
+    def _waiting_reviews(self) -> DataFrame:
+        return self.added("found_reviews").where("loaded_at is null").select(self.feeds["review_feed"].columns)
 
     def _reviews(self) -> DataFrame:
-        same = Window.partitionBy("user_id", "product_id", "rating", "comment")
-        found = self._resolved(self._ready_reviews()).withColumn("_first", F.min("loaded_at").over(same)).where("loaded_at = _first")
+        content = ["user_id", "product_id", "rating", "comment"]
+        found = self.added("found_reviews").where("loaded_at is not null").withColumn("_id", stable_id(*content))
+        if self.before:
+            known = self.before.stored("reviews").select(stable_id(*content).alias("_id"))
+            found = found.join(known, "_id", "left_anti")
+        same = Window.partitionBy(*content)
+        found = found.withColumn("_first", F.min("loaded_at").over(same)).where("loaded_at = _first")
         numbered = found.withColumn("_n", F.row_number().over(same.orderBy(CUT)))
         return numbered.select(
-            stable_id("user_id", "product_id", "rating", "comment", "_n").alias("review_id"), "user_id", "product_id",
+            stable_id(*content, "_n").alias("review_id"), "user_id", "product_id",
             "email", "sku", "rating", "comment", "loaded_at",
         )
 
@@ -408,7 +492,7 @@ class History:
         rows = self.stored(name)
         if name == "products":
             rows = rows.where("until is null")
-        return rows.select(*OP_SPECS[name].schema.fieldNames())
+        return rows.select(*OP_COLUMNS[name])
 
     def op_table_at(self, name: str, cut: dt.datetime) -> DataFrame:
         """The rows that a table had after a cut, with the values they have now."""
@@ -417,7 +501,7 @@ class History:
         rows = rows.where(F.col(arrived) <= F.lit(cut))
         if name == "products":
             rows = rows.where(F.col("until").isNull() | (F.col("until") > F.lit(cut)))
-        return rows.select(*OP_SPECS[name].schema.fieldNames())
+        return rows.select(*OP_COLUMNS[name])
 
     def rejects(self) -> DataFrame:
         """Order, line and review rows that never load, with the first reason that applies."""
@@ -428,7 +512,7 @@ class History:
 
         sent = self.feeds["order_feed"]
         differing = sent.select(*key, CUT, *values).distinct().groupBy(*key, CUT).count().where("count > 1").drop("count")
-        refused = differing.join(orders.join(self._first_agreed().select(*key, F.col(CUT).alias("_decided")), key), key, "left")
+        refused = differing.join(self.stored("orders").select(*key, F.col("decided").alias("_decided")), key, "left")
         refused = refused.where(f"_decided is null or {CUT} < _decided").select(*key, CUT, F.lit(True).alias("_refused"))
         order_rows = sent.join(users, "email", "left").join(refused, [*key, CUT], "left").withColumn(
             "reason",
@@ -506,21 +590,29 @@ class History:
         return found.withColumns({"product_key": stable_id("product_id", CUT), "since": F.col(CUT)})
 
     def _priced_lines(self) -> DataFrame:
-        """Order lines at the price in force when they were loaded."""
+        """New order lines at the price in force when they were loaded."""
         prices = self.stored("products").select("product_id", "prices")
-        return self.stored("order_details").join(prices, "product_id").withColumn("unit_price", as_of("prices", "loaded_at")["price"]).drop("prices")
+        return self.added("order_details").join(prices, "product_id").withColumn("unit_price", as_of("prices", "loaded_at")["price"]).drop("prices")
 
     def _fact_sales(self) -> DataFrame:
         """An order as it stood when its first lines were loaded."""
         first = Window.partitionBy("order_id")
         lines = self._priced_lines().withColumn("since", F.min("loaded_at").over(first)).where("loaded_at = since")
-        sums = lines.groupBy("order_id", "since").agg(
+        sums = self.without_earlier(self.line_sums(lines), "fact_sales", ["order_id"])
+        return self.sales_of(sums, F.col("order_date_key").between(*map(F.lit, self.calendar_range)))
+
+    def line_sums(self, lines: DataFrame) -> DataFrame:
+        """Per order and ``since``: items, lines and value at ``unit_price``."""
+        return lines.groupBy("order_id", "since").agg(
             F.sum("quantity").cast("long").alias("total_quantity"), F.count("*").alias("line_count"),
             F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)").alias("_total"),
         )
+
+    def sales_of(self, sums: DataFrame, on_days: Column) -> DataFrame:
+        """Rows of the sales fact for the orders in ``sums``, as things stood at ``since``."""
         customers = self.stored("dim_customer").groupBy("email").agg(F.collect_list(F.struct(CUT, "customer_key")).alias("_versions"))
         orders = self.stored("orders").join(sums, "order_id").withColumn("order_date_key", F.to_date("created_at"))
-        orders = orders.where(F.col("order_date_key").between(*map(F.lit, self.calendar_range))).join(customers, "email", "left")
+        orders = orders.where(on_days).join(customers, "email", "left")
         percents = self.stored("promotions").select("promotion_id", "percents")
         plain = orders.where("promotion_id is null").withColumn("_percent", F.lit(None).cast("decimal(5,2)"))
         coded = orders.where("promotion_id is not null").join(percents, "promotion_id", "left")
@@ -540,18 +632,25 @@ class History:
         )
 
     def _fact_order_details(self) -> DataFrame:
+        return self.sold_lines(self._priced_lines(), self.stored("fact_sales"))
+
+    def sold_lines(self, lines: DataFrame, sales: DataFrame) -> DataFrame:
         """One row per sale and product; products named twice on an order at once are left out."""
         pair = Window.partitionBy("order_id", "product_id")
-        lines = self._priced_lines().withColumn("_n", F.count("*").over(pair)).where("_n = 1")
-        sales = self.stored("fact_sales").select("order_id", "sales_key", "order_month")
+        lines = lines.withColumn("_n", F.count("*").over(pair)).where("_n = 1")
         found = self.stored("dim_product").groupBy("product_id").agg(F.collect_list(F.struct(CUT, "product_key")).alias("_versions"))
-        return lines.join(sales, "order_id").join(found, "product_id", "left").select(
+        return lines.join(sales.select("order_id", "sales_key", "order_month"), "order_id").join(found, "product_id", "left").select(
             stable_id("sales_key", "product_id").alias("order_detail_key"), "sales_key",
             as_of("_versions", "loaded_at")["product_key"].alias("product_key"), "product_id", "email", "created_at", "sku",
             "quantity", "unit_price", (F.col("quantity") * F.col("unit_price")).cast(MEASURE).alias("line_total"),
             "order_month", F.col("loaded_at").alias("since"),
         )
 
+    def current_lines(self) -> DataFrame:
+        """All order lines at the products' prices after the last cut."""
+        prices = self.stored("products").select("product_id", F.col("price").alias("unit_price"))
+        return self.stored("order_details").join(prices, "product_id").withColumn("since", F.lit(self.cuts[-1]).cast("timestamp_ntz"))
+
     def _fact_promotion_effectiveness(self) -> DataFrame:
         lines, orders = self.stored("order_details"), self.stored("orders")
         summary = promotion_summary(orders, lines, self.stored("order_totals"), self.stored("promotions"))
@@ -561,7 +660,63 @@ class History:
 
     def dw_table(self, name: str) -> DataFrame:
         """A warehouse table after the last refresh."""
-        return self.stored(name).select(*DW_SPECS[name].schema.fieldNames())
+        return self.stored(name).select(*DW_COLUMNS[name])
+
+    # ------------------------------------------------------------ what was refused
+    def _issues(self) -> DataFrame:
+        """New feed rows that did not load, or not as they came, with the reason and their key.
+
+        ``waiting`` rows did not load with their own cut and are tried again at every later one.
+        """
+        found = []
+
+        def note(table: str, reason: str, rows: DataFrame, key: list[str]) -> None:
+            item = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+            found.append(rows.select(CUT, F.lit(table).alias("table_name"), F.lit(reason).alias("reason"), item.alias("item")))
+
+        def conflicts(table: str, rows: DataFrame, key: list[str], values: list[str]) -> None:
+            differing = rows.dropna(subset=key).select(*key, CUT, *values).distinct().groupBy(*key, CUT).count().where("count > 1")
+            note(table, "conflict", differing, key)
+
+        new = self.new
+        no_address = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in ADDRESS_REQUIRED])
+        note("addresses", "not_null", new["user_feed"].where(no_address), ["email", *ADDRESS_COLS])
+        note("users", "not_null", new["user_feed"].where(F.col("first_name").isNull() | F.col("last_name").isNull() | no_address), ["email"])
+        conflicts("users", new["user_feed"], ["email"], USER_VALUES)
+        tree = new["category_feed"].select("name", F.col("parent_category_name").alias("parent"), CUT)
+        note("categories", "self_parent", tree.where("name = parent"), ["name"])
+        children = tree.where("name is not null and parent is not null and name != parent")
+        conflicts("categories", children, ["name"], ["parent"])
+        named = self.stored("categories").select(F.col("name").alias("parent"), "since")
+        note("categories", "unknown_parent", children.join(named, "parent", "left").where(f"since is null or since > {CUT}"), ["name", "parent"])
+        conflicts("brands", new["brand_feed"], ["name"], ["description"])
+        promotion = ["discount_percent", "start_date", "end_date", "is_active"]
+        conflicts("promotions", new["promotion_feed"], ["code"], promotion)
+        loaded = self.stored("promotion_rows").select("code", CUT)
+        note("promotions", "rule", new["promotion_feed"].where("code is not null").join(loaded, ["code", CUT], "left_anti"), ["code", *promotion])
+        note("products", "price", self.added("winners").where("price is null or price <= 0"), ["sku", "price"])
+        accepted = self.added("stock_codes").select(F.explode("accepted").alias(CUT)).distinct()
+        note("products", "refused_cut", new["product_feed"].select(CUT).distinct().join(accepted, CUT, "left_anti"), [CUT])
+        conflicts("product_properties", new["property_feed"], ["sku", "property_name"], ["property_value"])
+        known = self.added("property_rows").select("sku", "property_name", CUT)
+        note("product_properties", "unknown_product", self._agreed_properties().join(known, ["sku", "property_name", CUT], "left_anti"), ["sku", "property_name"])
+        order = ["email", "created_at"]
+        conflicts("orders", new["order_feed"], order, ["payment_method_name", "order_status_name", "promotion_code"])
+        fresh = F.col(CUT) >= F.lit(self.new_cuts[0])
+        users = self.stored("users").select("email", "since")
+        late = F.col("loaded_at").isNull() | (F.col("loaded_at") > F.col(CUT))
+        note("orders", "waiting", self.added("first_orders").where(fresh).join(users, "email", "left").where(f"since is null or since > {CUT}"), order)
+        note("order_details", "quantity", new["order_line_feed"].where("quantity is null or quantity <= 0"), [*order, "sku", "quantity"])
+        note("order_details", "waiting", self.added("found_lines").where(fresh & late), [*order, "sku"])
+        pairs = self.added("order_details").groupBy("email", "created_at", "sku", F.col("loaded_at").alias(CUT)).count().where("count > 1")
+        note("order_details", "repeated_pair", pairs, [*order, "sku"])
+        note("reviews", "rule", new["review_feed"].where("rating is null or rating not between 1 and 5"), ["email", "sku", "rating"])
+        note("reviews", "waiting", self.added("found_reviews").where(fresh & late), ["email", "sku"])
+        sold = self.added("order_details").groupBy("order_id").agg(F.min("loaded_at").alias(CUT)).join(self.stored("orders").select("order_id", *order), "order_id")
+        outside = sold.where(~F.to_date("created_at").between(*map(F.lit, self.calendar_range)))
+        note("fact_sales", "outside_calendar", self.without_earlier(outside, "order_details", ["order_id"]), order)
+        note("fact_order_details", "repeated_pair", pairs, [*order, "sku"])
+        return reduce(DataFrame.unionByName, found)
 
     # ------------------------------------------------------------ rows per cut
     def row_counts(self, warehouse: bool) -> DataFrame:

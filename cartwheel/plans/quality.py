@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.columns import FEED_TIME_FORMAT, key_text
 from cartwheel.operators.merge import best_row_per_key
-from cartwheel.plans.operational import snapshot_winner_order
+from cartwheel.plans.history import History
+from cartwheel.plans.layout import snapshot_winner_order
 from cartwheel.plans.pipeline import refresh
 from cartwheel.sources.feeds import FEED_KEYS, FEEDS, read_feed
 
@@ -162,35 +163,46 @@ def check_domain(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ foreign keys
 
+REFERENCES = [
+    ("order_feed", ["email"], "users", ["email"]),
+    ("order_feed", ["payment_method_name"], "payment_methods", ["payment_method_name"]),
+    ("order_feed", ["order_status_name"], "order_statuses", ["order_status_name"]),
+    ("order_feed", ["promotion_code"], "promotions", ["code"]),
+    ("order_line_feed", ["email", "created_at"], "orders", ["email", "created_at"]),
+    ("order_line_feed", ["sku"], "products", ["sku"]),
+    ("review_feed", ["email"], "users", ["email"]),
+    ("review_feed", ["sku"], "products", ["sku"]),
+    ("property_feed", ["sku"], "products", ["sku"]),
+    ("product_feed", ["category_name"], "categories", ["name"]),
+    ("product_feed", ["brand_name"], "brands", ["name"]),
+    ("product_feed", ["availability_status_name"], "availability_statuses", ["availability_status_name"]),
+]
+"""Columns of a feed and the columns of the table that they refer to."""
+
+
+def reference_name(feed: str, columns: list[str], table: str) -> Column:
+    return F.lit(f"{feed}.{'|'.join(columns)}->{table}").alias("reference")
+
+
+def reference_text(columns: list[str]) -> Column:
+    return key_text(*[F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if c == "created_at" else F.col(c) for c in columns])
+
+
+def missing_references(layers: History, feed: str, columns: list[str], table: str, targets: list[str]) -> DataFrame:
+    """Values that find nothing after the last cut, and the rows that carry them; a NULL refers to nothing."""
+    there = layers.op_table(table).select(*[F.col(t).alias(c) for c, t in zip(columns, targets)]).distinct()
+    return layers.feeds[feed].dropna(subset=columns).join(there, columns, "left_anti").groupBy(*columns).agg(F.count("*").alias("rows"))
+
+
 def check_foreign_key(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed references (exact match, NULL passes) that find nothing in the
     operational tables after the last cut, with the rows carrying each."""
     layers = refresh(spark, feed_dir)
-    feeds = layers.feeds
-
-    def missing(feed: str, cols: list[str], table: str, target_cols: list[str]) -> DataFrame:
-        src = feeds[feed].select(*cols)
-        src = src.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        tgt = layers.op_table(table).select(*[F.col(t).alias(c) for c, t in zip(cols, target_cols)]).distinct()
-        miss = src.join(tgt, cols, "left_anti")
-        parts = [F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if c == "created_at" else F.col(c) for c in cols]
-        return miss.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(f"{feed}.{'|'.join(cols)}->{table}").alias("reference"),
-            key_text(*parts).alias("value"), "rows")
-
     return _union([
-        missing("order_feed", ["email"], "users", ["email"]),
-        missing("order_feed", ["payment_method_name"], "payment_methods", ["payment_method_name"]),
-        missing("order_feed", ["order_status_name"], "order_statuses", ["order_status_name"]),
-        missing("order_feed", ["promotion_code"], "promotions", ["code"]),
-        missing("order_line_feed", ["email", "created_at"], "orders", ["email", "created_at"]),
-        missing("order_line_feed", ["sku"], "products", ["sku"]),
-        missing("review_feed", ["email"], "users", ["email"]),
-        missing("review_feed", ["sku"], "products", ["sku"]),
-        missing("property_feed", ["sku"], "products", ["sku"]),
-        missing("product_feed", ["category_name"], "categories", ["name"]),
-        missing("product_feed", ["brand_name"], "brands", ["name"]),
-        missing("product_feed", ["availability_status_name"], "availability_statuses", ["availability_status_name"]),
+        missing_references(layers, feed, columns, table, targets).select(
+            reference_name(feed, columns, table), reference_text(columns).alias("value"), "rows"
+        )
+        for feed, columns, table, targets in REFERENCES
     ])
 
 
@@ -291,3 +303,24 @@ STRICT_REFERENCES = [
     ("review_feed", ["email"], "users", ["email"]),
     ("review_feed", ["sku"], "products", ["sku"]),
 ]
+
+
+def feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per feed, cut and column: rows, NULLs, distinct values, and those that no earlier cut had."""
+    frames = []
+    for feed in FEEDS:
+        rows = read_feed(spark, feed_dir, feed)
+        columns = [c for c in rows.columns if c != "extracted_at"]
+        cells = rows.select("extracted_at", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
+        # A row for each distinct value of a cut; frequent ones are counted before they are shuffled.
+        values = cells.groupBy("extracted_at", "column_name", "value").agg(F.count("*").alias("n"))
+        firsts = cells.groupBy("column_name", "value").agg(F.min("extracted_at").alias("extracted_at")).where("value is not null")
+        new = firsts.groupBy("extracted_at", "column_name").agg(F.count("*").alias("new_values"))
+        counted = values.groupBy("extracted_at", "column_name").agg(
+            F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+        frames.append(counted.join(new, ["extracted_at", "column_name"], "left").select(
+            F.lit(feed).alias("table_name"), "extracted_at", "column_name", "total_rows", "null_rows", "distinct_values",
+            F.coalesce("new_values", F.lit(0)).alias("new_values")))
+    return _union(frames)

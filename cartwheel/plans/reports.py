@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.columns import decimal_text, full_name_lenient, percent_of
 from cartwheel.functions.exact import with_rounded_quotient
-from cartwheel.plans.pipeline import Layers, refresh
+from cartwheel.plans.history import History
+from cartwheel.plans.pipeline import refresh
 
 REVENUE_OLTP = T.DecimalType(20, 2)
 DISCOUNT_EXACT = T.DecimalType(38, 6)
@@ -33,13 +34,13 @@ def status_label(flag: str = "is_active"):
     return F.when(F.coalesce(F.col(flag), F.lit(False)), F.lit("Active")).otherwise(F.lit("Inactive"))
 
 
-def orders_with_totals(layers: Layers) -> DataFrame:
+def orders_with_totals(layers: History) -> DataFrame:
     return layers.op_table("orders").join(layers.op_table("order_totals"), "order_id")
 
 
 # ------------------------------------------------------------ promotion effectiveness
 
-def promotion_effectiveness_oltp_from(layers: Layers) -> DataFrame:
+def promotion_effectiveness_oltp_from(layers: History) -> DataFrame:
     orders = orders_with_totals(layers).filter(F.col("promotion_id").isNotNull())
     promos = layers.op_table("promotions").select("promotion_id", "code", "discount_percent", "is_active")
     rows = orders.join(promos, "promotion_id")
@@ -59,7 +60,7 @@ def promotion_effectiveness_oltp(spark: SparkSession, feed_dir: str) -> DataFram
     return promotion_effectiveness_oltp_from(refresh(spark, feed_dir))
 
 
-def promotion_effectiveness_olap_from(layers: Layers) -> DataFrame:
+def promotion_effectiveness_olap_from(layers: History) -> DataFrame:
     fact = layers.dw_table("fact_promotion_effectiveness").drop("promotion_name")
     dim = layers.dw_table("dim_promotion").select("promotion_key", "promotion_name", "is_active")
     return fact.join(dim, "promotion_key").select(
@@ -76,7 +77,7 @@ def promotion_effectiveness_olap(spark: SparkSession, feed_dir: str) -> DataFram
 
 # ------------------------------------------------------------ revenue by payment
 
-def revenue_by_payment_oltp_from(layers: Layers) -> DataFrame:
+def revenue_by_payment_oltp_from(layers: History) -> DataFrame:
     return (
         orders_with_totals(layers)
         .groupBy("payment_method_name")
@@ -90,7 +91,7 @@ def revenue_by_payment_oltp(spark: SparkSession, feed_dir: str) -> DataFrame:
     return revenue_by_payment_oltp_from(refresh(spark, feed_dir))
 
 
-def revenue_by_payment_olap_from(layers: Layers) -> DataFrame:
+def revenue_by_payment_olap_from(layers: History) -> DataFrame:
     return (
         layers.dw_table("fact_sales")
         .join(layers.dw_table("dim_payment_method"), "payment_method_key")
@@ -107,7 +108,7 @@ def revenue_by_payment_olap(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ customer revenue
 
-def customer_revenue_oltp_from(layers: Layers) -> DataFrame:
+def customer_revenue_oltp_from(layers: History) -> DataFrame:
     users = layers.op_table("users").select("user_id", "email", "first_name", "last_name")
     per_user = orders_with_totals(layers).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -123,7 +124,7 @@ def customer_revenue_oltp(spark: SparkSession, feed_dir: str) -> DataFrame:
     return customer_revenue_oltp_from(refresh(spark, feed_dir))
 
 
-def customer_revenue_olap_from(layers: Layers) -> DataFrame:
+def customer_revenue_olap_from(layers: History) -> DataFrame:
     per_version = layers.dw_table("fact_sales").groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_revenue").alias("_r"))
     cust = layers.dw_table("dim_customer").select("customer_key", "email", "customer_full_name")
@@ -140,7 +141,7 @@ def customer_revenue_olap(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ average discount
 
-def avg_discount_oltp_from(layers: Layers) -> DataFrame:
+def avg_discount_oltp_from(layers: History) -> DataFrame:
     orders = orders_with_totals(layers).filter(F.col("promotion_id").isNotNull())
     promos = layers.op_table("promotions").select("promotion_id", "code", "discount_percent")
     per_promo = orders.join(promos, "promotion_id").groupBy(F.col("code").alias("promotion_code")).agg(
@@ -156,7 +157,7 @@ def avg_discount_oltp(spark: SparkSession, feed_dir: str) -> DataFrame:
     return avg_discount_oltp_from(refresh(spark, feed_dir))
 
 
-def avg_discount_olap_from(layers: Layers) -> DataFrame:
+def avg_discount_olap_from(layers: History) -> DataFrame:
     fact = layers.dw_table("fact_promotion_effectiveness").drop("promotion_name")
     dim = layers.dw_table("dim_promotion").select("promotion_key", "promotion_name")
     rows = fact.join(dim, "promotion_key")
@@ -193,7 +194,7 @@ BI_COLUMNS = [
 ]
 
 
-def combined_performance_from(layers: Layers, compat: bool = False) -> DataFrame:
+def combined_performance_from(layers: History, compat: bool = False) -> DataFrame:
     """One row per sale: calendar, measures, payment and status, the sale's
     line rollup (aggregated before the join) and its promotion with the
     promotion's totals.  With ``compat`` the promotion is looked up by the
@@ -263,7 +264,7 @@ def _long(df: DataFrame, report: str, key: str, measures: list[str], side: str)
     return values.unpivot("report_key", measures, "measure", side).withColumn("report", F.lit(report))
 
 
-def reconcile_layers_from(layers: Layers) -> DataFrame:
+def reconcile_layers_from(layers: History) -> DataFrame:
     """Every (report, key, measure) on which an operational report and its
     warehouse twin disagree, NULL-safely; a key missing on one side shows
     NULL there."""

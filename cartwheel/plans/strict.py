@@ -12,16 +12,18 @@ time, at least one more cut is settled; mostly two or three times are enough.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans import quality
-from cartwheel.plans.history import CUT, History
-from cartwheel.plans.operational import OP_TABLES
+from cartwheel.plans.history import CUT, LAYOUT, History
+from cartwheel.plans.layout import OP_TABLES
+from cartwheel.plans.pipeline import delivered_rows
 from cartwheel.session import apply_job_conf, state_root
-from cartwheel.sources.feeds import FEEDS, read_feed
+from cartwheel.sources.feeds import FEEDS, feed_path, read_feed
 
 
 def own_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -74,11 +76,15 @@ def validated_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     with its number of violations and whether it was written."""
     apply_job_conf(spark)
     feeds = {f: read_feed(spark, feed_dir, f) for f in FEEDS}
+    root = f"{state_root(spark, feed_dir)}/strict"
+    rows = delivered_rows(spark, feeds, [feed_path(feed_dir, f) for f in FEEDS], root)
     own = own_violations(spark, feed_dir).checkpoint()  # a row per feed and cut, like all reports here
     passing = {(r["table_name"], r[CUT]) for r in own.where("n = 0").collect()}
     while True:
         accepted = {f: rows.where(F.col(CUT).isin([c for name, c in passing if name == f])) for f, rows in feeds.items()}
-        loaded = History(spark, accepted, f"{state_root(spark, feed_dir)}/strict")
+        delivered = {f: sorted(c for name, c in passing if name == f) for f in FEEDS}
+        name = hashlib.sha256(repr((LAYOUT, rows, delivered)).encode()).hexdigest()[:16]
+        loaded = History(spark, accepted, f"{root}/{name}", delivered=delivered)
         counted = own.unionByName(unresolved_references(feeds, loaded)).unionByName(refused_deletions(feeds, loaded))
         report = counted.groupBy("table_name", CUT).agg(F.sum("n").cast("long").alias("violations")).checkpoint()
         before, passing = passing, {(r["table_name"], r[CUT]) for r in report.where("violations = 0").collect()}

@@ -163,3 +163,24 @@ def order_value_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
         change.alias("value_change"),
         "lines_before_catalogue",
     )
+
+
+def promotion_new_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers that each promotion won with their first order, and what they spent then and later."""
+    layers = refresh(spark, feed_dir)
+    orders = layers.op_table("orders").join(layers.op_table("order_totals"), "order_id")
+    # One row for each customer: the first order's promotion, and sums over all orders.
+    customers = orders.groupBy("email").agg(
+        F.min_by(F.struct("promotion_code", "total_amount"), "created_at").alias("first"),
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
+    )
+    money = F.lit(0).cast("decimal(28,2)")
+    won = customers.groupBy(F.col("first.promotion_code").alias("promotion_code")).agg(
+        F.count("*").alias("new_customers"), F.count_if(F.col("orders") > 1).alias("returning_customers"),
+        F.sum("first.total_amount").cast("decimal(28,2)").alias("first_revenue"), F.sum(F.col("orders") - 1).alias("later_orders"),
+        F.sum(F.col("revenue") - F.col("first.total_amount")).cast("decimal(28,2)").alias("later_revenue"),
+    )
+    used = orders.select(F.col("promotion_code").alias("used")).distinct()
+    found = used.join(won, F.col("used").eqNullSafe(F.col("promotion_code")), "left")
+    counts = ["new_customers", "returning_customers", "first_revenue", "later_orders", "later_revenue"]
+    return found.select(F.col("used").alias("promotion_code"), *[F.coalesce(c, money if c.endswith("revenue") else F.lit(0)).alias(c) for c in counts])

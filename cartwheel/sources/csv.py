@@ -22,42 +22,21 @@ from cartwheel.sources.feeds import FEED_SCHEMAS
 EMPTY_MARK = "\u0001empty\u0001"
 
 
+def csv_options() -> dict[str, object]:
+    return {
+        "header": True, "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": FEED_TIME_FORMAT,
+        "timestampFormat": FEED_TIME_FORMAT,
+    }
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    (
-        df.write.option("header", True)
-        .option("sep", ",")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", FEED_TIME_FORMAT)
-        .option("timestampFormat", FEED_TIME_FORMAT)
-        .csv(path)
-    )
+    df.write.options(**csv_options()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("sep", ",")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("emptyValue", EMPTY_MARK)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", FEED_TIME_FORMAT)
-        .option("timestampFormat", FEED_TIME_FORMAT)
-        .csv(path)
-    )
+    options = csv_options() | {"emptyValue": EMPTY_MARK}
+    raw = spark.read.schema(schema).options(**options, enforceSchema=True, multiLine=True, mode="FAILFAST").csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)

@@ -1,144 +1,117 @@
 """Streaming order, line and daily-count jobs.
 
-Each job reads its feed with ``readStream`` and handles micro-batches in
-``foreachBatch``.  A micro-batch's work is committed to a
-:class:`SnapshotStore` under the batch id, so a batch replayed after a
-failure is recognised and skipped; the stream's own checkpoint records which
-input files were consumed.  Together a stop and restart neither loses nor
-repeats rows.
-
-The order and line loads apply whole cuts: rows of the newest cut in a batch
-are held back (in a committed table) until a later cut or the end of the
-input shows that the cut is complete, and each cut is then decided with the
-same per-cut logic as the batch load, against the operational tables as they
-stood after that cut.
+Each job reads its feed with ``readStream`` and lands every micro-batch as files
+under the batch's number, so a batch that is replayed after a failure is
+recognised.  The order and line loads then run the same load as the batch jobs
+over what has landed, for whole cuts: a cut is decided when a later one has begun
+to arrive, or at the end if the caller says that the delivery is complete.  Rows
+that refer to something unknown wait and are tried again at every later cut,
+whether or not that cut brings rows of the stream's own feed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from cartwheel.plans import operational as op
-from cartwheel.plans.pipeline import refresh
-from cartwheel.session import state_root
-from cartwheel.sources.feeds import feed_path
-from cartwheel.sources.store import SnapshotStore, TableSpec, TableState
+from cartwheel.plans.history import CUT, LAYOUT, History
+from cartwheel.plans.pipeline import delivered_rows, load
+from cartwheel.session import apply_job_conf, state_root
+from cartwheel.sources.feeds import FEED_SCHEMAS, FEEDS, feed_path, read_feed
+from cartwheel.sources.files import Folder
 
-EPOCH = dt.datetime(1970, 1, 1)
 
+class Landing:
+    """Rows of micro-batches, each batch stored once."""
 
-def feed_stream(reader, feed_dir: str, feed: str) -> DataFrame:
-    """A feed as a file stream: a feed stored as a folder of Parquet files is
-    streamed file by file; a feed stored as one file is picked out of the
-    feed folder by name."""
-    import os
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.schema = spark, schema
+        self.files = Folder(spark, f"{root}/landed")
 
+    def land(self, rows: DataFrame, batch: int) -> None:
+        name = f"batch={batch}"
+        if not self.files.has(name):
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.files.path}/{draft}")
+            self.files.move(draft, name)
+
+    def rows(self) -> DataFrame:
+        if not self.files.names():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.files.path).select(self.schema.fieldNames())
+
+
+def follow(spark: SparkSession, feed_dir: str, feed: str, root: str, handle: Callable[[DataFrame, int], None], files_at_once: int | None) -> None:
+    """Passes what has arrived of a feed since the last run on, in micro-batches."""
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
     path = feed_path(feed_dir, feed)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(feed_dir)
-    return reader.parquet(path)
-
-
-class CutStream:
-    """Applies one per-cut loader to a feed read as a stream."""
-
-    def __init__(self, spark: SparkSession, feed_dir: str, feed: str, feed_schema: T.StructType,
-                 loader, own_tables: list[str], op_tables: list[str], name: str,
-                 max_files_per_trigger: int | None = None):
-        self.spark = spark
-        self.feed_dir = feed_dir
-        self.feed = feed
-        self.feed_schema = feed_schema
-        self.loader = loader
-        self.op_tables = op_tables
-        self.layers = refresh(spark, feed_dir)
-        root = f"{state_root(spark, feed_dir)}/streams/{name}"
-        specs = {t: op.OP_SPECS[t] for t in own_tables + ["issues"]}
-        specs["held"] = TableSpec("held", feed_schema)
-        self.store = SnapshotStore(spark, root, specs)
-        self.checkpoint = f"{root}/_checkpoint"
-        self.max_files = max_files_per_trigger
-
-    def _apply_cut(self, states: dict, rows: DataFrame, cut) -> dict:
-        given = {t: self.layers.op_table_at(t, cut) for t in self.op_tables}
-        ctx = op.CutContext(self.spark, self.store, {self.feed: rows}, {self.feed: {cut: 1}}, states, cut,
-                            self.layers.cuts.index(cut) + 1, given)
-        self.loader(ctx)
-        ctx.flush_issues()
-        ctx.release()
-        return ctx.states
-
-    def _process(self, batch: DataFrame, last_only: bool, marker: str) -> None:
-        last, states = self.store.state_at()
-        held = self.store.read("held", states.get("held"))
-        rows = held.unionByName(batch.select(*self.feed_schema.fieldNames()))
-        cuts = [r["extracted_at"] for r in rows.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-        ready = cuts if last_only else cuts[:-1]
-        for cut in ready:
-            states = self._apply_cut(states, rows.filter(F.col("extracted_at") == F.lit(cut)), cut)
-        keep = rows.filter(F.lit(False)) if last_only or not cuts else rows.filter(
-            F.col("extracted_at") == F.lit(cuts[-1]))
-        states["held"] = self.store.write_snapshot("held", keep, last + 1)
-        # The batch marker is committed with the tables, so a replayed batch is recognised.
-        states["_batch"] = TableState("marker", [marker], 0)
-        self.store.commit(last + 1, ready[-1] if ready else EPOCH, states)
-
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch-{batch_id}"
-        if self._seen(marker):
-            return
-        self._process(batch, last_only=False, marker=marker)
-
-    def _seen(self, marker: str) -> bool:
-        log = self.store.commit_log()
-        return not log.filter((F.col("table_name") == "_batch") & F.array_contains("write_ids", marker)).isEmpty()
-
-    def run(self) -> None:
-        reader = self.spark.readStream.schema(self.feed_schema)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        stream = feed_stream(reader, self.feed_dir, self.feed)
-        query = (stream.writeStream.foreachBatch(self._batch).option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        # The input is exhausted: the held cut is complete.
-        _, states = self.store.state_at()
-        held = self.store.read("held", states.get("held"))
-        if states.get("held") is not None and not held.isEmpty():
-            self._process(held.filter(F.lit(False)), last_only=True, marker="end-of-input")
-
-    def table(self, name: str) -> DataFrame:
-        _, states = self.store.state_at()
-        return self.store.read(name, states.get(name))
-
-
-def stream_order_load(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order load fed by ``readStream`` over the order feed; the final
-    table equals the batch load whatever the micro-batch sizes."""
-    job = CutStream(spark, feed_dir, "order_feed", op.ORDER_FEED_SCHEMA, op.load_orders,
-                    ["orders", "pending_orders"], ["users", "payment_methods", "order_statuses", "promotions"],
-                    "order_load", max_files_per_trigger)
-    job.run()
-    return job.table("orders").select("email", "created_at", "payment_method_name", "order_status_name",
-                                      "promotion_code")
-
-
-def stream_order_line_load(spark: SparkSession, feed_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order-line load fed by ``readStream``; lines arriving before their
-    order wait in the stream's pending table until it arrives."""
-    job = CutStream(spark, feed_dir, "order_line_feed", op.LINE_FEED_SCHEMA, op.load_order_details,
-                    ["order_details", "pending_lines"], ["orders", "products"], "order_line_load",
-                    max_files_per_trigger)
-    job.run()
-    return job.table("order_details").select("email", "created_at", "sku", "quantity")
-
-
-# DuckDB statement of the final daily counts over the whole order feed.
+    if Folder(spark, path).is_file():  # a file stream watches folders, so a single file is picked out by its name
+        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(feed_dir)
+    else:
+        stream = reader.parquet(path)
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+    query.start().awaitTermination()
+
+
+def _stream_load(
+    spark: SparkSession, feed_dir: str, feed: str, tables: list[str], files_at_once: int | None, complete: bool
+) -> History | None:
+    apply_job_conf(spark)
+    root = f"{state_root(spark, feed_dir)}/streams-{LAYOUT}/{feed}"
+    landing = Landing(spark, root, read_feed(spark, feed_dir, feed).schema)
+
+    def decide(before: dt.datetime | None) -> History | None:
+        """Loads all delivered cuts, or those before a time."""
+        feeds = {name: read_feed(spark, feed_dir, name) for name in FEEDS} | {feed: landing.rows()}
+        delivered = delivered_rows(spark, feeds, [feed_path(feed_dir, f) for f in FEEDS if f != feed] + [landing.files.path], root)
+        ready = [c for rows in delivered.values() for c in rows if before is None or c < before.isoformat()]
+        return load(spark, feeds, delivered, root, until=dt.datetime.fromisoformat(max(ready)), tables=tables) if ready else None
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        landing.land(rows, batch)
+        newest = landing.rows().agg(F.max(CUT)).first()[0]
+        if newest:
+            decide(newest)
+
+    follow(spark, feed_dir, feed, root, handle, files_at_once)
+    return decide(None if complete else landing.rows().agg(F.max(CUT)).first()[0] or dt.datetime.min)
+
+
+def stream_order_load(
+    spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None, complete: bool = True
+) -> DataFrame:
+    """The order load fed by ``readStream``; equals the batch load whatever the micro-batches.
+
+    ``complete`` says that the last cut in the folder has arrived as a whole.
+    """
+    layers = _stream_load(spark, feed_dir, "order_feed", ["orders", "waiting_orders"], max_files_per_trigger, complete)
+    columns = ["email", "created_at", "payment_method_name", "order_status_name", "promotion_code"]
+    if layers is None:
+        return spark.createDataFrame([], FEED_SCHEMAS["order_feed"]).select(columns)
+    return layers.op_table("orders").select(columns)
+
+
+def stream_order_line_load(
+    spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None, complete: bool = True
+) -> DataFrame:
+    """The order-line load fed by ``readStream``; lines that come before their order or product wait for it."""
+    tables = ["order_details", "waiting_lines", "stock_codes"]
+    layers = _stream_load(spark, feed_dir, "order_line_feed", tables, max_files_per_trigger, complete)
+    columns = ["email", "created_at", "sku", "quantity"]
+    if layers is None:
+        return spark.createDataFrame([], FEED_SCHEMAS["order_line_feed"]).select(columns)
+    return layers.op_table("order_details").select(columns)
+
+
+# The final daily counts over the whole order feed.
 DAILY_ORDER_COUNTS_SQL = """
 select cast(created_at as date) as order_date,
        count(distinct (email, created_at)) as orders,
@@ -148,53 +121,20 @@ where email is not null and created_at is not null
 group by 1
 """
 
-DAILY_SPECS = {
-    "seen_orders": TableSpec("seen_orders", T.StructType([
-        T.StructField("email", T.StringType()), T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("order_date", T.DateType())]), layout="append", partition_by=["order_date"]),
-    "daily_counts": TableSpec("daily_counts", T.StructType([
-        T.StructField("order_date", T.DateType()), T.StructField("orders", T.LongType()),
-        T.StructField("customers", T.LongType())])),
-}
-
 
 def stream_daily_order_counts(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct orders and customers per order date over the order feed read
-    as a stream.  Each micro-batch adds its unseen orders to a table of seen
-    orders (partitioned by order date) and recounts only the dates it
-    touched, so late rows update their own date and repeats count once."""
-    root = f"{state_root(spark, feed_dir)}/streams/daily_order_counts"
-    store = SnapshotStore(spark, root, DAILY_SPECS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch-{batch_id}"
-        log = store.commit_log()
-        if not log.filter((F.col("table_name") == "_batch") & F.array_contains("write_ids", marker)).isEmpty():
-            return
-        last, states = store.state_at()
-        seen = store.read("seen_orders", states.get("seen_orders"))
-        keys = batch.filter(F.col("email").isNotNull() & F.col("created_at").isNotNull()).select(
-            "email", "created_at").distinct()
-        new = keys.join(seen.select("email", "created_at"), ["email", "created_at"], "left_anti").withColumn(
-            "order_date", F.to_date("created_at"))
-        states["seen_orders"] = store.append("seen_orders", new, last + 1, states.get("seen_orders"))
-        seen = store.read("seen_orders", states["seen_orders"])
-        touched = store.read("seen_orders", TableState("append", states["seen_orders"].write_ids[-1:], 0)).select(
-            "order_date").distinct()
-        recount = seen.join(touched, "order_date", "left_semi").groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("orders"), F.count_distinct("email").alias("customers"))
-        old = store.read("daily_counts", states.get("daily_counts"))
-        states["daily_counts"] = store.write_snapshot(
-            "daily_counts", old.join(touched, "order_date", "left_anti").unionByName(recount), last + 1)
-        states["_batch"] = TableState("marker", [marker], 0)
-        store.commit(last + 1, EPOCH, states)
-
-    reader = spark.readStream.schema(op.ORDER_FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = feed_stream(reader, feed_dir, "order_feed")
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    _, states = store.state_at()
-    return store.read("daily_counts", states.get("daily_counts"))
+    """Distinct orders and customers per order date over the order feed read as a stream.
+
+    Each micro-batch lands its distinct orders; those sent again, in the same
+    batch or later, count once in their date.
+    """
+    apply_job_conf(spark)
+    root = f"{state_root(spark, feed_dir)}/streams-{LAYOUT}/daily_order_counts"
+    landing = Landing(spark, root, StructType.fromDDL("email string, created_at timestamp_ntz"))
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        landing.land(rows.select("email", "created_at").dropna().distinct(), batch)
+
+    follow(spark, feed_dir, "order_feed", root, handle, max_files_per_trigger)
+    orders = landing.rows().distinct().groupBy(F.to_date("created_at").alias("order_date"), "email").agg(F.count("*").alias("n"))
+    return orders.groupBy("order_date").agg(F.sum("n").alias("orders"), F.count("*").alias("customers"))

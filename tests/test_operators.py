@@ -1,4 +1,4 @@
-"""Merge, versioning, id and exact-arithmetic operators on small frames."""
+"""Row choice, versioning, text and exact-arithmetic functions on small frames."""
 
 import datetime as dt
 from decimal import Decimal
@@ -7,36 +7,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import decimal_text, full_name_lenient, full_name_strict, parse_feed_date
 from cartwheel.functions.exact import with_rounded_quotient
-from cartwheel.operators.ids import with_new_ids
-from cartwheel.operators.merge import best_row_per_key, insert_new_keys, single_row_per_key, upsert
-from cartwheel.operators.versioning import scd2_merge
+from cartwheel.operators.merge import best_row_per_key
 from cartwheel.plans.analytics import tree_paths
-from cartwheel.plans.operational import snapshot_winner_order
-
-
-def test_upsert_overwrites_with_null_and_keeps_ids(spark):
-    target = spark.createDataFrame([(1, "a", "old"), (2, "b", "keep")], "id long, k string, v string")
-    batch = spark.createDataFrame([("a", None), ("c", "new")], "k string, v string")
-    out = {r["k"]: r for r in upsert(target, batch, ["k"], "id", 1, 0).collect()}
-    assert out["a"]["id"] == 1 and out["a"]["v"] is None
-    assert out["b"]["v"] == "keep"
-    assert out["c"]["id"] not in (1, 2)
-
-
-def test_insert_new_keys_adds_each_unseen_key_once(spark):
-    target = spark.createDataFrame([(1, "x")], "id long, name string")
-    names = spark.createDataFrame([("x",), ("y",), ("y",), ("Y",)], "name string")
-    out = insert_new_keys(target, names, ["name"], "id", 2, 0).collect()
-    assert sorted(r["name"] for r in out) == ["Y", "x", "y"]
-    assert len({r["id"] for r in out}) == 3
-
-
-def test_single_row_per_key_splits_conflicts(spark):
-    batch = spark.createDataFrame(
-        [("a", "1"), ("a", "1"), ("b", "1"), ("b", "2"), ("c", None), ("c", None)], "k string, v string")
-    agreed, conflicts = single_row_per_key(batch, ["k"], ["v"])
-    assert sorted((r["k"], r["v"]) for r in agreed.collect()) == [("a", "1"), ("c", None)]
-    assert [r["k"] for r in conflicts.collect()] == ["b"]
+from cartwheel.plans.history import versions
+from cartwheel.plans.layout import snapshot_winner_order
 
 
 def test_snapshot_winner_prefers_in_stock_then_null_price(spark):
@@ -56,33 +30,6 @@ def test_snapshot_winner_prefers_in_stock_then_null_price(spark):
     assert out["S2"]["price"] is None
 
 
-def test_scd2_merge_versions_on_null_safe_change(spark):
-    t0 = dt.datetime(2024, 1, 1)
-    t1 = dt.datetime(2024, 2, 1)
-    schema = ("key long, email string, phone string, record_start_date timestamp_ntz, "
-              "record_end_date timestamp_ntz, is_active boolean")
-    dim = spark.createDataFrame([], schema)
-    src0 = spark.createDataFrame([("a", "1"), ("b", None)], "email string, phone string")
-    dim = scd2_merge(dim, src0, "email", ["phone"], "key", t0, 1, 0)
-    src1 = spark.createDataFrame([("a", None), ("b", None), ("c", "3")], "email string, phone string")
-    dim = scd2_merge(dim, src1, "email", ["phone"], "key", t1, 2, 0)
-    rows = sorted(dim.collect(), key=lambda r: (r["email"], r["record_start_date"]))
-    a = [r for r in rows if r["email"] == "a"]
-    assert len(a) == 2
-    assert a[0]["record_end_date"] == t1 and not a[0]["is_active"]
-    assert a[1]["record_start_date"] == t1 and a[1]["is_active"] and a[1]["phone"] is None
-    assert len([r for r in rows if r["email"] == "b"]) == 1
-    assert len({r["key"] for r in rows}) == len(rows)
-
-
-def test_new_ids_are_distinct_across_partitions_and_steps(spark):
-    df = spark.range(0, 5000, numPartitions=7)
-    a = with_new_ids(df, "id2", 3, 1)
-    b = with_new_ids(df, "id2", 3, 2)
-    ids = [r["id2"] for r in a.union(b).collect()]
-    assert len(set(ids)) == 10000 and min(ids) > 0
-
-
 def test_rounded_quotient_is_exact_and_half_away_from_zero(spark):
     df = spark.createDataFrame(
         [(Decimal("0.005"), 1), (Decimal("1.00"), 3), (Decimal("-0.125"), 1), (Decimal("2"), 0)],
@@ -111,3 +58,11 @@ def test_tree_paths_depth_and_cycles(spark):
     assert out[3]["names"] == ["Face", "Serums", "Vitamin C"] and not out[3]["in_cycle"]
     assert out[1]["names"] == ["Face"]
     assert out[4]["in_cycle"] and out[5]["in_cycle"] and out[6]["in_cycle"]
+
+
+def test_versions_follow_changes_and_nulls(spark):
+    t0, t1, t2 = (dt.datetime(2024, m, 1) for m in (1, 2, 3))
+    rows = [("a", t0, "1"), ("a", t1, None), ("a", t2, None), ("b", t0, None), ("b", t2, None), ("c", t1, "3")]
+    found = versions(spark.createDataFrame(rows, "email string, extracted_at timestamp_ntz, phone string"), "email", ["phone"]).collect()
+    assert sorted((r.email, r.record_start_date, r.record_end_date, r.is_active) for r in found) == [
+        ("a", t0, t1, False), ("a", t1, None, True), ("b", t0, None, True), ("c", t1, None, True)]

@@ -6,16 +6,18 @@ All names, emails and phone numbers below are made up for the test.
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import analytics, reports, strict, tables, trends
-from cartwheel.plans.operational import OP_TABLES, OperationalRun
-from cartwheel.plans.pipeline import load_cut_by_cut, refresh
+from cartwheel.plans.history import History
+from cartwheel.plans.layout import DW_TABLES, OP_TABLES
+from cartwheel.plans.pipeline import refresh
 from cartwheel.sources.csv import write_csv
 from cartwheel.sources.feeds import FEED_SCHEMAS
-from cartwheel.plans.warehouse import DW_TABLES
+from cartwheel.streaming.loads import stream_daily_order_counts, stream_order_line_load, stream_order_load
 
 C1 = dt.datetime(2024, 2, 1, 2, 0)
 C2 = dt.datetime(2024, 3, 1, 2, 0)
@@ -114,12 +116,6 @@ def layers(spark, feed_dir, tmp_path_factory):
     return refresh(spark, feed_dir, root)
 
 
-@pytest.fixture(scope="module")
-def logged(spark, feed_dir, tmp_path_factory):
-    """The same feeds loaded cut by cut, which logs every refused row."""
-    return load_cut_by_cut(spark, feed_dir, str(tmp_path_factory.mktemp("logged")))
-
-
 def rows_by(df, *key):
     return {tuple(r[k] for k in key) if len(key) > 1 else r[key[0]]: r for r in df.collect()}
 
@@ -135,25 +131,25 @@ def test_users_upsert_conflict_and_rejects(layers):
     assert users["a@example.test"]["address_id"] == a_addr["address_id"]
 
 
-def test_categories_any_depth_and_rejects(layers, logged):
+def test_categories_any_depth_and_rejects(layers):
     cats = rows_by(layers.op_table("categories"), "name")
     assert cats["Vitamin C"]["parent_category_id"] == cats["Serums"]["category_id"]
     assert cats["Serums"]["parent_category_id"] == cats["Face"]["category_id"]
     assert "Orphan" not in cats
     assert cats["Lips"]["parent_category_id"] is None
-    reasons = {r["reason"] for r in logged.op_table("issues").filter(F.col("feed") == "category_feed").collect()}
-    assert reasons == {"self_parent", "parent_not_found", "conflict"} and "Torn" not in cats
+    reasons = {r["reason"] for r in layers.stored("issues").filter(F.col("table_name") == "categories").collect()}
+    assert reasons == {"self_parent", "unknown_parent", "conflict"} and "Torn" not in cats
 
 
-def test_products_best_row_stubs_and_refused_cut(layers, logged):
+def test_products_best_row_stubs_and_refused_cut(layers):
     prods = rows_by(layers.op_table("products"), "sku")
     assert set(prods) == {"P1", "P2", "P4"}
     assert prods["P1"]["price"] == D("12.00")
     brands = rows_by(layers.op_table("brands"), "name")
     assert brands["NewBrand"]["description"] is None and brands["Luma"]["description"] is None
     assert "Preorder" in rows_by(layers.op_table("availability_statuses"), "availability_status_name")
-    refused = logged.op_table("issues").filter(F.col("reason") == "refused_delete").collect()
-    assert [r["sku"] for r in refused] == ["P2"]
+    refused = layers.stored("issues").filter(F.col("reason") == "refused_cut").collect()
+    assert [r["extracted_at"] for r in refused] == [C3]
 
 
 def test_promotions_typed_and_rejected(layers):
@@ -220,24 +216,7 @@ def test_reports_and_reconciliation(layers, spark, feed_dir):
     assert spark.table("combined_performance").count() == view.count()
 
 
-def test_restart_gives_the_same_tables(spark, feed_dir, tmp_path_factory, layers):
-    root = str(tmp_path_factory.mktemp("restart"))
-    OperationalRun(spark, feed_dir, root).run(stop_after=1)
-    resumed = OperationalRun(spark, feed_dir, root)
-    resumed.run()
-    for name, cols in [("users", ["email", "first_name", "last_name", "phone_number"]),
-                       ("orders", ["email", "created_at", "order_status_name"]),
-                       ("order_details", ["email", "created_at", "sku", "quantity"])]:
-        a = sorted(tuple(r) for r in resumed.table(name).select(*cols).collect())
-        b = sorted(tuple(r) for r in layers.op_table(name).select(*cols).collect())
-        assert a == b
-    counts = resumed.row_counts().filter(F.col("table_name") == "orders").orderBy("extracted_at").collect()
-    assert [r["row_count"] for r in counts] == [1, 3, 3]
-
-
 def test_streams_match_batch_loads_one_file_per_batch(spark, feed_dir, layers, tmp_path_factory):
-    from cartwheel.streaming.loads import stream_daily_order_counts, stream_order_line_load, stream_order_load
-
     # The same feeds, with orders and lines stored as one file per cut so the
     # stream sees several micro-batches.
     d = str(tmp_path_factory.mktemp("stream_feeds"))
@@ -262,31 +241,6 @@ def test_streams_match_batch_loads_one_file_per_batch(spark, feed_dir, layers, t
     assert again.count() == orders.count()
 
 
-def test_rerun_after_completion_changes_nothing(logged):
-    before = logged.op.store.commit_log().count()
-    dw_before = logged.dw.store.commit_log().count()
-    from cartwheel.plans.pipeline import run_pipelined
-
-    run_pipelined(logged.op, logged.dw)
-    assert logged.op.store.commit_log().count() == before
-    assert logged.dw.store.commit_log().count() == dw_before
-
-
-def without_ids(df):
-    """Rows with ids and keys replaced by whether they are there."""
-    ids = {c for c in df.columns if c.endswith(("_id", "_key")) and not c.endswith("date_key")}
-    return sorted(repr([r[c] is None if c in ids else r[c] for c in df.columns]) for r in df.collect())
-
-
-def test_all_cuts_at_once_equal_cut_by_cut(layers, logged):
-    for name in [*OP_TABLES, "order_totals"]:
-        assert without_ids(layers.op_table(name)) == without_ids(logged.op_table(name)), name
-    for name in DW_TABLES:
-        assert without_ids(layers.dw_table(name)) == without_ids(logged.dw_table(name)), name
-    assert sorted(layers.row_counts(False).collect()) == sorted(logged.op.row_counts().collect())
-    assert sorted(layers.row_counts(True).collect()) == sorted(logged.dw.row_counts().collect())
-
-
 def test_later_delivery_is_loaded_and_ids_stay(spark, layers, tmp_path_factory):
     d, root = str(tmp_path_factory.mktemp("growing")), str(tmp_path_factory.mktemp("growing_state"))
     for cuts in ([C1], [C2, C3]):
@@ -414,3 +368,45 @@ def test_strict_load_judges_references_by_what_it_has_written(spark, tmp_path_fa
         ("order_line", C1): 0, ("order_line", C2): 1,  # and so was this order's
         ("order_line", C3): 1,  # P2 is gone
     }
+
+
+def files_under(path):
+    return {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+
+
+def test_each_delivery_adds_its_own_cuts_only(spark, feed_dir, layers, tmp_path_factory, monkeypatch):
+    root = str(tmp_path_factory.mktemp("steps"))
+    assert refresh(spark, feed_dir, root, until=C1).op_table("orders").count() == 1
+    first = files_under(root)
+
+    def fail(self):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(History, "_fact_sales", fail)
+        with pytest.raises(RuntimeError, match="stopped"):  # nothing is marked, so nothing counts
+            refresh(spark, feed_dir, root, until=C2)
+    for cut in (C2, None):
+        loaded = refresh(spark, feed_dir, root, until=cut)
+    assert {p: files_under(root).get(p) for p in first} == first
+    marks = [p.name for p in Path(root).rglob("marks/2*")]
+    assert len(marks) == 3
+    for name in OP_TABLES:
+        assert sorted(map(repr, loaded.op_table(name).collect())) == sorted(map(repr, layers.op_table(name).collect())), name
+    for name in DW_TABLES:
+        assert sorted(map(repr, loaded.dw_table(name).collect())) == sorted(map(repr, layers.dw_table(name).collect())), name
+    for warehouse in (True, False):
+        assert sorted(loaded.row_counts(warehouse).collect()) == sorted(layers.row_counts(warehouse).collect())
+    assert sorted(loaded.stored("issues").collect()) == sorted(layers.stored("issues").collect())
+
+
+def test_stream_decides_whole_cuts_and_retries_at_all(spark, tmp_path_factory):
+    d = str(tmp_path_factory.mktemp("late_customer"))
+    late = {"order_feed": [("new@example.test", T1, "PayPal", "Pending", None, C1)], "order_line_feed": [("new@example.test", T1, "P1", 1, C1)],
+            "user_feed": [("new@example.test", "New", "One", None, *ADDR_A, C2)], "review_feed": [], "property_feed": []}
+    for name, rows in (FEEDS | late).items():
+        kept = [r for r in rows if r[-1] in (C1, C2)]
+        spark.createDataFrame(kept, SCHEMAS[name]).coalesce(1).write.parquet(f"{d}/{name}.parquet")
+    assert stream_order_load(spark, d, complete=False).count() == 0  # the first cut may still go on
+    assert [r.email for r in stream_order_load(spark, d).collect()] == ["new@example.test"]
+    assert [r.sku for r in stream_order_line_load(spark, d).collect()] == ["P1"]
