@@ -186,23 +186,25 @@ def _dealer(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
 
     def block(keys: np.ndarray, versions: np.ndarray, limits: np.ndarray, data: np.ndarray, begin: int) -> Iterator[pa.RecordBatch]:
         least = _by_parts(_least_gram, data, window)
-        at = np.arange(begin, begin + len(least))
+        at = np.arange(len(least), dtype=np.int32)
         inside = np.diff(np.clip(limits, begin, begin + len(least)))
-        text = np.repeat(np.arange(len(inside)), inside)
-        fits = at + window <= limits[text + 1]
+        text = np.repeat(np.arange(len(inside), dtype=np.int32), inside)
+        last = np.clip(limits[1:] - window - begin, -1, len(least)).astype(np.int32)
+        fits = at <= last[text]
         at, text, least = at[fits], text[fits], least[fits]
         starts, counts = _groups(text, least) if len(at) else (at, at)
-        of = text[starts]
+        of, at, least = text[starts], at[starts].astype(np.int64), least[starts]
+        del text, fits
         pieces = pd.DataFrame(
             {
-                "key": keys[of], "version": versions[of], "begin": at[starts] - limits[of], "count": counts,
-                "bucket": (least[starts] % np.uint32(buckets)).astype(np.int32),
-                "shelf": (least[starts] // np.uint32(buckets) % np.uint32(SHELVES)).astype(np.uint8),
+                "key": keys[of], "version": versions[of], "begin": at + begin - limits[of], "count": counts,
+                "bucket": (least % np.uint32(buckets)).astype(np.int32),
+                "shelf": (least // np.uint32(buckets) % np.uint32(SHELVES)).astype(np.uint8),
             }
         )
         content = np.empty(len(pieces), object)
         whole = data.tobytes()
-        content[:] = [whole[b:e] for b, e in zip((at[starts] - begin).tolist(), (at[starts] - begin + counts + window - 1).tolist())]
+        content[:] = [whole[b:e] for b, e in zip(at.tolist(), (at + counts + window - 1).tolist())]
         # Texts come by rising keys, so the first of equal pieces is the earliest.
         code = pd.factorize(content)[0]
         first = keys[of][np.unique(code, return_index=True)[1]][code] if len(code) else keys[of]
