@@ -1,11 +1,9 @@
 """cartwheel: a retail data warehouse built from Spark DataFrame jobs.
 
-Raw monthly feed cuts of an online shop are loaded, cut by cut, into
-normalised operational tables (``plans.operational``); after each cut a
-dimensional warehouse with slowly changing dimensions and order, line and
-promotion facts is refreshed (``plans.warehouse``); business reports read
-either layer (``plans.reports``, ``plans.analytics``), and data-quality jobs
-check the feeds (``plans.quality``).
+Feed cuts of an online shop are loaded into normalised operational tables and a
+dimensional warehouse as they are delivered (``plans.pipeline``, ``plans.history``);
+business reports read either layer (``plans.reports``, ``plans.analytics``), and
+data-quality jobs check the feeds (``plans.quality``).
 """
 
 __all__ = ["session"]
