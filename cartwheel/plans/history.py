@@ -148,21 +148,21 @@ class History:
         with self._locks[name]:  # tables may be asked for from several threads
             return self._added(name)
 
-    def kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A table that follows from these, written beside them once."""
+    def kept(self, name: str, build: Callable[[], DataFrame], cut: str | None = None) -> DataFrame:
+        """A table that follows from these, written beside them once, with a folder for each value of ``cut``."""
         with self._locks[name]:
-            return self._added(name, build)
+            return self._added(name, build, cut)
 
-    def _added(self, name: str, build: Callable[[], DataFrame] | None = None) -> DataFrame:
+    def _added(self, name: str, build: Callable[[], DataFrame] | None = None, cut: str | None = None) -> DataFrame:
         if name not in self._frames:
             if not self.files.has(name):
                 rows: DataFrame = build() if build else getattr(self, f"_{name}")()
                 draft = f"_drafts/{name}-{uuid.uuid4().hex}"
-                by = None
-                if name in LOGS:
+                by, cut = None, cut or LOGS.get(name)
+                if cut:
                     by = "order_month" if name.startswith("fact_") else "load_cut"
                     if by == "load_cut":
-                        rows = rows.withColumn(by, F.date_format(LOGS[name], "yyyy-MM-dd"))
+                        rows = rows.withColumn(by, F.date_format(cut, "yyyy-MM-dd"))
                     rows = rows.hint("rebalance", by)  # few files for each cut or month
                 Folder(self.spark, f"{self.files.path}/_schemas").write_new(name, rows.schema.json())
                 writer = rows.write.partitionBy(by) if by else rows.write
@@ -190,14 +190,14 @@ class History:
     def _names(self, feed: str, column: str) -> DataFrame:
         return self.feeds[feed].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("name")).agg(F.min(CUT).alias("since"))
 
-    def _inferred(self, column: str) -> DataFrame:
+    def inferred(self, column: str) -> DataFrame:
         """Names that accepted catalogue snapshots use, with the first such cut."""
         used = self.stored("catalogue").where(F.col(column).isNotNull())
         return used.groupBy(F.col(column).alias("name")).agg(F.min(CUT).alias("since"))
 
     def _with_inferred(self, own: DataFrame, column: str) -> DataFrame:
         """Own names and inferred ones; ``own`` marks those that their own feed has."""
-        inferred = self._inferred(column).withColumnRenamed("since", "inferred_since")
+        inferred = self.inferred(column).withColumnRenamed("since", "inferred_since")
         return own.join(inferred, "name", "full").withColumns(
             {"own": F.col("since").isNotNull(), "since": F.least("since", "inferred_since")}
         )
@@ -243,21 +243,24 @@ class History:
         return latest(rows, ["code"]).join(history, "code").withColumn("promotion_id", stable_id("code"))
 
     # ------------------------------------------------------------ catalogue
+    def brand_rows(self) -> DataFrame:
+        return agreed_rows(self.feeds["brand_feed"].where("name is not null"), ["name"], ["description"])
+
     def _brands(self) -> DataFrame:
-        rows = agreed_rows(self.feeds["brand_feed"].where("name is not null"), ["name"], ["description"])
-        named = self._with_inferred(latest(rows, ["name"]).select("name", "description", "since"), "brand_name")
+        named = self._with_inferred(latest(self.brand_rows(), ["name"]).select("name", "description", "since"), "brand_name")
         return named.select(stable_id("name").alias("brand_id"), "name", "description", "own", "since")
 
-    def _categories(self) -> DataFrame:
-        """A child joins the tree if its parent is in it at that cut, at any depth.
+    def _category_rows(self) -> DataFrame:
+        """The rows that put a name into the tree, with its parent or none.
 
+        A child joins the tree if its parent is in it at that cut, at any depth.
         Names that get different parents within a cut are left as they were.
         """
         rows = self.feeds["category_feed"].where("name is not null and not name <=> parent_category_name")
         rows = rows.select("name", F.col("parent_category_name").alias("parent"), CUT).distinct()
         children = agreed_rows(rows.where("parent is not null"), ["name"], ["parent"])
-        inferred = self._inferred("category_name").select(F.col("name").alias("parent"), F.col("since").alias("inferred"))
-        known = rows.where("parent is null").groupBy("name").agg(F.min(CUT).alias("since"))
+        inferred = self.inferred("category_name").select(F.col("name").alias("parent"), F.col("since").alias("inferred"))
+        known = roots = rows.where("parent is null").groupBy("name").agg(F.min(CUT).alias("since"))
         size = None
         while True:  # a round per level of the tree
             known = known.checkpoint()
@@ -271,8 +274,12 @@ class History:
                 break
             size = state
             known = known.union(placed.select("name", CUT)).groupBy("name").agg(F.min("since").alias("since"))
-        chosen = placed.groupBy("name").agg(F.max_by("parent", CUT).alias("parent"))
-        named = self._with_inferred(known, "category_name").join(chosen, "name", "left")
+        return roots.select("name", F.col("since").alias(CUT), F.lit(None).cast("string").alias("parent")).union(placed.select("name", CUT, "parent"))
+
+    def _categories(self) -> DataFrame:
+        last = F.max_by("parent", F.when(F.col("parent").isNotNull(), F.col(CUT))).alias("parent")
+        rows = self.added("category_rows").groupBy("name").agg(F.min(CUT).alias("since"), last)
+        named = self._with_inferred(rows, "category_name")
         parent = id_of_name("parent")
         return named.select(stable_id("name").alias("category_id"), "name", parent.alias("parent_category_id"), "own", "since")
 
