@@ -145,10 +145,9 @@ def identify_language(documents: DataFrame, model: dict[str, list[Level]], *, te
     def predict(texts: pd.Series) -> pd.DataFrame:
         return predict_language(texts, {k: [Level(*x) for x in v] for k, v in shared.value.items()})
 
-    kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    return documents.select(*[F.col(f"`{c}`") for c in kept], predict(F.col(text)).alias("_found")).select(
-        *[F.col(f"`{c}`") for c in kept], "_found.lang_pred", "_found.score"
-    )
+    kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in ("lang_pred", "score")]
+    found = documents.select(F.struct("*").alias("row"), predict(F.col(text)).alias("found"))
+    return found.select(*kept, "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

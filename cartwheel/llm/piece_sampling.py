@@ -237,9 +237,9 @@ def sample_pieces(
                 if len(lattices.upto) > MOST_EDGES:
                     lattices = Lattices(vocabulary)
 
-    kept = [F.col(f"`{c}`") for c in documents.columns if c not in (pieces, lossless)]
-    found = documents.select(*kept, encode(F.xxhash64(F.col(key)), F.col(text)).alias("_found"))
-    return found.select(*kept, F.col("_found.ids").alias(pieces), F.col("_found.same").alias(lossless))
+    kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in (pieces.lower(), lossless.lower())]
+    found = documents.select(F.struct("*").alias("row"), encode(F.xxhash64(F.col(key)), F.col(text)).alias("found"))
+    return found.select(*kept, F.col("found.ids").alias(pieces), F.col("found.same").alias(lossless))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,3 +316,17 @@ def test_mined_rules_are_the_frequent_and_certain_ones(spark):
         fits = [v for _, parts, v in pages if all(set(group) & set(parts) for group in rule.parts)]
         assert rule.support == pytest.approx(fits.count(rule.verdict) / 300) and rule.support >= 0.05
         assert rule.confidence == pytest.approx(fits.count(rule.verdict) / len(fits)) and rule.confidence >= 0.8
+
+
+def test_columns_named_like_inner_ones_come_back(spark):
+    names = ["row", "found", "FOUND_", "_found", "_base", "_LOOSE", "_email_values", "key", "texts"]
+    docs = spark.createDataFrame([(1, "Ana a@b.de"), (2, None)], "doc_id long, text string").withColumns({n: F.lit(f"mine {n}") for n in names})
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language_id.fit_languages(docs.withColumn("lang", F.lit("de")))
+    for found, added in (
+        (language_id.identify_language(docs.withColumn("SCORE", F.lit(1)), model), ["lang_pred", "score"]),
+        (piece_sampling.sample_pieces(docs.withColumn("Pieces", F.lit(1)), path), ["pieces", "lossless"]),
+        (personal_data.find_personal_data(docs.withColumn("SPANS", F.lit(1)), None), ["spans"]),
+    ):
+        assert found.columns == ["doc_id", "text", *names, *added]
+        assert [[r[n] for n in names] for r in found.collect()] == [[f"mine {n}" for n in names]] * 2
