@@ -72,7 +72,7 @@ def customer_retention_by_cohort(spark: SparkSession, feed_dir: str) -> DataFram
     """How many customers of each first-order month order again in each month
     after it, up to the last month with an order."""
     month = F.trunc("created_at", "month").alias("month")
-    monthly = refresh(spark, feed_dir).op_table("orders").groupBy("email", month).agg(F.count("*").alias("orders"))
+    monthly = refresh(spark, feed_dir, tables=()).op_table("orders").groupBy("email", month).agg(F.count("*").alias("orders"))
     monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email")))
     since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     active = monthly.groupBy("cohort_month", since).agg(
@@ -128,7 +128,7 @@ def pairs_in_baskets(lines: DataFrame) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Which products are bought in the same order, and how much more often than by chance."""
-    return pairs_in_baskets(refresh(spark, feed_dir).op_table("order_details"))
+    return pairs_in_baskets(refresh(spark, feed_dir, tables=()).op_table("order_details"))
 
 
 def order_value_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def order_value_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
     ``lines_before_catalogue``; lines of products that never had a price are
     left out.
     """
-    layers = refresh(spark, feed_dir)
+    layers = refresh(spark, feed_dir, tables=())
     priced = layers.stored("winners").where("price > 0")
     prices = priced.groupBy("sku").agg(F.collect_list(F.struct(CUT, "price")).alias("prices"))
     then = as_of("prices", "created_at")["price"]
@@ -167,7 +167,7 @@ def order_value_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def promotion_new_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customers that each promotion won with their first order, and what they spent then and later."""
-    layers = refresh(spark, feed_dir)
+    layers = refresh(spark, feed_dir, tables=())
     orders = layers.op_table("orders").join(layers.op_table("order_totals"), "order_id")
     # One row for each customer: the first order's promotion, and sums over all orders.
     customers = orders.groupBy("email").agg(

@@ -400,6 +400,16 @@ def test_each_delivery_adds_its_own_cuts_only(spark, feed_dir, layers, tmp_path_
     assert sorted(loaded.stored("issues").collect()) == sorted(layers.stored("issues").collect())
 
 
+def test_a_table_is_loaded_without_those_it_does_not_need(spark, feed_dir, layers, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("few"))
+    few = refresh(spark, feed_dir, root, tables=["customer_issues"])
+    assert sorted(map(repr, few.op_table("addresses").collect())) == sorted(map(repr, layers.op_table("addresses").collect()))
+    assert {p.name for p in Path(root).rglob("_tables/*") if not p.name.startswith(".")} == {"addresses", "customer_issues"}
+    whole = refresh(spark, feed_dir, root)  # the others follow
+    assert {p.name for p in Path(root).rglob("_tables/*")} >= {"orders", "fact_sales", "issues", "waiting_lines"}
+    assert sorted(whole.stored("issues").collect()) == sorted(layers.stored("issues").collect())
+
+
 def test_stream_decides_whole_cuts_and_retries_at_all(spark, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("late_customer"))
     late = {"order_feed": [("new@example.test", T1, "PayPal", "Pending", None, C1)], "order_line_feed": [("new@example.test", T1, "P1", 1, C1)],
