@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import id_remainder, read_table, sample_by_class
+from cartwheel.llm.common import id_remainder, read_table
 
 # The strict patterns.  A run of letters that can't match from its start can't
 # from its middle, so matches begin at the start of a run or after the last match.
@@ -204,20 +204,19 @@ def _examples(found: DataFrame, key: str) -> DataFrame:
 
 
 def fit_proposals(
-    documents: DataFrame, *, key: str = "doc_id", text: str = "text", most_texts: int = 20_000, precision: float = 0.98
+    documents: DataFrame, *, key: str = "doc_id", text: str = "text", precision: float = 0.98
 ) -> Found | None:
-    """Boosted trees from the proposals in about ``most_texts`` texts.
+    """Boosted trees from the proposals in all texts.
 
-    A fifth of these texts is held out to find the least score from which on
+    A fifth of the texts is held out to find the least score from which on
     ``precision`` of the proposals are right, if as many are personal data as
     are not.  None if there is no such score, or if the proposals are all of
     one sort.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     with_any = documents.select(key, text).where(content.rlike("[0-9@]|[(\\[]at[)\\]]"))
-    chosen = sample_by_class(with_any.withColumn("_all", F.lit(0)), "_all", key, most_texts)
     proposals = (
-        _examples(with_candidates(chosen, text), key)
+        _examples(with_candidates(with_any, text), key)
         .select("fold", "label", array_to_vector(F.array(*_features(F.col("span")))).alias("features"))
         .checkpoint()
     )

@@ -271,6 +271,18 @@ def test_trees_find_what_lacks_its_telltale_mark(spark):
     assert sum(len(added[i]) for i in range(1200)) < 12
 
 
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    searched, search = [], personal_data.with_candidates
+
+    def counted(texts, text):
+        searched.append(texts.count())
+        return search(texts, text)
+
+    monkeypatch.setattr(personal_data, "with_candidates", counted)
+    assert personal_data.fit_proposals(spark.range(30_000).selectExpr("id as doc_id", "'room 1' as text")) is None  # no proposals
+    assert searched == [30_000]
+
+
 def test_addresses_are_proposed_in_every_spelling(spark):
     rows = list(enumerate(["john(at)example.com", "john[at]example.com", "john (at) example.com", "john@example.com"]))
     found = by_id(personal_data.with_candidates(spark.createDataFrame(rows, "doc_id long, text string"), "text"))
