@@ -126,3 +126,22 @@ def test_suggestions_beat_the_best_sellers(spark):
 def test_numbers_have_no_gaps(spark):
     found = demand.numbered(spark.createDataFrame([(f"k{i % 5000}",) for i in range(9000)], "k string"), "k").collect()
     assert sorted(r.number for r in found) == list(range(5000)) and len({r.k for r in found}) == 5000
+
+
+def test_suggestions_are_the_best_of_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(demand, "USER_BLOCK", 7)
+    monkeypatch.setattr(demand, "ITEM_BLOCK", 5)
+    rng = random.Random(3)
+    bought = {(u, i) for u in range(30) for i in rng.sample(range(23), 4 + u % 3)} | {(30, i) for i in range(21)}
+    purchases = spark.createDataFrame([(u, i, 1.0) for u, i in bought], "user int, item int, orders float")
+    model = demand.learn_tastes(purchases)
+    found = demand.suggest(model, purchases, 3)
+    assert "CartesianProduct" not in found._jdf.queryExecution().toString()  # it would shuffle every block's best
+    users, items = ({r.id: r.features for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    scores = {}
+    for row in found.collect():
+        scores.setdefault(row.user, []).append(row.score)
+        assert (row.user, row.item) not in bought
+    for user, tastes in users.items():
+        every = sorted((sum(a * b for a, b in zip(tastes, items[i], strict=True)) for i in items if (user, i) not in bought), reverse=True)
+        assert sorted(scores[user], reverse=True) == pytest.approx(every[:3], abs=1e-5)
