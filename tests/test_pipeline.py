@@ -342,6 +342,11 @@ def test_retention_baskets_and_prices_of_the_time(spark, feed_dir, layers):
     assert tuple(values["b@example.test"])[2:] == (D("20.00"), D("20.00"), D("0.00"), 1)
 
 
+def test_lines_are_dealt_by_order_once(layers):
+    plan = layers._order_details()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(email" not in plan  # found_orders has them by order already
+
+
 def test_strict_load_judges_references_by_what_it_has_written(spark, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("strict"))
     item = ("Serum", "Face", "Luma", None, D("10.00"), "In Stock")
