@@ -100,18 +100,19 @@ def customer_retention_by_cohort(spark: SparkSession, feed_dir: str) -> DataFram
 def pairs_in_baskets(lines: DataFrame) -> DataFrame:
     """Support, confidence and lift of every two stock codes that share an order.
 
-    Orders are joined with themselves, so the work grows with the squares of
-    single orders' sizes, not with how often a product is sold.
+    Codes are paired within their orders, so the work grows with the squares of
+    single orders' sizes, not with how often a product is sold.  Pairs are
+    shuffled once, after each task has counted its own.
     """
-    baskets = lines.select("order_id", "sku").distinct()
-    total = F.lit(baskets.select("order_id").distinct().count()).cast("double")
-    sold = baskets.groupBy("sku").agg(F.count("*").alias("orders"))
-    one, other = (baskets.withColumnRenamed("sku", c) for c in ("sku_a", "sku_b"))
-    pairs = one.join(other, "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(
-        F.count("*").alias("orders_together")
-    )
+    baskets = lines.select("order_id", "sku").repartition("order_id").groupBy("order_id").agg(F.collect_set("sku").alias("skus"))
+    total = F.lit(lines.select("order_id").distinct().count()).cast("double")
+    codes = baskets.select(F.explode("skus").alias("sku_a"), "skus")
+    sold = codes.groupBy("sku_a").agg(F.count("*").alias("orders"))
+    others = F.explode(F.filter("skus", lambda sku: sku > F.col("sku_a"))).alias("sku_b")
+    pairs = codes.select("sku_a", others).groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders_together"))
     for side in ("a", "b"):
-        pairs = pairs.join(sold.withColumnsRenamed({"sku": f"sku_{side}", "orders": f"orders_{side}"}), f"sku_{side}")
+        counts = sold.withColumnsRenamed({"sku_a": f"sku_{side}", "orders": f"orders_{side}"})
+        pairs = pairs.join(F.broadcast(counts), f"sku_{side}")  # a row per stock code
     together, a, b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
     return pairs.select(
         "sku_a",

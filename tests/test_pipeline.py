@@ -347,6 +347,14 @@ def test_lines_are_dealt_by_order_once(layers):
     assert "Exchange hashpartitioning(email" not in plan  # found_orders has them by order already
 
 
+def test_pairs_are_not_joined_from_lines(spark):
+    lines = spark.createDataFrame([(1, "A"), (1, "B"), (1, "A"), (2, "B"), (2, "A"), (3, "C"), (3, "b")], "order_id long, sku string")
+    found = trends.pairs_in_baskets(lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") and "order_id" not in "".join(x for x in plan.splitlines() if "Join" in x)
+    assert {tuple(r)[:5] for r in found.collect()} == {("A", "B", 2, 2, 2), ("C", "b", 1, 1, 1)}
+
+
 def test_strict_load_judges_references_by_what_it_has_written(spark, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("strict"))
     item = ("Serum", "Face", "Luma", None, D("10.00"), "In Stock")
