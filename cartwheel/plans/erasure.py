@@ -37,17 +37,24 @@ def same_customer(email: str) -> Column:
     return F.regexp_replace(F.lower(email), r"(?U)^\s+|\s+$", "")
 
 
+def emails_heard_of(feeds: dict[str, DataFrame]) -> DataFrame:
+    """For each feed with personal data and each email in it: its rows, and the last cut with one."""
+    return reduce(DataFrame.union, [
+        feeds[name].groupBy("email").agg(F.count("*").alias("rows"), F.max(CUT).alias("seen")).select(F.lit(name).alias("feed"), "email", "rows", "seen")
+        for name in PERSONAL
+    ]).withColumn("_customer", same_customer("email"))
+
+
+def inactive(heard_of: DataFrame, keep_from: dt.datetime) -> DataFrame:
+    """The customers not heard of since ``keep_from``."""
+    return heard_of.where("_customer is not null").groupBy("_customer").agg(F.max("seen").alias("seen")).where(F.col("seen") < F.lit(keep_from)).select("_customer")
+
+
 def mark_inactive(feeds: dict[str, DataFrame], keep_from: dt.datetime) -> dict[str, DataFrame]:
     """The feeds with personal data, with ``_customer`` in the rows of those not heard of since ``keep_from``."""
-    seen = reduce(DataFrame.union, [
-        feeds[name].where("email is not null").groupBy(same_customer("email").alias("_customer")).agg(F.max(CUT).alias("seen")) for name in PERSONAL
-    ])
-    gone = seen.groupBy("_customer").agg(F.max("seen").alias("seen")).where(F.col("seen") < F.lit(keep_from)).select("_customer")
-    marked = {}
-    for name in PERSONAL:
-        rows = feeds[name].withColumn("_key", same_customer("email"))
-        marked[name] = rows.join(gone, F.col("_key") == F.col("_customer"), "left").drop("_key")
-    return marked
+    heard_of = emails_heard_of(feeds)
+    gone = heard_of.join(inactive(heard_of, keep_from), "_customer").select("email", "_customer").distinct()
+    return {name: feeds[name].join(gone, "email", "left").select(*feeds[name].columns, "_customer") for name in PERSONAL}
 
 
 def erase(marked: dict[str, DataFrame], folder: str) -> None:
@@ -60,19 +67,19 @@ def erase(marked: dict[str, DataFrame], folder: str) -> None:
 
     @F.pandas_udf("string")
     def replaced(customers: pd.Series, texts: pd.Series) -> pd.Series:
-        def replacement(customer: str | None, text: str | None) -> str | None:
-            if customer is None or text is None:
-                return text
+        def replacement(customer: str, text: str | None) -> str | None:
+            if text is None:
+                return None
             own = hashlib.blake2b(customer.encode(), key=key, digest_size=32).digest()
             return base64.urlsafe_b64encode(hashlib.blake2b(text.encode(), key=own, digest_size=12).digest()).decode()[:15]
 
-        return pd.Series([replacement(c, t) for c, t in zip(customers, texts, strict=True)], dtype=object)
+        result, gone = texts.astype(object), customers.notna()
+        result[gone] = [replacement(c, t) for c, t in zip(customers[gone], texts[gone], strict=True)]
+        return result
 
     def write(name: str) -> None:
-        rows = marked[name]
-        kept = rows.where("_customer is null").drop("_customer")
-        erased = rows.where("_customer is not null").withColumns({c: replaced("_customer", c) for c in PERSONAL[name]}).drop("_customer")
-        kept.unionByName(erased).write.parquet(feed_path(folder, name))
+        # All rows in one pass: to take the kept ones apart would mark every feed twice.
+        marked[name].withColumns({c: replaced("_customer", c) for c in PERSONAL[name]}).drop("_customer").write.parquet(feed_path(folder, name))
 
     parallel(*[partial(write, name) for name in PERSONAL])
 
@@ -91,10 +98,9 @@ def erase_inactive_customers(spark: SparkSession, feed_dir: str, keep_from: dt.d
     erase(marked, folder)
     feeds |= {name: read_feed(spark, folder, name) for name in PERSONAL}
     load(spark, feeds, counted_rows(feeds), f"{folder}/layers")
-    return reduce(DataFrame.union, [
-        rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), F.count("_customer").alias("erased_rows"),
-            F.count_distinct(F.when(F.col("_customer").isNotNull(), F.col("email"))).alias("erased_emails"),
-        )
-        for name, rows in marked.items()
-    ])
+    heard_of = emails_heard_of({name: read_feed(spark, feed_dir, name) for name in PERSONAL})
+    gone = inactive(heard_of, keep_from).withColumn("_gone", F.lit(True))
+    counted = heard_of.join(gone, "_customer", "left").groupBy(F.col("feed").alias("table_name")).agg(
+        F.sum("rows").alias("total_rows"), F.sum(F.when(F.col("_gone"), F.col("rows"))).alias("erased_rows"), F.count("_gone").alias("erased_emails")
+    )
+    return spark.createDataFrame([(name,) for name in PERSONAL], "table_name string").join(counted, "table_name", "left").na.fill(0)

@@ -72,6 +72,18 @@ def test_erased_customers_keep_their_orders(spark, data_dir, scratch):
     assert sold[0] == sold[1]
 
 
+def test_rows_of_erased_customers_are_counted_by_email(spark):
+    early, late = dt.datetime(2024, 5, 1), dt.datetime(2025, 5, 1)
+    rows = [("A@example.test", early), ("a@example.test ", early), ("A@example.test", early), ("b@example.test", early), (None, early)]
+    feed = spark.createDataFrame(rows, "email string, extracted_at timestamp_ntz")
+    other = spark.createDataFrame([("B@example.test", late)], feed.schema)
+    heard_of = erasure.emails_heard_of(dict.fromkeys(erasure.PERSONAL, feed) | {"review_feed": other})
+    assert {tuple(r) for r in heard_of.where("feed = 'order_feed'").select("email", "rows").collect()} == {
+        ("A@example.test", 2), ("a@example.test ", 1), ("b@example.test", 1), (None, 1)
+    }
+    assert [r[0] for r in erasure.inactive(heard_of, dt.datetime(2025, 1, 1)).collect()] == ["a@example.test"]
+
+
 def test_forecasts_rest_on_earlier_months(spark):
     rng = random.Random(1)
     months = [dt.datetime(2024 + m // 12, m % 12 + 1, 5) for m in range(25)]
