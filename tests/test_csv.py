@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from cartwheel.plans.exports import rows_differing
 from cartwheel.sources.csv import read_csv, write_csv
 
 
@@ -24,3 +25,11 @@ def test_roundtrip_keeps_nulls_empties_quotes_and_breaks(spark, scratch):
     got = {r["email"]: r for r in back.collect()}
     assert got["b@example.test"]["comment"] == "" and got["c@example.test"]["comment"] is None
     assert got["e@example.test"]["comment"] == "   "
+
+
+def test_differing_rows_are_counted_in_both_directions(spark):
+    one = spark.createDataFrame([("a", None), ("a", None), ("", "b"), ("c", "d")], "x string, y string")
+    other = spark.createDataFrame([("a", None), (None, "a"), ("", "b"), (None, "b")], one.schema)
+    assert rows_differing(one, other) == (4, 4, 4)
+    assert rows_differing(one, one.orderBy("x")) == (4, 4, 0)
+    assert rows_differing(one, one.limit(0)) == (4, 0, 4)
