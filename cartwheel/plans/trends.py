@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.plans.history import CUT, as_of
+from cartwheel.plans.history import CUT, as_of, versions
 from cartwheel.plans.pipeline import refresh
 from cartwheel.plans.quality import snapshot_winners
 from cartwheel.sources.feeds import read_feed
@@ -140,8 +140,13 @@ def order_value_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
     left out.
     """
     layers = refresh(spark, feed_dir, tables=())
-    priced = layers.stored("winners").where("price > 0")
-    prices = priced.groupBy("sku").agg(F.collect_list(F.struct(CUT, "price")).alias("prices"))
+
+    def changes() -> DataFrame:
+        """A narrow table: joined as such, a stock code that most orders have isn't left to a single task."""
+        priced = layers.stored("winners").where("price > 0").select("sku", CUT, "price")
+        return versions(priced, "sku", ["price"]).groupBy("sku").agg(F.collect_list(F.struct(CUT, "price")).alias("prices"))
+
+    prices = layers.kept("catalogue_prices", changes)
     then = as_of("prices", "created_at")["price"]
     lines = layers.op_table("order_details").join(prices, "sku").select(
         "email",

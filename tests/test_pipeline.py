@@ -347,6 +347,15 @@ def test_lines_are_dealt_by_order_once(layers):
     assert "Exchange hashpartitioning(email" not in plan  # found_orders has them by order already
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prices_of_the_time_are_joined_from_a_table_of_changes(spark, feed_dir):
+    values = trends.order_value_at_order_time(spark, feed_dir)
+    assert "collect_list" not in plan_of(values)  # Spark splits a frequent stock code only between joined tables, not below a grouping
+
+
 def test_pairs_are_not_joined_from_lines(spark):
     lines = spark.createDataFrame([(1, "A"), (1, "B"), (1, "A"), (2, "B"), (2, "A"), (3, "C"), (3, "b")], "order_id long, sku string")
     found = trends.pairs_in_baskets(lines)
