@@ -351,6 +351,19 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sales_and_totals_need_no_shuffle_by_customer_or_product(layers):
+    for rows in (layers._fact_sales(), layers._order_totals(), layers._orders()):
+        plan = plan_of(rows)
+        assert "hashpartitioning(email" not in plan and "hashpartitioning(product_id" not in plan
+    assert plan_of(reports.revenue_by_payment_oltp_from(layers)).count("FileScan") == 1  # totals have what orders are grouped by
+
+
+def test_ids_that_follow_from_other_columns_are_not_stored(spark, layers):
+    for name, ids in {"orders": {"order_id", "user_id"}, "order_details": {"order_id", "order_detail_id"}, "fact_sales": {"sales_key", "customer_key"}}.items():
+        stored = spark.read.parquet(*{str(Path(f.removeprefix("file:")).parent) for f in layers.stored(name).inputFiles()})
+        assert not ids & set(stored.columns) and ids <= set(layers.stored(name).columns)
+
+
 def test_prices_of_the_time_are_joined_from_a_table_of_changes(spark, feed_dir):
     values = trends.order_value_at_order_time(spark, feed_dir)
     assert "collect_list" not in plan_of(values)  # Spark splits a frequent stock code only between joined tables, not below a grouping
