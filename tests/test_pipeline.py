@@ -359,7 +359,11 @@ def test_sales_and_totals_need_no_shuffle_by_customer_or_product(layers):
 
 
 def test_ids_that_follow_from_other_columns_are_not_stored(spark, layers):
-    for name, ids in {"orders": {"order_id", "user_id"}, "order_details": {"order_id", "order_detail_id"}, "fact_sales": {"sales_key", "customer_key"}}.items():
+    expected = {
+        "orders": {"order_id", "user_id"}, "order_details": {"order_id", "order_detail_id", "product_id"}, "fact_sales": {"sales_key", "customer_key"},
+        "fact_order_details": {"order_detail_key", "sales_key", "product_id", "product_key", "line_total"},
+    }
+    for name, ids in expected.items():
         stored = spark.read.parquet(*{str(Path(f.removeprefix("file:")).parent) for f in layers.stored(name).inputFiles()})
         assert not ids & set(stored.columns) and ids <= set(layers.stored(name).columns)
 
