@@ -4,7 +4,8 @@ Each job reads its feed with ``readStream`` and lands every micro-batch as files
 under the batch's number, so a batch that is replayed after a failure is
 recognised.  The order and line loads then run the same load as the batch jobs
 over what has landed, for whole cuts: a cut is decided when a later one has begun
-to arrive, or at the end if the caller says that the delivery is complete.  Rows
+to arrive, or at the end if the caller says that the delivery is complete.  What a
+batch completes loads when the next one comes, or once none is left.  Rows
 that refer to something unknown wait and are tried again at every later cut,
 whether or not that cut brings rows of the stream's own feed.
 """
@@ -38,7 +39,7 @@ class Landing:
         name = f"batch={batch}"
         if not self.files.has(name):
             draft = f"_drafts/{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.files.path}/{draft}")
+            rows.write.option("compression", "zstd").parquet(f"{self.files.path}/{draft}")
             self.files.move(draft, name)
 
     def rows(self) -> DataFrame:
@@ -76,10 +77,10 @@ def _stream_load(
         return load(spark, feeds, delivered, root, until=dt.datetime.fromisoformat(max(ready)), tables=tables) if ready else None
 
     def handle(rows: DataFrame, batch: int) -> None:
-        landing.land(rows, batch)
         newest = landing.rows().agg(F.max(CUT)).first()[0]
         if newest:
             decide(newest)
+        landing.land(rows, batch)  # after the load, so that the last batch and the rest take one load, not two
 
     follow(spark, feed_dir, feed, root, handle, files_at_once)
     return decide(None if complete else landing.rows().agg(F.max(CUT)).first()[0] or dt.datetime.min)

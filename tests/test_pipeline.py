@@ -17,6 +17,7 @@ from cartwheel.plans.layout import DW_TABLES, OP_TABLES
 from cartwheel.plans.pipeline import refresh
 from cartwheel.sources.csv import write_csv
 from cartwheel.sources.feeds import FEED_SCHEMAS
+from cartwheel.streaming import loads
 from cartwheel.streaming.loads import stream_daily_order_counts, stream_order_line_load, stream_order_load
 
 C1 = dt.datetime(2024, 2, 1, 2, 0)
@@ -459,3 +460,10 @@ def test_stream_decides_whole_cuts_and_retries_at_all(spark, tmp_path_factory):
     assert stream_order_load(spark, d, complete=False).count() == 0  # the first cut may still go on
     assert [r.email for r in stream_order_load(spark, d).collect()] == ["new@example.test"]
     assert [r.sku for r in stream_order_line_load(spark, d).collect()] == ["P1"]
+
+
+def test_a_stream_that_comes_at_once_takes_one_load(spark, feed_dir, layers, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "state_root", lambda spark, feeds: str(tmp_path))
+    columns = ["email", "created_at", "sku", "quantity"]
+    assert sorted(stream_order_line_load(spark, feed_dir).collect()) == sorted(layers.op_table("order_details").select(columns).collect())
+    assert len(list(tmp_path.rglob("load-*"))) == 1
