@@ -5,6 +5,7 @@ All names and emails are made up for the test.
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,7 @@ def test_deliveries_load_and_bad_files_are_refused_whole(spark, feed_dir, tmp_pa
         if name == "review_feed":
             text = text.withColumn("rating", F.when(F.col("rating") == "4", "four").otherwise(F.col("rating")))
         write_delivery(text, f"{root}/files", name)
+    assert len(list(Path(root).rglob("*.csv.gz"))) == 16  # compressed, one for each feed and time
     found = {(r.table_name, r.delivered_at): (r.file_rows, r.accepted, r.table_rows) for r in load_deliveries(spark, f"{root}/files", root).collect()}
     assert found["review_feed", C1] == (1, True, 1) and found["review_feed", C2] == (1, False, 1)
     assert found["order_feed", C1] == (3, True, 1) and found["order_feed", C2] == (2, True, 3) and found["brand_feed", C1] == (1, True, 1)
